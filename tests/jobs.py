@@ -17,3 +17,24 @@ JOBS = {
     "tr_orders_in_window": W.tr_orders_in_window,
     "tr_extract_row_counts": W.tr_extract_row_counts,
 }
+
+from propline.plans import monitoring as M
+
+JOBS.update({
+    "latest_job_run": M.latest_job_run,
+    "job_category": M.job_category,
+    "job_category_counts": M.job_category_counts,
+    "job_status": M.job_status,
+    "jobs_in_category": M.jobs_in_category,
+    "search_jobs": M.search_jobs,
+    "job_history_report": M.job_history_report,
+    "job_runs_with_steps": M.job_runs_with_steps,
+    "classify_job_errors": M.classify_job_errors,
+    "classify_job_commands": M.classify_job_commands,
+    "alert_recipients": M.alert_recipients,
+    "job_time_formats": M.job_time_formats,
+    "job_duration_percentiles": M.job_duration_percentiles,
+    "job_runs_daily_summary": M.job_runs_daily_summary,
+    "long_running_jobs": M.long_running_jobs,
+    "job_failure_streaks": M.job_failure_streaks,
+})
