@@ -38,3 +38,22 @@ JOBS.update({
     "long_running_jobs": M.long_running_jobs,
     "job_failure_streaks": M.job_failure_streaks,
 })
+
+from propline.plans import reports as RP
+
+JOBS.update({
+    "company_work_order_summary": RP.company_work_order_summary,
+    "employee_labour_by_month": RP.employee_labour_by_month,
+    "technician_top_k": RP.technician_top_k,
+    "lease_expiry_schedule": RP.lease_expiry_schedule,
+    "area_occupancy": RP.area_occupancy,
+    "pm_compliance_by_month": RP.pm_compliance_by_month,
+    "tr_response_times": RP.tr_response_times,
+    "vendor_labour_by_company": RP.vendor_labour_by_company,
+    "work_order_event_gaps": RP.work_order_event_gaps,
+    "estimate_to_bill_variance": RP.estimate_to_bill_variance,
+    "wo_cycle_time_percentiles": RP.wo_cycle_time_percentiles,
+    "sentinel_date_audit": RP.sentinel_date_audit,
+    "work_order_date_rendering": RP.work_order_date_rendering,
+    "work_order_text_rendering": RP.work_order_text_rendering,
+})
