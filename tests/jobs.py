@@ -57,3 +57,17 @@ JOBS.update({
     "work_order_date_rendering": RP.work_order_date_rendering,
     "work_order_text_rendering": RP.work_order_text_rendering,
 })
+
+from propline.plans import contacts as C
+from propline.plans import quality as Q
+
+JOBS.update({
+    "contact_locations": C.contact_locations,
+    "current_lease_by_area": C.current_lease_by_area,
+    "duplicate_key_report": Q.duplicate_key_report,
+    "orphan_reference_report": Q.orphan_reference_report,
+    "wo_history_dedup": Q.wo_history_dedup,
+    "column_profile_approx": Q.column_profile_approx,
+    "frequent_work_orders_approx": Q.frequent_work_orders_approx,
+    "tenant_hierarchy_roots": Q.tenant_hierarchy_roots,
+})
