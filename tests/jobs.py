@@ -71,3 +71,15 @@ JOBS.update({
     "frequent_work_orders_approx": Q.frequent_work_orders_approx,
     "tenant_hierarchy_roots": Q.tenant_hierarchy_roots,
 })
+
+from propline.plans import imports as IM
+
+JOBS.update({
+    "feed_line_fields": IM.feed_line_fields,
+    "feed_file_inventory": IM.feed_file_inventory,
+    "feed_field_length_check": IM.feed_field_length_check,
+    "import_units": IM.import_units,
+    "import_contacts": IM.import_contacts,
+    "import_leases": IM.import_leases,
+    "incremental_feed_ingest": IM.incremental_feed_ingest,
+})
