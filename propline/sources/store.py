@@ -1,6 +1,6 @@
 """Where jobs keep their outputs, and how a table is replaced safely.
 
-Jobs write under a *workspace*: the ``propline.workspace`` setting when given,
+Jobs write under a *workspace*: the ``spark.propline.workspace`` setting when given,
 otherwise a ``propline`` folder inside the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``).  Only when neither is set, as in a local test
 session, does the job choose a temporary folder and make it the checkpoint
@@ -34,7 +34,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def workspace(spark: SparkSession, *parts: str) -> str:
-    base = spark.conf.get("propline.workspace", None) or f"{checkpoint_dir(spark)}/propline"
+    base = spark.conf.get("spark.propline.workspace", None) or f"{checkpoint_dir(spark)}/propline"
     return "/".join([base.rstrip("/"), *parts])
 
 

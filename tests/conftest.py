@@ -21,7 +21,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="propline-tests-")
     session = build_session("propline-tests", master="local[*]", shuffle_partitions=8,
                             extra={"spark.checkpoint.dir": f"{scratch}/checkpoints",
-                                   "propline.workspace": f"{scratch}/workspace",
+                                   "spark.propline.workspace": f"{scratch}/workspace",
                                    "spark.sql.warehouse.dir": f"{scratch}/warehouse"})
     yield session
     session.stop()
