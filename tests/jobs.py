@@ -83,3 +83,13 @@ JOBS.update({
     "import_leases": IM.import_leases,
     "incremental_feed_ingest": IM.incremental_feed_ingest,
 })
+
+from propline.streaming import feeds as SF
+from propline.streaming import monitors as SM
+
+JOBS.update({
+    "stream_time_worked": SM.stream_time_worked,
+    "stream_latest_job_run": SM.stream_latest_job_run,
+    "stream_job_failure_alerts": SM.stream_job_failure_alerts,
+    "stream_feed_ingest": SF.stream_feed_ingest,
+})
