@@ -235,3 +235,10 @@ def run_audit_log(spark: SparkSession, root: str, workspace_dir: str | None = No
     except FeedNotFound:
         pass
     return read_audit(spark, audit_dir)
+
+
+def workbook_feed_rows(spark: SparkSession, glob: str) -> DataFrame:
+    """Staged rows of spreadsheet feed deliveries: the first sheet of every
+    workbook matching ``glob``, cleaned and split like a CSV feed."""
+    from propline.sources.workbooks import read_workbooks
+    return staged_rows(read_workbooks(spark, glob)).select(*STAGED_COLUMNS)

@@ -93,3 +93,9 @@ JOBS.update({
     "stream_job_failure_alerts": SM.stream_job_failure_alerts,
     "stream_feed_ingest": SF.stream_feed_ingest,
 })
+
+from propline.plans import scripts as S
+
+JOBS.update({
+    "run_order_counts_script": S.run_order_counts_script,
+})
