@@ -56,16 +56,20 @@ def check_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def column_profile(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
     """Rows, NULLs and approximate distinct values of every plain (non-struct,
-    non-list) column, from one scan.  Distinct counts use HyperLogLog++ with
-    relative standard deviation ``rsd``."""
+    non-list) column, from one scan.
+
+    Each row is unpivoted into (column, 64-bit hash of the value) pairs and
+    aggregated per column, so every group keeps one HyperLogLog++ sketch
+    (relative standard deviation ``rsd``) and the partial aggregation stays
+    small however many columns the table has.  Equal values hash equally, so
+    distinctness follows the exact value."""
     plain = [f.name for f in df.schema.fields
              if not isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType))]
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(plain):
-        aggs += [F.count(F.col(c)).alias(f"_nn{i}"), F.approx_count_distinct(F.col(c), rsd).alias(f"_d{i}")]
-    one = df.agg(*aggs)
-    cols = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                              (F.col("_rows") - F.col(f"_nn{i}")).alias("nulls"),
-                              F.col(f"_d{i}").alias("approx_distinct")) for i, c in enumerate(plain)])
-    return (one.select(F.col("_rows").alias("rows"), F.inline(cols))
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
+                               F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("h"))
+                      for c in plain])
+    cells = df.select(F.inline(pairs))
+    return (cells.groupBy("column_name")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("h").isNull()).alias("nulls"),
+                 F.approx_count_distinct("h", rsd).alias("approx_distinct"))
             .select(F.lit(table_name).alias("table_name"), "column_name", "rows", "nulls", "approx_distinct"))
