@@ -31,3 +31,59 @@ def max_consecutive_gap(df: DataFrame, key: str, ts: str, bucket: str = "HOUR")
     return (inner.withColumn("_between", between)
             .groupBy(key)
             .agg(F.greatest(F.max("_gap"), F.max("_between")).cast("bigint").alias("max_gap_seconds")))
+
+
+def next_marker(df: DataFrame, key: str, order_col: str, is_marker: Column, bucket: Column,
+                out: str = "run_id") -> DataFrame:
+    """Add ``out``: the smallest ``order_col`` value greater than or equal to
+    the row's own among *marker* rows of the same key (NULL when none).
+
+    Inside each (key, bucket) group a window finds the next marker; a row
+    whose bucket has no later marker takes the first marker of the key's
+    next bucket that has one, found over the per-bucket summary."""
+    d = df.withColumn("_b", bucket).withColumn("_m", F.when(is_marker, F.col(order_col)))
+    inner = (Window.partitionBy(key, "_b").orderBy(order_col)
+             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    d = d.withColumn("_local", F.min("_m").over(inner))
+    firsts = d.groupBy(key, "_b").agg(F.min("_m").alias("_first"))
+    later = Window.partitionBy(key).orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
+    after = firsts.withColumn("_after", F.min("_first").over(later)).select(key, "_b", "_after")
+    return (d.join(after, [key, "_b"], "left")
+            .withColumn(out, F.coalesce("_local", "_after"))
+            .drop("_b", "_m", "_local", "_after"))
+
+
+def streaks(df: DataFrame, key: str, order: list[str], hit: Column, bucket: Column) -> DataFrame:
+    """Per key: ``n`` rows, ``longest`` run of consecutive ``hit`` rows and
+    ``current`` run ending at the last row, in ``order``.
+
+    Each (key, bucket) group is summarised by its length, leading and
+    trailing hit runs, longest inner run and whether every row is a hit;
+    the summaries are then chained in bucket order."""
+    d = df.withColumn("_b", bucket).withColumn("_h", hit.cast("int"))
+    w = Window.partitionBy(key, "_b").orderBy(*order)
+    d = d.withColumn("_island", F.sum(1 - F.col("_h")).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    islands = d.groupBy(key, "_b", "_island").agg(F.sum("_h").alias("_hits"))
+    per_bucket = (islands.groupBy(key, "_b")
+                  .agg(F.max("_hits").alias("inner"),
+                       F.max(F.when(F.col("_island") == 0, F.col("_hits"))).alias("prefix"),
+                       F.max_by("_hits", "_island").alias("suffix"),
+                       F.max("_island").alias("misses"))
+                  .join(d.groupBy(key, "_b").agg(F.count(F.lit(1)).alias("n")), [key, "_b"]))
+    per_bucket = per_bucket.withColumn("prefix", F.coalesce("prefix", F.lit(0))) \
+        .withColumn("all_hit", F.col("misses") == 0)
+    # Run ending at bucket k: trailing run of the last bucket with a miss, plus
+    # every all-hit bucket after it.
+    wb = Window.partitionBy(key).orderBy("_b")
+    run = wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pb = per_bucket.withColumn("_grp", F.sum((~F.col("all_hit")).cast("int")).over(run))
+    wg = Window.partitionBy(key, "_grp").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pb = pb.withColumn("_n_in_grp", F.sum(F.when(F.col("all_hit"), F.col("n")).otherwise(0)).over(wg))
+    pb = pb.withColumn("_head", F.first(F.when(~F.col("all_hit"), F.col("suffix")), ignorenulls=True).over(wg))
+    pb = pb.withColumn("end", F.coalesce("_head", F.lit(0)) + F.col("_n_in_grp"))
+    pb = pb.withColumn("_prev_end", F.lag("end").over(wb))
+    cross = F.when(F.col("all_hit"), F.col("end")).otherwise(F.coalesce("_prev_end", F.lit(0)) + F.col("prefix"))
+    return (pb.groupBy(key)
+            .agg(F.sum("n").alias("n"), F.greatest(F.max("inner"), F.max(cross)).alias("longest"),
+                 F.max_by("end", "_b").alias("current")))

@@ -16,6 +16,7 @@ from propline.functions.dates import (format_packed_duration, format_packed_time
 from propline.functions.labels import (FREQUENCY_LABELS, JOB_CATEGORIES, LAST_RUN_STATUS_LABELS,
                                        RUN_STATUS_LABELS, decode)
 from propline.functions.matching import equals_ignore_case, error_codes, matches_wildcard, request_label
+from propline.operators.sequences import next_marker, streaks
 from propline.plans import params as P
 from propline.sources.tables import read_table
 
@@ -178,12 +179,14 @@ def job_runs_with_steps(spark: SparkSession, root: str) -> DataFrame:
                     .alias("steps")))
 
 
-def assign_to_next_outcome(hist: DataFrame) -> DataFrame:
+def assign_to_next_outcome(hist: DataFrame, bucket_size: int = 1 << 20) -> DataFrame:
     """Add ``run_id``: the smallest outcome-row instance id of the same job
-    that is greater than the row's own (for an outcome row, itself)."""
-    w = (Window.partitionBy("job_id").orderBy("instance_id")
-         .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    return hist.withColumn("run_id", F.min(F.when(F.col("step_id") == 0, F.col("instance_id"))).over(w))
+    that is not below the row's own (for an outcome row, itself).
+
+    Instance ids are bucketed by range, so even a job holding most of the
+    history is worked on in bounded (job, id range) groups."""
+    return next_marker(hist, "job_id", "instance_id", F.col("step_id") == 0,
+                       F.floor(F.col("instance_id") / bucket_size))
 
 
 def classify_job_errors(spark: SparkSession, root: str) -> DataFrame:
@@ -264,18 +267,12 @@ def long_running_jobs(spark: SparkSession, root: str, factor: int = 3) -> DataFr
 
 
 def job_failure_streaks(spark: SparkSession, root: str) -> DataFrame:
-    """Longest and current run of consecutive failed outcomes per job."""
+    """Longest and current run of consecutive failed outcomes per job, in
+    run_date, run_time, instance_id order.  Outcomes are chained per run day,
+    so no single task orders a whole job's history."""
     d = outcome_rows(read_table(spark, root, "agent_history"))
-    order = ["run_date", "run_time", "instance_id"]
-    w = Window.partitionBy("job_id").orderBy(*order)
-    fail = (F.col("run_status") == 0).cast("int")
-    # Each row's island: rows since the job's last success share one key.
-    d = d.withColumn("f", fail).withColumn(
-        "island", F.sum(1 - F.col("f")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    per_island = (d.groupBy("job_id", "island")
-                  .agg(F.sum("f").alias("fails"), F.max(F.struct(*order)).alias("last")))
-    return (per_island.groupBy("job_id")
-            .agg(F.max("fails").alias("longest"), F.max(F.struct("last", "fails")).alias("tail"))
-            .join(d.groupBy("job_id").agg(F.count(F.lit(1)).alias("outcomes")), "job_id")
-            .select("job_id", "outcomes", F.col("longest").cast("bigint").alias("longest_failure_streak"),
-                    F.col("tail.fails").cast("bigint").alias("current_failure_streak")))
+    s = streaks(d, "job_id", ["run_date", "run_time", "instance_id"], F.col("run_status") == 0,
+                F.col("run_date"))
+    return s.select("job_id", F.col("n").alias("outcomes"),
+                    F.col("longest").cast("bigint").alias("longest_failure_streak"),
+                    F.col("current").cast("bigint").alias("current_failure_streak"))
