@@ -117,18 +117,24 @@ def import_feed(spark: SparkSession, lines: DataFrame, spec: FeedSpec, target: s
     try:
         feed = feed_deliveries_of(lines, spec, csv_only=True)
         feed = new_deliveries(spark, latest_deliveries(feed), target)
-        deliveries = feed.select(*DELIVERY).distinct()
-        if deliveries.isEmpty():
-            raise FeedNotFound(f"no {spec.prefix}*.csv file waiting")
-        rows = to_staging(with_fields(data_lines(feed)), spec)
+        # One pass counts the waiting files' lines (headers included) and the
+        # data rows while it writes the new version.
         seen = Observation(f"load_{spec.name}_{time.time_ns()}")
-        rows = rows.observe(seen, F.count(F.lit(1)).alias("rows"))
+        observed = feed.observe(seen, F.count(F.lit(1)).alias("lines"),
+                                F.count_if(F.coalesce(F.col("line_no") > 1, F.lit(True))
+                                           & ~is_blank_line(F.col("line"))).alias("rows"))
+        rows = to_staging(with_fields(data_lines(observed)), spec)
         version = f"{target}/v{time.time_ns():020d}"
         rows.write.parquet(version)
-        loaded = seen.get["rows"]
+        metrics = seen.get
+        if metrics["lines"] == 0:
+            store.remove_own(spark, version)
+            raise FeedNotFound(f"no {spec.prefix}*.csv file waiting")
+        loaded = metrics["rows"]
         if loaded == 0:
             store.remove_own(spark, version)
             raise NoRowsLoaded(f"no data rows in the {spec.prefix} files")
+        deliveries = feed.select(*DELIVERY).distinct()
         store.touch(spark, f"{version}/_PUBLISHED")
         (deliveries.withColumn("loaded_at", F.lit(time.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"))
          .write.mode("append").parquet(ledger_dir(target)))
