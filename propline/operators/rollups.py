@@ -103,11 +103,16 @@ def latest_notes(history: DataFrame, events=NOTE_EVENTS) -> DataFrame:
 
 
 def latest_note_columns(history: DataFrame, names: dict[int, str]) -> DataFrame:
-    """Latest notes of several events as columns, one row per order."""
-    notes = latest_notes(history, events=tuple(names))
-    return (notes.groupBy("WorkOrderId")
-            .agg(*[F.max(F.when(F.col("WoHistoryEvent") == ev, F.col("Detail"))).alias(col)
-                   for ev, col in names.items()]))
+    """Latest notes of several events as columns, one row per order, from a
+    single per-order aggregation."""
+    ev = F.col("WoHistoryEvent")
+    cand = (history
+            .where(ev.isin(list(names)) & F.col("WoHistoryDetail").isNotNull()
+                   & (F.rtrim("WoHistoryDetail") != ""))
+            .select("WorkOrderId", "WoHistoryEvent", F.struct("WoHistoryId", "WoHistoryDetail").alias("n")))
+    return (cand.groupBy("WorkOrderId")
+            .agg(*[F.max(F.when(ev == code, F.col("n"))).alias(col) for code, col in names.items()])
+            .select("WorkOrderId", *[F.col(f"{col}.WoHistoryDetail").alias(col) for col in names.values()]))
 
 
 def first_event_times(history: DataFrame) -> DataFrame:
@@ -119,6 +124,23 @@ def first_event_times(history: DataFrame) -> DataFrame:
                  F.min(F.when(ev == EV_DELAY, F.col("WoHistoryDate"))).alias("DateDelayed")))
 
 
+def tr_event_rollup(history: DataFrame) -> DataFrame:
+    """First dispatch and delay times with the latest closure and delay notes,
+    per order, from one scan and one aggregation of the event log."""
+    ev = F.col("WoHistoryEvent")
+    has_note = F.col("WoHistoryDetail").isNotNull() & (F.rtrim("WoHistoryDetail") != "")
+    note = F.struct("WoHistoryId", "WoHistoryDetail")
+    agg = (history.where(ev.isin(EV_DISPATCH, EV_DELAY, EV_TR_CLOSURE))
+           .groupBy("WorkOrderId")
+           .agg(F.min(F.when(ev == EV_DISPATCH, F.col("WoHistoryDate"))).alias("FirstDispatch"),
+                F.min(F.when(ev == EV_DELAY, F.col("WoHistoryDate"))).alias("FirstDelay"),
+                F.max(F.when((ev == EV_TR_CLOSURE) & has_note, note)).alias("_closure"),
+                F.max(F.when((ev == EV_DELAY) & has_note, note)).alias("_delay")))
+    return agg.select("WorkOrderId", "FirstDispatch", "FirstDelay",
+                      F.col("_closure.WoHistoryDetail").alias("ClosureNote"),
+                      F.col("_delay.WoHistoryDetail").alias("DelayNote"))
+
+
 def labour_rows(history: DataFrame, employees: DataFrame) -> DataFrame:
     """Labour events (10, 14, 136) of known employees, one row per vendor code.
 

@@ -128,9 +128,9 @@ def tr_extract_typed(work_orders: DataFrame, history: DataFrame, employees: Data
     keys = orders.select("WorkOrderId")
     hist = history.join(keys, "WorkOrderId", "left_semi")
     lines = bill_lines.join(keys, "WorkOrderId", "left_semi")
-    firsts = R.first_event_times(hist).select(
-        "WorkOrderId", col("DateDispatched").alias("_first_dispatch"), col("DateDelayed").alias("_first_delay"))
-    notes = R.latest_note_columns(hist, {R.EV_TR_CLOSURE: "_closure", R.EV_DELAY: "_delay_note"})
+    events = R.tr_event_rollup(hist).select(
+        "WorkOrderId", col("FirstDispatch").alias("_first_dispatch"), col("FirstDelay").alias("_first_delay"),
+        col("ClosureNote").alias("_closure"), col("DelayNote").alias("_delay_note"))
     labour = R.labour_rollup(hist, employees).select(
         "WorkOrderId", col("TimeTaken").alias("_time"), col("NumEmployees").alias("_employees"),
         col("IsVendor").alias("_vendor"), col("VendorCode").alias("_vendor_code"))
@@ -141,8 +141,7 @@ def tr_extract_typed(work_orders: DataFrame, history: DataFrame, employees: Data
     rows = (inspection_rows(orders)
             .join(billed, "WorkOrderId", "left")
             .join(miles, "RequestId", "left")
-            .join(firsts, "WorkOrderId", "left")
-            .join(notes, "WorkOrderId", "left")
+            .join(events, "WorkOrderId", "left")
             .join(labour, "WorkOrderId", "left")
             .join(billable, "WorkOrderId", "left")
             .join(est_total, "RequestId", "left"))

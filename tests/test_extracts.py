@@ -83,3 +83,27 @@ def test_export_query_snapshot(spark, sf001, scratch_dir):
     expected = spark.read.parquet(f"{sf001}/work_orders.parquet").where("CompanyId = 500001").count()
     assert df.count() == expected
     assert os.path.isdir(os.path.join(out, "CompanyOrders", "export_date=2026-10-01"))
+
+
+def test_tr_extract_values_agree_with_rollups(spark, odd):
+    typed = X.tr_extract(spark, odd).select(
+        "WorkOrderId", "DateDispatched", "DateDelayed", "ClosureNotes", "DelayComment", "TimeTaken",
+        "NumEmployees", "VendorCode", "TotalAmountBillable").distinct()
+    firsts = W.first_dispatch_and_delay(spark, odd)
+    notes = W.latest_closure_notes(spark, odd)
+    closure = notes.where("WoHistoryEvent = 14").select("WorkOrderId", F.col("Detail").alias("c"))
+    delay = notes.where("WoHistoryEvent = 10").select("WorkOrderId", F.col("Detail").alias("d"))
+    labour = W.tr_labour_rollup(spark, odd).select("WorkOrderId", F.col("TimeTaken").alias("t"),
+                                                   F.col("NumEmployees").alias("e"), F.col("VendorCode").alias("v"))
+    billable = W.billable_totals(spark, odd).select("WorkOrderId", F.col("TotalAmountBillable").alias("b"))
+    joined = (typed.join(firsts.select("WorkOrderId", F.col("DateDispatched").alias("fd"),
+                                       F.col("DateDelayed").alias("fl")), "WorkOrderId", "left")
+              .join(closure, "WorkOrderId", "left").join(delay, "WorkOrderId", "left")
+              .join(labour, "WorkOrderId", "left").join(billable, "WorkOrderId", "left"))
+    bad = joined.where(
+        ~F.col("DateDispatched").eqNullSafe(F.col("fd")) | ~F.col("DateDelayed").eqNullSafe(F.col("fl"))
+        | ~F.col("ClosureNotes").eqNullSafe(F.col("c")) | ~F.col("DelayComment").eqNullSafe(F.col("d"))
+        | ~F.col("TimeTaken").eqNullSafe(F.col("t")) | ~F.col("NumEmployees").eqNullSafe(F.col("e"))
+        | ~F.col("VendorCode").eqNullSafe(F.col("v"))
+        | ~F.col("TotalAmountBillable").eqNullSafe(F.col("b")))
+    assert typed.count() > 0 and bad.count() == 0
