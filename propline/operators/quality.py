@@ -46,7 +46,7 @@ def check_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
     aggs = []
     for f in schema.fields:
         c = F.col(f.name)
-        bad_type = F.count_if(c.isNotNull() & F.try_cast(c, f.dataType.simpleString()).isNull()) \
+        bad_type = F.count_if(c.isNotNull() & c.try_cast(f.dataType).isNull()) \
             if f.name in df.columns else F.lit(None)
         nulls = F.count_if(c.isNull()) if not f.nullable else F.lit(0)
         aggs.append(F.struct(F.lit(f.name).alias("column_name"), bad_type.cast("bigint").alias("bad_type"),

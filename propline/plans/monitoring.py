@@ -276,3 +276,8 @@ def job_failure_streaks(spark: SparkSession, root: str) -> DataFrame:
     return s.select("job_id", F.col("n").alias("outcomes"),
                     F.col("longest").cast("bigint").alias("longest_failure_streak"),
                     F.col("current").cast("bigint").alias("current_failure_streak"))
+
+
+def job_by_id(status: DataFrame, job_id: str) -> DataFrame:
+    """The first dashboard row of one job (newest last run first)."""
+    return status.where(F.col("job_id") == job_id).limit(1)
