@@ -73,3 +73,21 @@ def column_profile(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFra
             .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("h").isNull()).alias("nulls"),
                  F.approx_count_distinct("h", rsd).alias("approx_distinct"))
             .select(F.lit(table_name).alias("table_name"), "column_name", "rows", "nulls", "approx_distinct"))
+
+
+def declared_violations(df: DataFrame, table_name: str, declared: list[tuple[str, str, int | None, bool]]) -> DataFrame:
+    """Per declared column (name, SQL type, text width or None, nullable):
+    NULLs in a NOT NULL column and text longer than its width (trailing
+    spaces not counted), counted in one scan of the table."""
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, (name, _, width, nullable) in enumerate(declared):
+        c = F.col(name)
+        aggs.append(F.count_if(c.isNull()).alias(f"_n{i}") if not nullable else F.lit(0).cast("bigint").alias(f"_n{i}"))
+        aggs.append(F.count_if(F.length(F.rtrim(c.cast("string"))) > width).alias(f"_w{i}") if width
+                    else F.lit(0).cast("bigint").alias(f"_w{i}"))
+    cols = F.array(*[F.struct(F.lit(name).alias("column_name"), F.lit(sql_type).alias("declared_type"),
+                              F.col(f"_n{i}").alias("null_violations"), F.col(f"_w{i}").alias("width_violations"))
+                     for i, (name, sql_type, _, _) in enumerate(declared)])
+    return (df.agg(*aggs).select(F.col("_rows").alias("rows"), F.inline(cols))
+            .select(F.lit(table_name).alias("table_name"), "column_name", "declared_type", "rows",
+                    "null_violations", "width_violations"))

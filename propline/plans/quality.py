@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propline.operators.hierarchy import hierarchy_roots
-from propline.operators.quality import column_profile, duplicate_keys, orphan_keys
+from propline.operators.quality import column_profile, declared_violations, duplicate_keys, orphan_keys
 from propline.sources.store import publish, workspace
 from propline.sources.tables import read_table
 
@@ -37,6 +37,48 @@ FOREIGN_KEYS = [
 ]
 
 
+# Documented column declarations of the tenant, area, contact and lease tables:
+# (column, declared SQL type, text width, nullable), for the columns these tables carry.
+DECLARED_COLUMNS = {
+    "areas": [
+        ("AreaId", "int", None, False), ("BuildingId", "int", None, False), ("IsActiveArea", "int", None, False),
+        ("Floor", "varchar(50)", 50, False), ("Suite", "varchar(50)", 50, False),
+        ("ExternalFloorCode", "varchar(50)", 50, False), ("ExternalSuiteCode", "varchar(50)", 50, False),
+        ("DateUpdatedUtc", "datetime", None, False),
+    ],
+    "contacts": [
+        ("ContactId", "int", None, False), ("BaseTenantId", "int", None, False), ("BaseAreaId", "int", None, False),
+        ("IsActiveContact", "int", None, False), ("IsRequester", "int", None, False),
+        ("IsAuthorizer", "int", None, False), ("IsHost", "int", None, False), ("IsReserver", "int", None, False),
+        ("IsAdministrator", "int", None, False), ("IsTenantAuthorizer", "int", None, False),
+        ("IsCOISubscribed", "int", None, False), ("CanViewColleaguesRequests", "int", None, False),
+        ("CanViewColleaguesReservations", "int", None, False), ("CanViewColleaguesVisits", "int", None, False),
+        ("CanGrantColleaguesRequests", "int", None, False), ("CanGrantColleaguesReservations", "int", None, False),
+        ("CanGrantColleaguesVisits", "int", None, False), ("CanAccessTenantGroupProperties", "int", None, False),
+        ("LocaleCode", "char(5)", 5, False), ("Username", "varchar(50)", 50, False),
+        ("ExternalContactCode", "varchar(50)", 50, False), ("ContactTitle", "varchar(50)", 50, False),
+        ("ContactFirstName", "varchar(50)", 50, False), ("ContactLastName", "varchar(50)", 50, False),
+        ("ContactEmailAddress", "varchar(128)", 128, False), ("AlternateEmailAddress", "varchar(128)", 128, False),
+        ("ContactPhoneNumber", "varchar(128)", 128, False), ("ContactFaxNumber", "varchar(128)", 128, True),
+        ("EmergencyPhone1", "varchar(128)", 128, True), ("EmergencyPhone2", "varchar(128)", 128, True),
+        ("EmergencyEmail", "varchar(128)", 128, True), ("EmergencySms", "varchar(128)", 128, True),
+        ("LastLoginDate", "smalldatetime", None, False), ("ContactNotes", "varchar(2048)", 2048, False),
+        ("DateUpdatedUtc", "datetime", None, False), ("ContactName", "varchar(101)", 101, False),
+    ],
+    "leases": [
+        ("LeaseId", "int", None, False), ("TenantId", "int", None, False), ("IsActiveLease", "int", None, False),
+        ("DateStart", "smalldatetime", None, False), ("DateEnd", "smalldatetime", None, False),
+        ("ExternalLeaseCode", "varchar(50)", 50, False), ("LeaseTenantName", "varchar(50)", 50, False),
+    ],
+    "tenants": [
+        ("TenantId", "int", None, False), ("BasePropertyId", "int", None, False),
+        ("TenantIdParent", "int", None, False), ("IsActiveTenant", "int", None, False),
+        ("TenantName", "varchar(50)", 50, False), ("ExternalTenantCode", "varchar(50)", 50, False),
+        ("Notes", "varchar(2048)", 2048, False), ("DateUpdatedUtc", "datetime", None, False),
+    ],
+}
+
+
 def _write_report(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = publish(df, workspace(spark, "quality", name))
@@ -57,6 +99,14 @@ def orphan_reference_report(spark: SparkSession, root: str) -> DataFrame:
     return _write_report(reduce(DataFrame.unionByName, parts), "orphan_references")
 
 
+def declared_column_check(spark: SparkSession, root: str) -> DataFrame:
+    """NULLs in NOT NULL columns and text wider than declared, per documented
+    column of the tenant, area, contact and lease tables, so loads into the
+    documented tables can be checked before they fail."""
+    parts = [declared_violations(read_table(spark, root, t), t, cols) for t, cols in DECLARED_COLUMNS.items()]
+    return _write_report(reduce(DataFrame.unionByName, parts), "declared_columns")
+
+
 def wo_history_dedup(spark: SparkSession, root: str) -> DataFrame:
     """The event log with re-delivered copies removed, one row per history id,
     written as a new version of the de-duplicated table."""

@@ -99,3 +99,5 @@ from propline.plans import scripts as S
 JOBS.update({
     "run_order_counts_script": S.run_order_counts_script,
 })
+
+JOBS.update({"declared_column_check": Q.declared_column_check})
