@@ -9,6 +9,8 @@ monitors, whose de-duplication state grows with the event log.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -24,10 +26,31 @@ DEFAULT_CONF = {
 }
 
 
+def sizing(input_bytes: int, cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Partition settings for an input of ``input_bytes`` on ``cores`` task slots.
+
+    Scans split files into ``partition_bytes`` pieces; shuffles start with
+    enough partitions for the whole input at that size (at least two waves of
+    the cluster) and adaptive execution coalesces small ones back to the same
+    target, or splits skewed join partitions above five times the median."""
+    parts = max(2 * cores, math.ceil(input_bytes / partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(parts),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+    }
+
+
 def build_session(app_name: str = "propline", master: str | None = None,
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Return a session with the settings above; ``extra`` overrides them."""
+                  extra: dict[str, str] | None = None, input_bytes: int | None = None,
+                  cores: int | None = None) -> SparkSession:
+    """Return a session with the settings above; ``extra`` overrides them.
+    Given the input size and the cluster's task slots, partition settings
+    come from ``sizing``."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -35,6 +58,8 @@ def build_session(app_name: str = "propline", master: str | None = None,
     if master and master.startswith("local"):
         # Local mode runs every task inside the driver JVM.
         conf["spark.driver.memory"] = "12g"
+    if input_bytes and cores:
+        conf.update(sizing(input_bytes, cores))
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
