@@ -17,8 +17,14 @@ from pyspark.sql import functions as F
 NOT_SET = dt.datetime(1900, 1, 1, 0, 0, 0)
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """An exact timestamp-without-time-zone literal.  Built from text, so no
+    driver-local or session time zone can shift it."""
+    return F.expr(f"TIMESTAMP_NTZ '{value:%Y-%m-%d %H:%M:%S.%f}'")
+
+
 def not_set_literal() -> Column:
-    return F.lit(NOT_SET).cast("timestamp_ntz")
+    return ntz_literal(NOT_SET)
 
 
 def is_set(c: Column) -> Column:

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propline.functions.dates import ntz_literal
 from propline.functions.labels import period_type_label, yes_no
 from propline.functions.text import fold_key
 from propline.operators import rollups as R
@@ -23,7 +24,7 @@ from propline.sources.tables import read_table
 
 
 def ts_literal(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz_literal(value)
 
 
 def is_type(c: Column, wo_type: str) -> Column:

@@ -83,3 +83,17 @@ def test_folded_maximum_and_period_labels(spark):
     labels = [r.p for r in one_col(spark, ["d", "W", "Q", None, "m"], "string")
               .select(period_type_label(F.col("v")).alias("p")).collect()]
     assert labels == ["Day", "Week", "", "", "Month"]
+
+
+def test_literals_ignore_the_session_time_zone(spark):
+    from propline.functions.dates import ntz_literal
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        values = [dt.datetime(1900, 1, 1), dt.datetime(2026, 3, 8, 2, 30)]
+        df = one_col(spark, values, "timestamp_ntz")
+        got = [r.s for r in df.select(blank_not_set(F.col("v")).alias("s")).collect()]
+        assert got == ["", "2026-03-08 02:30:00"]
+        assert df.where(F.col("v") >= ntz_literal(dt.datetime(2026, 3, 8, 2, 30))).count() == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
