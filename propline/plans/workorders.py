@@ -52,7 +52,7 @@ def tr_orders(work_orders: DataFrame, company_id: int, as_of: dt.datetime, days:
                              & F.col("RequestSourceDescription").isNotNull())
 
 
-def requested_by(wo: DataFrame | None = None) -> Column:
+def requested_by() -> Column:
     """The requesting employee for proactive orders, else the contact."""
     return F.when(F.col("IsProactive") == 1, F.col("EmployeeRequestedFullName")) \
         .otherwise(F.col("ContactName"))
