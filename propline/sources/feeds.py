@@ -57,3 +57,17 @@ def read_feed_files(spark: SparkSession, glob: str) -> DataFrame:
 
 
 __all__ = ["FEEDS", "data_lines", "feed_deliveries_of", "latest_deliveries", "read_feed_files"]
+
+
+def read_feed_records(spark: SparkSession, glob: str, spec) -> DataFrame:
+    """Lossless alternative to line cleaning: parse feed files with the
+    standard CSV reader (quoted commas, apostrophes and quoted line breaks are
+    kept, doubled quotes unescaped) and map the feed's fields to its staging
+    columns.  Missing fields load as '' and extra fields are ignored."""
+    names = [f"_f{i + 1}" for i in range(spec.n_fields)]
+    raw = (spark.read.schema(", ".join(f"{n} string" for n in names))
+           .option("header", True).option("multiLine", True).option("quote", '"').option("escape", '"')
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .option("mode", "PERMISSIVE").csv(glob))
+    return raw.select(*[F.coalesce(F.col(f"_f{spec.positions[c]}"), F.lit("")).alias(c)
+                        if c in spec.positions else F.lit("").alias(c) for c in spec.columns])

@@ -104,3 +104,15 @@ def test_clean_line_matches_model(spark, lines):
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     got = [r.f for r in df.select(split_fields(clean_line(F.col("line"))).alias("f")).collect()]
     assert got == [model_clean(x) for x in lines]
+
+
+def test_lossless_reader_keeps_quoted_text(spark, scratch_dir):
+    from propline.sources.feeds import read_feed_records
+    folder = os.path.join(scratch_dir, "lossless")
+    os.makedirs(folder, exist_ok=True)
+    # Made-up unit rows: a quoted comma, an apostrophe, a doubled quote and a short row.
+    with open(os.path.join(folder, "CommUnits_1.csv"), "w") as f:
+        f.write('Property,Floor,Unit,SQFT,Exclude\n"P1, East",1,O\'Neil,"10 ""sq""",N\nP2,2\n')
+    got = read_feed_records(spark, os.path.join(folder, "CommUnits_*.csv"), UNITS).collect()
+    assert [(r.Property_Code, r.Unit_Code, r.SQFT, r.Exclude, r.ErrorReason) for r in got] == [
+        ("P1, East", "O'Neil", '10 "sq"', "N", ""), ("P2", "", "", "", "")]
