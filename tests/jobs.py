@@ -101,3 +101,7 @@ JOBS.update({
 })
 
 JOBS.update({"declared_column_check": Q.declared_column_check})
+
+from propline.plans import extracts as X
+
+JOBS.update({"tr_extract": X.tr_extract})
