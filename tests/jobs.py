@@ -105,3 +105,5 @@ JOBS.update({"declared_column_check": Q.declared_column_check})
 from propline.plans import extracts as X
 
 JOBS.update({"tr_extract": X.tr_extract})
+
+JOBS.update({"pm_extract_file": X.pm_extract_file})
