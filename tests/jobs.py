@@ -107,3 +107,5 @@ from propline.plans import extracts as X
 JOBS.update({"tr_extract": X.tr_extract})
 
 JOBS.update({"pm_extract_file": X.pm_extract_file})
+
+JOBS.update({"tr_extract_file": X.tr_extract_file, "contact_extract_file": X.contact_extract_file})
