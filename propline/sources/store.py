@@ -23,14 +23,13 @@ _MARKER = "_PUBLISHED"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; set to a temporary one only when unset."""
-    ck = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not ck:
-        ck = tempfile.mkdtemp(prefix="propline-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", ck)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(ck)
-    return ck.rstrip("/")
+    """The shared checkpoint folder; a temporary one is chosen only when the
+    session has none (as in a local test)."""
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="propline-checkpoint-"))
+    return (configured or sc.getCheckpointDir()).rstrip("/")
 
 
 def workspace(spark: SparkSession, *parts: str) -> str:
