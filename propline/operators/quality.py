@@ -65,29 +65,40 @@ def column_profile(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFra
     distinctness follows the exact value."""
     plain = [f.name for f in df.schema.fields
              if not isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType))]
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                               F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("h"))
-                      for c in plain])
-    cells = df.select(F.inline(pairs))
+    pairs = ", ".join(
+        f"named_struct('column_name', {_sql_text(c)}, 'h', "
+        f"CASE WHEN {_sql_name(c)} IS NOT NULL THEN xxhash64({_sql_name(c)}) END)" for c in plain)
+    cells = df.select(F.inline(F.expr(f"array({pairs})")))
     return (cells.groupBy("column_name")
             .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("h").isNull()).alias("nulls"),
                  F.approx_count_distinct("h", rsd).alias("approx_distinct"))
             .select(F.lit(table_name).alias("table_name"), "column_name", "rows", "nulls", "approx_distinct"))
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def declared_violations(df: DataFrame, table_name: str, declared: list[tuple[str, str, int | None, bool]]) -> DataFrame:
     """Per declared column (name, SQL type, text width or None, nullable):
     NULLs in a NOT NULL column and text longer than its width (trailing
-    spaces not counted), counted in one scan of the table."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, (name, _, width, nullable) in enumerate(declared):
-        c = F.col(name)
-        aggs.append(F.count_if(c.isNull()).alias(f"_n{i}") if not nullable else F.lit(0).cast("bigint").alias(f"_n{i}"))
-        aggs.append(F.count_if(F.length(F.rtrim(c.cast("string"))) > width).alias(f"_w{i}") if width
-                    else F.lit(0).cast("bigint").alias(f"_w{i}"))
-    cols = F.array(*[F.struct(F.lit(name).alias("column_name"), F.lit(sql_type).alias("declared_type"),
-                              F.col(f"_n{i}").alias("null_violations"), F.col(f"_w{i}").alias("width_violations"))
-                     for i, (name, sql_type, _, _) in enumerate(declared)])
-    return (df.agg(*aggs).select(F.col("_rows").alias("rows"), F.inline(cols))
+    spaces not counted), from one scan.  Each row is unpivoted into one small
+    flag pair per declared column and summed per column.  The unpivot is one
+    generated SQL expression, however many columns are declared."""
+    cells = []
+    for name, sql_type, width, nullable in declared:
+        col = _sql_name(name)
+        null_bad = "false" if nullable else f"{col} IS NULL"
+        width_bad = f"coalesce(length(rtrim(CAST({col} AS STRING))) > {width}, false)" if width else "false"
+        cells.append(f"named_struct('column_name', {_sql_text(name)}, 'declared_type', {_sql_text(sql_type)}, "
+                     f"'null_bad', CAST({null_bad} AS INT), 'width_bad', CAST({width_bad} AS INT))")
+    return (df.select(F.inline(F.expr(f"array({', '.join(cells)})")))
+            .groupBy("column_name", "declared_type")
+            .agg(F.count(F.lit(1)).alias("rows"), F.sum("null_bad").alias("null_violations"),
+                 F.sum("width_bad").alias("width_violations"))
             .select(F.lit(table_name).alias("table_name"), "column_name", "declared_type", "rows",
                     "null_violations", "width_violations"))
