@@ -53,7 +53,10 @@ def hierarchy_roots(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame
     # pointer levels: d_{k+1}(x) = d_k(x), else 2^k + d_k(p_k(x)).
     dist = root.select("id", "root_id",
                        F.when(F.col("id") == F.col("root_id"), F.lit(0)).alias("d")).checkpoint()
+    # Once every node has its distance, further levels change nothing.
     for k, ptr in enumerate(ptrs[:levels]):
+        if dist.where(F.col("d").isNull()).isEmpty():
+            break
         ahead = dist.select(F.col("id").alias("p"), F.col("d").alias("d_ahead"))
         dist = (dist.join(ptr, "id").join(ahead, "p")
                 .select("id", "root_id",
