@@ -62,3 +62,26 @@ def test_feed_stream_restarts(spark, odd, scratch_dir):
     got = run_in_steps(spark, chunks, folder, SF.stream_feed_ingest, odd, scratch_dir, "fs")
     expected = IM.incremental_feed_ingest(spark, odd)
     assert same_rows(got, expected)
+
+
+def test_sinks_are_idempotent_under_replay(spark, scratch_dir):
+    from propline.sources import store
+    from propline.streaming.common import append_epochs, read_epochs, upsert_versions
+
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
+    second = spark.createDataFrame([("b", 5), ("c", 3)], "k string, v long")
+    appended = os.path.join(scratch_dir, "replay_append")
+    write = append_epochs(appended)
+    write(first, 0)
+    write(second, 1)
+    write(second, 1)  # the same epoch replayed after a failure
+    got = sorted(tuple(r) for r in read_epochs(spark, appended, "k string, v long").collect())
+    assert got == [("a", 1), ("b", 2), ("b", 5), ("c", 3)]
+
+    upserted = os.path.join(scratch_dir, "replay_upsert")
+    upsert = upsert_versions(upserted, ["k"])
+    upsert(first, 0)
+    upsert(second, 1)
+    upsert(second, 1)
+    got = sorted(tuple(r) for r in store.read_current(spark, upserted).collect())
+    assert got == [("a", 1), ("b", 5), ("c", 3)]
