@@ -100,3 +100,35 @@ def test_hierarchy_deep_chain(spark):
     assert (got.root_id == 0).all() and (got.depth == got.index).all() and (got.group_size == n).all()
     assert math.isclose(got.depth.max(), n - 1)
     assert isinstance(got, pd.DataFrame)
+
+
+def brute_roots(parents):
+    """Walk each node's chain directly (small inputs only)."""
+    ids = set(parents)
+    nxt = {x: (p if p is not None and p != x and p in ids else x) for x, p in parents.items()}
+    out = {}
+    for x in parents:
+        seen, cur, path = {}, x, []
+        while cur not in seen:
+            seen[cur] = len(path)
+            path.append(cur)
+            cur = nxt[cur]
+        cycle = path[seen[cur]:]
+        root = min(cycle)
+        out[x] = (root, path.index(root))
+    sizes = {}
+    for r, _ in out.values():
+        sizes[r] = sizes.get(r, 0) + 1
+    return {x: (r, d, sizes[r]) for x, (r, d) in out.items()}
+
+
+def test_hierarchy_random_graphs(spark):
+    import random
+    rng = random.Random(7)
+    for n in (1, 5, 17, 40):
+        # Made-up parent pointers: nulls, self links, unknown parents and cycles.
+        parents = {i: rng.choice([None, i, 999, *range(n)]) for i in range(n)}
+        df = spark.createDataFrame(list(parents.items()), "TenantId bigint, TenantIdParent bigint")
+        got = {r.TenantId: (r.root_id, r.depth, r.group_size)
+               for r in hierarchy_roots(df, "TenantId", "TenantIdParent").collect()}
+        assert got == brute_roots(parents), n
