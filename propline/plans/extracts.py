@@ -22,6 +22,7 @@ from propline.functions.text import clean_text, flatten_whitespace, quote_text,
 from propline.operators import rollups as R
 from propline.plans import params as P
 from propline.plans.contacts import lease_codes_by_area, locate_contacts
+from propline.plans.layout import company_history
 from propline.plans.workorders import inspection_rows, pm_extract_typed, requested_by, tr_orders
 from propline.sources import store
 from propline.sources.sinks import dated_path, write_error_file, write_extract, write_snapshot
@@ -126,7 +127,7 @@ def tr_extract_typed(work_orders: DataFrame, history: DataFrame, employees: Data
     broadcast filter when the slice is small), then rolled up per order."""
     orders = tr_orders(work_orders, company_id, as_of, days)
     keys = orders.select("WorkOrderId")
-    hist = history.join(keys, "WorkOrderId", "left_semi")
+    hist = company_history(history, company_id).join(keys, "WorkOrderId", "left_semi")
     lines = bill_lines.join(keys, "WorkOrderId", "left_semi")
     events = R.tr_event_rollup(hist).select(
         "WorkOrderId", col("FirstDispatch").alias("_first_dispatch"), col("FirstDelay").alias("_first_delay"),

@@ -20,6 +20,7 @@ from propline.functions.labels import period_type_label, yes_no
 from propline.functions.text import fold_key
 from propline.operators import rollups as R
 from propline.plans import params as P
+from propline.plans.layout import company_history
 from propline.sources.tables import read_table
 
 
@@ -68,6 +69,7 @@ def pm_extract_typed(work_orders: DataFrame, history: DataFrame, company_id: int
     whole log, then left-joined; the task figures come from the order's own
     task list."""
     orders = pm_orders(work_orders, company_id, since)
+    history = company_history(history, company_id)
     worked = R.time_worked(history, "ActTime")
     notes = R.latest_note_columns(history, {R.EV_PM_CLOSURE: "ClosureNotes"})
     return (orders
