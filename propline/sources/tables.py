@@ -1,4 +1,5 @@
-"""Operational tables: one Parquet dataset per table under a root folder."""
+"""Operational tables: one Parquet dataset per table under a root folder, or
+tables of a catalog database when the root is written ``catalog:<database>``."""
 
 from __future__ import annotations
 
@@ -14,9 +15,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one table.  Column pruning and filter push-down reach the Parquet
-    scan because callers select and filter on the returned DataFrame."""
+    """Scan one table.  Column pruning and filter push-down reach the scan
+    because callers select and filter on the returned DataFrame."""
+    if root.startswith(CATALOG_PREFIX):
+        return spark.table(f"{root[len(CATALOG_PREFIX):]}.{name}")
     return spark.read.parquet(table_path(root, name))
 
 
