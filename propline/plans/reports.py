@@ -208,3 +208,29 @@ def work_order_text_rendering(spark: SparkSession, root: str) -> DataFrame:
         quote_text(scrub_text(F.coalesce(F.col("Schedule.ScheduleDescription"), F.lit("")))).alias("SchedTitle"),
         quote_text(truncate_text(scrub_text(F.col("WoDetail")), 250)).alias("Detail"),
         quote_text(scrub_text(F.col("EmployeeAssignedFullName"))).alias("AssignedTo"))
+
+
+# Age buckets of open orders, in days since creation: (label, lowest age, highest age or None).
+AGE_BUCKETS = [("0-7", 0, 7), ("8-30", 8, 30), ("31-90", 31, 90), ("91-365", 91, 365), ("366+", 366, None)]
+
+
+def open_work_order_aging(spark: SparkSession, root: str, as_of: dt.datetime = P.AS_OF) -> DataFrame:
+    """Orders still open at ``as_of`` per company, order type and age bucket.
+
+    Open means created by then and not yet completed, closed or cancelled by
+    then (a not-set or NULL date counts as not yet).  Age is whole days from
+    creation to ``as_of``."""
+    t = ts_literal(as_of)
+
+    def not_yet(c):
+        return ~is_set(F.col(c)) | (F.col(c) > t)
+
+    wo = read_table(spark, root, "work_orders").where(
+        (F.col("DateCreated") <= t) & not_yet("DateWorkCompleted") & not_yet("DateClosed") & not_yet("DateCancelled"))
+    age = F.timestamp_diff("DAY", F.col("DateCreated"), t)
+    bucket = None
+    for label, low, high in AGE_BUCKETS:
+        cond = (age >= low) if high is None else age.between(low, high)
+        bucket = F.when(cond, label) if bucket is None else bucket.when(cond, label)
+    return (wo.groupBy("CompanyId", fold_key(F.col("WoType")).alias("wo_type"), bucket.alias("age_bucket"))
+            .agg(F.count(F.lit(1)).alias("open_orders"), F.min("DateCreated").alias("oldest_created")))
