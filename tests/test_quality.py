@@ -32,3 +32,31 @@ def test_job_by_id(spark, sf001):
     some = status.where(F.col("LastRunDateTime").isNotNull()).first()
     one = M.job_by_id(status, some.job_id).collect()
     assert len(one) == 1 and one[0].job_id == some.job_id
+
+
+def test_open_work_order_aging_edges(spark, scratch_dir):
+    import datetime as dt
+    import os
+
+    from propline.plans.reports import open_work_order_aging
+
+    as_of = dt.datetime(2026, 10, 1)
+    never = dt.datetime(1900, 1, 1)
+
+    def d(days):
+        return as_of - dt.timedelta(days=days)
+
+    rows = [
+        (1, 7, "PM", d(7), never, None, never),                      # open, 7 days -> 0-7
+        (2, 7, "pm ", d(8), as_of + dt.timedelta(days=1), never, None),  # completed later -> open, 8-30
+        (3, 7, "TR", d(400), never, d(1), never),                    # closed before -> not open
+        (4, 7, "TR", as_of + dt.timedelta(hours=1), None, None, None),  # created later -> not open
+        (5, 7, "TR", d(366), None, None, as_of),                    # cancelled exactly then -> not open
+        (6, 7, "TR", d(365), None, None, None),                      # 365 days -> 91-365
+    ]
+    schema = ("WorkOrderId bigint, CompanyId bigint, WoType string, DateCreated timestamp_ntz, "
+              "DateWorkCompleted timestamp_ntz, DateClosed timestamp_ntz, DateCancelled timestamp_ntz")
+    root = os.path.join(scratch_dir, "aging_tables")
+    spark.createDataFrame(rows, schema).write.parquet(f"{root}/work_orders.parquet")
+    got = {(r.wo_type, r.age_bucket): r.open_orders for r in open_work_order_aging(spark, root, as_of).collect()}
+    assert got == {("PM", "0-7"): 1, ("PM", "8-30"): 1, ("TR", "91-365"): 1}
