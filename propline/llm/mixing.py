@@ -69,7 +69,9 @@ def draws(sources: DataFrame, shards: int) -> DataFrame:
     groups = sources.where("n_draws > 0").select(
         "number", "n_blocks", "n_draws",
         F.explode(F.expr(f"sequence(0L, (n_draws - 1) DIV {DRAWS_AT_ONCE})")).alias("part"))
-    each = groups.repartition("number", "part").select("number", "n_blocks", F.explode(F.expr(
+    # A group is one row here but thousands below, so groups must not be gathered in few tasks.
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    each = groups.repartition(tasks, "number", "part").select("number", "n_blocks", F.explode(F.expr(
         f"sequence(part * {DRAWS_AT_ONCE}, least(n_draws, (part + 1) * {DRAWS_AT_ONCE}) - 1)")).alias("draw"))
     step = f"CAST(draw % n_blocks AS DECIMAL(18,0)) * CAST({PRIME} % n_blocks AS DECIMAL(18,0))"
     shift = "CAST(pmod(xxhash64(number, draw DIV n_blocks), n_blocks) AS DECIMAL(18,0))"
