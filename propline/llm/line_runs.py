@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from propline.llm.rows import with_small
 from propline.sources.store import checkpoint_dir
 from propline.sources.tables import read_table
 
@@ -42,9 +43,9 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             f"CAST(regexp_count(t, '{WORD}') AS BIGINT) AS words, xxhash64(t) AS id)), s -> s.words > 0)")
     lines = numbered.select("doc", "doc_id", F.posexplode(F.expr(full)).alias("at", "l")).select(
         "doc", "doc_id", F.col("at").cast("bigint").alias("at"), "l.*").checkpoint()
-    known = lines.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id")
+    known = lines.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id").checkpoint()
     stretch = Window.partitionBy("doc").orderBy("at")
-    return (lines.join(known, "id", "left_semi")
+    return (with_small(lines, known, "id", "left_semi")
             .withColumn("island", F.col("at") - F.row_number().over(stretch)))
 
 
@@ -96,8 +97,8 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             .join(ranks.withColumnRenamed("at", "tail_at"), ["doc", "tail_at"])
             .select(*runs.columns, "head", rank.alias("tail")).where("head IS NOT NULL AND tail IS NOT NULL").checkpoint())
     place = F.struct("doc_id", "doc", "at")
-    kept = tail.groupBy("n", "head", "tail").agg(F.min(place).alias("kept"), F.count("*").alias("copies")).where("copies > 1")
-    later = (tail.join(kept.drop("copies"), ["n", "head", "tail"]).where(place > F.col("kept"))
+    kept = tail.groupBy("n", "head", "tail").agg(F.min(place).alias("kept"), F.count("*").alias("copies")).where("copies > 1").drop("copies").checkpoint()
+    later = (with_small(tail, kept, ["n", "head", "tail"], "inner").where(place > F.col("kept"))
              .select("doc", F.explode(F.expr("sequence(at, at + n - 1)")).alias("at"), F.col("kept.doc_id").alias("copy_of"))
              .groupBy("doc", "at").agg(F.min("copy_of").alias("copy_of")))
     deleted = (later.join(lines.select("doc", "doc_id", "at", "line", "words"), ["doc", "at"])
