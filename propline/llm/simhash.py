@@ -193,7 +193,7 @@ def near_duplicates(prints: DataFrame, id_col: str = "doc_id", radius: int = 3)
     roots = components(near_links(distinct.select("fingerprint"), radius)).withColumnRenamed("node", "fingerprint")
     rooted = (distinct.join(roots, "fingerprint", "left")
               .withColumn("root", F.coalesce("root", "fingerprint")).checkpoint())
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id")).checkpoint()
     named = rooted.join(smallest, "root").select("fingerprint", "component_id", "root")
     return prints.join(named, "fingerprint")
 
