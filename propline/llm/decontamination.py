@@ -31,7 +31,7 @@ from propline.llm.rows import PerWorker, annotate
 from propline.sources.tables import read_table
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-SHARD_WORDS = 3_000_000
+SHARD_WORDS = 1_000_000
 PHRASE_BLOCK_BYTES = 8 << 20
 SAMPLE = 8
 
