@@ -29,23 +29,26 @@ from propline.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST = 5
-PER_LANGUAGE, MOST = 5_000, 200_000
-CACHED_WORDS = 400_000
+PER_LANGUAGE, MOST = 2_500, 100_000
+CACHED_WORDS = 300_000
 FOUND = T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType())])
 
 
-def frequencies(counts: DataFrame, most: int) -> list[tuple[str, dict[str, int]]]:
-    """The most frequent items of (``lang``, ``item``, ``n``), at most ``most``,
-    with their count per language."""
-    items = (counts.groupBy("item").agg(F.sum("n").alias("total"), F.collect_list(F.struct("lang", "n")).alias("by"))
-             .checkpoint())
+def frequencies(counts: DataFrame, languages: list[str], most: int) -> dict:
+    """The most frequent items of (``lang``, ``item``, ``n``), at most ``most``:
+    their texts by line, and a column of counts per language."""
+    items = (counts.groupBy("item").agg(F.sum("n").alias("total"), *[
+        F.coalesce(F.sum(F.when(F.col("lang") == lang, F.col("n"))), F.lit(0)).alias(f"n{i}")
+        for i, lang in enumerate(languages)]).checkpoint())
     least, more = 1, 0
     for total, n in items.groupBy("total").count().orderBy(F.desc("total")).toLocalIterator():
         more += n
         if more > most:
             least = total + 1
             break
-    return [(item, dict(map(tuple, by))) for item, by in items.where(F.col("total") >= least).select("item", "by").collect()]
+    table = items.where(F.col("total") >= least).drop("total").toArrow()
+    return {"items": "\n".join(table.column("item").to_pylist()),
+            "counts": np.column_stack([table.column(f"n{i}").to_numpy() for i in range(len(languages))])}
 
 
 def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -56,7 +59,8 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
                                F.col(lang_col).alias("lang")).where("lang IS NOT NULL")
     sizes = labelled.groupBy("lang").count().collect()  # a row per language
     if not sizes:
-        return {"languages": [], "words": [], "grams": []}
+        return {"languages": []}
+    languages = sorted(r["lang"] for r in sizes)
     share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, per_language / r["count"]))])
     sample = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
     words = (sample.select("lang", F.explode(F.expr(r"regexp_extract_all(lower(text), '\\p{L}+', 0)")).alias("item"))
@@ -65,27 +69,25 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     grams = (marked.select("lang", "n", F.explode(F.expr(
         f"flatten(transform(sequence(1, {LONGEST}), k -> transform(sequence(1, greatest(length(word) - k + 1, 1)), "
         "i -> substring(word, i, k))))")).alias("item")).groupBy("lang", "item").agg(F.sum("n").alias("n")))
-    return {"languages": sorted(r["lang"] for r in sizes), "words": frequencies(words.where("n > 1"), most),
-            "grams": frequencies(grams, most)}
+    return {"languages": languages, "words": frequencies(words.where("n > 1"), languages, most),
+            "grams": frequencies(grams, languages, most)}
 
 
 class Scorer:
     def __init__(self, model: dict):
         self.languages = model["languages"]
-        self.words, words = self.table(model["words"])
-        self.grams, self.gram_logs = self.table(model["grams"])
-        self.n_known, self.n = len(words), len(words)
-        self.logs = np.concatenate([words, np.zeros((CACHED_WORDS, len(self.languages)))])
-        self.met: dict[str, int] = {}
-
-    def table(self, items):
+        if self.languages:
+            self.words, words = self.table(**model["words"])
+            self.grams, self.gram_logs = self.table(**model["grams"])
+            self.n_known, self.n = len(words), len(words)
+            self.logs = np.concatenate([words, np.zeros((CACHED_WORDS, len(self.languages)))])
+            self.met: dict[str, int] = {}
+
+    @staticmethod
+    def table(items: str, counts: np.ndarray) -> tuple[dict[str, int], np.ndarray]:
         """Each item's row, and the log frequencies of all."""
-        place = {lang: i for i, lang in enumerate(self.languages)}
-        counts = np.zeros((len(items), len(self.languages)))
-        for row, (_, by) in enumerate(items):
-            for lang, n in by.items():
-                counts[row, place[lang]] = n
-        return {item: row for row, (item, _) in enumerate(items)}, np.log((counts + 0.5) / (counts.sum(0) + 1))
+        rows = {item: row for row, item in enumerate(items.split("\n"))} if items else {}
+        return rows, np.log((counts + 0.5) / (counts.sum(0) + 1))
 
     def backoff(self, word: str) -> np.ndarray:
         word = f"^{word}$"
