@@ -108,6 +108,12 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     return judged.mapInArrow(write, "key string, path string, at bigint, size bigint").checkpoint()
 
 
+def tasks(df: DataFrame) -> int:
+    """Keys are short, but what they stand for isn't: they must not be gathered
+    in few tasks."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def write_index(captures: DataFrame, folder: str) -> list[dict]:
     """Index files in the order of keys, a dict each: ``path``, ``first`` and
     ``last`` key."""
@@ -140,7 +146,7 @@ def write_index(captures: DataFrame, folder: str) -> list[dict]:
                                               "first": [directory[0][0]], "last": [last]})
 
     # Equal keys are told apart by their place, so a page captured very often fills several files.
-    ordered = captures.repartitionByRange("key", "path", "at").sortWithinPartitions("key", "path", "at")
+    ordered = captures.repartitionByRange(tasks(captures), "key", "path", "at").sortWithinPartitions("key", "path", "at")
     written = ordered.mapInArrow(write, "part bigint, path string, first string, last string").checkpoint()
     return [r.asDict() for r in written.sort("part").collect()]  # a row per file
 
@@ -195,7 +201,7 @@ def look_up(keys: DataFrame, index: list[dict]) -> DataFrame:
     RECORD = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                         ("record_type", pa.string()), ("refers_to", pa.int64())])
     routed = keys.select("key").distinct().mapInArrow(route, "file bigint, key string")
-    return routed.repartitionByRange("file", "key").sortWithinPartitions("file", "key").mapInArrow(
+    return routed.repartitionByRange(tasks(keys), "file", "key").sortWithinPartitions("file", "key").mapInArrow(
         read, "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint")
 
 
