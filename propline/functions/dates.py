@@ -105,3 +105,9 @@ def format_packed_timestamp(d: Column, t: Column) -> Column:
     return (F.when(d <= 0, F.lit(""))
             .when(ts.isNotNull(), format_timestamp(ts))
             .otherwise(F.concat_ws(" ", d.cast("string"), t.cast("string"))))
+
+
+def elapsed(since: Column, until: Column) -> Column:
+    """Seconds between two timestamps without time zone, fractions included.
+    The session's time zone, with its hour changes, plays no part."""
+    return (until - since).cast("interval second").cast("decimal(20,6)").cast("double")

@@ -78,7 +78,7 @@ def wildcard_to_regex(pattern: str) -> str:
         else:
             out.append("\\" + ch if ch in _REGEX_SPECIAL else ch)
         i += 1
-    return "(?s)(?i)" + "".join(out)
+    return "(?siu)" + "".join(out)
 
 
 def matches_wildcard(c: Column, pattern: str) -> Column:

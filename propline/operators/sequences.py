@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from propline.functions.dates import elapsed
+
 
 def max_consecutive_gap(df: DataFrame, key: str, ts: str, bucket: str = "HOUR") -> DataFrame:
     """Per key: the greatest difference in whole seconds between consecutive
@@ -25,9 +27,9 @@ def max_consecutive_gap(df: DataFrame, key: str, ts: str, bucket: str = "HOUR")
     inner = (b.withColumn("_prev", F.lag("_t").over(inner_w))
              .groupBy(key, "_b")
              .agg(F.min("_t").alias("_lo"), F.max("_t").alias("_hi"),
-                  F.max(F.timestamp_diff("SECOND", F.col("_prev"), F.col("_t"))).alias("_gap")))
+                  F.max(elapsed(F.col("_prev"), F.col("_t")).cast("bigint")).alias("_gap")))
     outer_w = Window.partitionBy(key).orderBy("_b")
-    between = F.timestamp_diff("SECOND", F.lag("_hi").over(outer_w), F.col("_lo"))
+    between = elapsed(F.lag("_hi").over(outer_w), F.col("_lo")).cast("bigint")
     return (inner.withColumn("_between", between)
             .groupBy(key)
             .agg(F.greatest(F.max("_gap"), F.max("_between")).cast("bigint").alias("max_gap_seconds")))

@@ -25,7 +25,7 @@ from propline.plans.contacts import lease_codes_by_area, locate_contacts
 from propline.plans.layout import company_history
 from propline.plans.workorders import inspection_rows, pm_extract_typed, requested_by, tr_orders
 from propline.sources import store
-from propline.sources.sinks import dated_path, write_error_file, write_extract, write_snapshot
+from propline.sources.sinks import dated_path, read_extract, write_error_file, write_extract, write_snapshot
 from propline.sources.tables import read_table, register_views
 
 SORT_COLUMNS = ("_s_property", "_s_building", "_s_display", "_s_order")
@@ -98,7 +98,7 @@ def pm_extract_file(spark: SparkSession, root: str, out_dir: str | None = None,
     typed = pm_extract_typed(read_table(spark, root, "work_orders"), read_table(spark, root, "wo_history"),
                              company_id, since)
     path = write_extract(pm_rendered(typed), dated_path(out_dir, "PMFull", as_of), sort_by=SORT_COLUMNS)
-    return spark.read.text(path)
+    return read_extract(spark, path)
 
 
 # ---------------------------------------------------------------- TR
@@ -122,8 +122,8 @@ def tr_extract_typed(work_orders: DataFrame, history: DataFrame, employees: Data
     """Typed TR extract: one row per order x inspection x billed lease code x
     generated estimate event x approved estimate event, with every roll-up.
 
-    The window selects a small slice of the orders, so the event log and the
-    billing lines are first restricted to those orders with a semi-join (a
+    The window selects a small slice of the orders, so the event log, the
+    billing lines and the estimates are first restricted to those orders with a semi-join (a
     broadcast filter when the slice is small), then rolled up per order."""
     orders = tr_orders(work_orders, company_id, as_of, days)
     keys = orders.select("WorkOrderId")
@@ -135,6 +135,7 @@ def tr_extract_typed(work_orders: DataFrame, history: DataFrame, employees: Data
     labour = R.labour_rollup(hist, employees).select(
         "WorkOrderId", col("TimeTaken").alias("_time"), col("NumEmployees").alias("_employees"),
         col("IsVendor").alias("_vendor"), col("VendorCode").alias("_vendor_code"))
+    estimates = estimates.join(orders.select("RequestId"), "RequestId", "left_semi")
     billed = R.billed_by_lease(lines)
     billable = R.billable_totals(lines)
     est_total = R.estimate_totals(estimates)
@@ -215,7 +216,7 @@ def tr_extract_file(spark: SparkSession, root: str, out_dir: str | None = None,
     out_dir = out_dir or store.new_run_dir(spark, "exports")
     typed = tr_extract(spark, root, company_id, as_of, days)
     path = write_extract(tr_rendered(typed), dated_path(out_dir, "TRFull", as_of), sort_by=SORT_COLUMNS)
-    return spark.read.text(path)
+    return read_extract(spark, path)
 
 
 # ---------------------------------------------------------------- contacts
@@ -263,7 +264,7 @@ def contact_extract_file(spark: SparkSession, root: str, out_dir: str | None = N
     rendered = contact_rendered(tables["contacts"], tables["tenants"], tables["areas"], tables["leases"],
                                 company_id, as_of)
     path = write_extract(rendered, dated_path(out_dir, "Contact", as_of))
-    return spark.read.text(path)
+    return read_extract(spark, path)
 
 
 # ---------------------------------------------------------------- parameterised export

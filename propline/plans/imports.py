@@ -13,16 +13,17 @@ from __future__ import annotations
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from propline.operators.cleaning import (CONTACTS, FEEDS, LEASES, UNITS, FeedSpec, clean_line,
+from propline.operators.cleaning import (CONTACTS, FEEDS, LEASES, UNITS, FeedSpec, clean_line, file_name,
                                          declared_fields, is_blank_line, pad_or_cut, split_fields,
                                          to_staging)
 from propline.operators.quality import check_lengths
 from propline.sources import store
 from propline.sources.audit import RunAudit, read_audit
-from propline.sources.feeds import data_lines, feed_deliveries_of, latest_deliveries
+from propline.sources.feeds import data_lines, feed_deliveries_of, latest_deliveries, read_feed_files
 from propline.sources.tables import read_table
 
 DELIVERY = ["file_path", "file_size", "modified_at"]
@@ -150,8 +151,14 @@ def import_feed(spark: SparkSession, lines: DataFrame, spec: FeedSpec, target: s
 
 
 def _import(spark: SparkSession, root: str, spec: FeedSpec, target: str | None) -> DataFrame:
-    target = target or store.new_run_dir(spark, f"staging_{spec.name}")
-    return import_feed(spark, read_table(spark, root, "feed_lines"), spec, target)
+    """A scheduled load without new files leaves the published table as it is."""
+    target = target or store.table_dir(spark, f"staging_{spec.name}")
+    try:
+        return import_feed(spark, read_table(spark, root, "feed_lines"), spec, target)
+    except FeedNotFound:
+        if store.current_version(spark, target) is None:
+            raise
+        return store.read_current(spark, target)
 
 
 def import_units(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -184,14 +191,15 @@ def staged_rows(lines: DataFrame) -> DataFrame:
 
 
 def read_staged(spark: SparkSession, target: str) -> DataFrame:
-    """Committed staged rows: those whose batch is recorded in the ledger."""
+    """Committed staged rows: those whose delivery the ledger records for their
+    batch.  Of a batch whose ledger entries were written in part, the other
+    deliveries load again later and must not count twice."""
     ledger = read_ledger(spark, target)
     staged_path = f"{target}/staged"
     if ledger is None or not store.path_exists(spark, staged_path):
         return spark.createDataFrame([], "feed string, file_path string, modified_at timestamp_ntz, "
                                          "line_no int, fields array<string>")
-    batches = ledger.select("batch_id").distinct()
-    return (spark.read.parquet(staged_path).join(batches, "batch_id", "left_semi")
+    return (spark.read.parquet(staged_path).join(ledger, ["batch_id", *DELIVERY], "left_semi")
             .select(*STAGED_COLUMNS))
 
 
@@ -209,7 +217,7 @@ def ingest_increment(spark: SparkSession, lines: DataFrame, target: str) -> int:
     n = deliveries.count()
     if n == 0:
         return 0
-    (rows.join(deliveries, DELIVERY, "left_semi").drop("file_size")
+    (rows.join(deliveries, DELIVERY, "left_semi")
      .withColumn("batch_id", F.lit(batch_id))
      .write.mode("append").partitionBy("batch_id").parquet(f"{target}/staged"))
     (deliveries.withColumn("batch_id", F.lit(batch_id))
@@ -220,11 +228,41 @@ def ingest_increment(spark: SparkSession, lines: DataFrame, target: str) -> int:
 
 def incremental_feed_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Append each feed delivery not loaded before into one staged table."""
-    target = target or store.new_run_dir(spark, "staged_feeds")
+    target = target or store.table_dir(spark, "staged_feeds")
     ingest_increment(spark, read_table(spark, root, "feed_lines"), target)
     return read_staged(spark, target)
 
 
+CSV_COLUMNS = ["feed", "file_name", "fields"]
+
+
+def import_csv_folder(spark: SparkSession, files: str, target: str | None = None) -> DataFrame:
+    """Load the CSV files matching ``files``, of all three feeds, into one staged
+    table.  The ledger keeps files from loading twice.
+
+    Fails when no file matches, and when the first load finds no data row."""
+    target = target or store.table_dir(spark, "staged_csv_files")
+    audit = RunAudit(spark, f"{target}/_audit", "import_csv_folder")
+    try:
+        try:
+            lines = read_feed_files(spark, files)
+        except AnalysisException as exc:
+            raise FeedNotFound(f"no file matches {files}") from exc
+        before = read_staged(spark, target).count()
+        ingest_increment(spark, lines, target)
+        staged = read_staged(spark, target)
+        after = staged.count()
+        if after == 0:
+            raise NoRowsLoaded(f"no data rows in {files}")
+        audit.technical(f"loaded {after - before} rows", row_count=after - before, outcome="succeeded")
+        return staged.withColumn("file_name", file_name(F.col("file_path"))).select(*CSV_COLUMNS)
+    except Exception as exc:
+        audit.technical(f"{type(exc).__name__}: {exc}", outcome="failed")
+        raise
+    finally:
+        audit.flush()
+
+
 def run_audit_log(spark: SparkSession, root: str, workspace_dir: str | None = None) -> DataFrame:
     """Run the three imports into one workspace and return its run audit.
 

@@ -5,9 +5,9 @@ are partitioned by company, Spark reads only that company's files (partition
 pruning) instead of the whole log.  ``organize_tables`` rewrites a table root
 that way: work orders partitioned by ``CompanyId``, event-log rows tagged with
 their order's company and partitioned the same way (rows of unknown orders go
-to the NULL-company partition), other tables copied unchanged.  Rows are
-spread over ``salts`` writers per company, so a company holding half of all
-orders is written by many tasks, not one.
+to the NULL-company partition), other tables copied unchanged.  Spark
+splits a company's rows by size, so one that holds half of all orders is written
+by many tasks.
 """
 
 from __future__ import annotations
@@ -18,19 +18,15 @@ from pyspark.sql import functions as F
 from propline.sources.tables import TABLES, read_table, table_path
 
 
-def _salted(df: DataFrame, key: str, row_id: str, salts: int) -> DataFrame:
-    return df.repartition(F.col(key), F.pmod(F.xxhash64(row_id), F.lit(salts)))
-
-
-def organize_tables(spark: SparkSession, root: str, out_root: str, salts: int = 8) -> str:
+def organize_tables(spark: SparkSession, root: str, out_root: str) -> str:
     """Write every table of ``root`` under ``out_root``, the work orders and
     their event log partitioned by company; returns ``out_root``."""
     wo = read_table(spark, root, "work_orders")
-    _salted(wo, "CompanyId", "WorkOrderId", salts).write.partitionBy("CompanyId") \
+    wo.hint("rebalance", "CompanyId").write.partitionBy("CompanyId") \
         .parquet(table_path(out_root, "work_orders"))
     companies = wo.select("WorkOrderId", "CompanyId")
     hist = read_table(spark, root, "wo_history").join(companies, "WorkOrderId", "left")
-    _salted(hist, "CompanyId", "WoHistoryId", salts).write.partitionBy("CompanyId") \
+    hist.hint("rebalance", "CompanyId").write.partitionBy("CompanyId") \
         .parquet(table_path(out_root, "wo_history"))
     for name in TABLES:
         if name not in ("work_orders", "wo_history"):

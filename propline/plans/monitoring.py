@@ -157,12 +157,15 @@ def job_history_report(spark: SparkSession, root: str, job_id: str | None = None
 
 
 def job_runs_with_steps(spark: SparkSession, root: str) -> DataFrame:
+    return runs_with_steps(read_table(spark, root, "agent_history"))
+
+
+def runs_with_steps(hist: DataFrame) -> DataFrame:
     """Runs: each outcome row with the step rows that belong to it.
 
     A step row belongs to the job's next outcome row (smallest greater
     instance id).  Steps after the last outcome row have no run yet and are
     dropped."""
-    hist = read_table(spark, root, "agent_history")
     runs = assign_to_next_outcome(hist)
     steps = (runs.where(F.col("step_id") != 0).where(F.col("run_id").isNotNull())
              .groupBy("run_id")
@@ -281,3 +284,17 @@ def job_failure_streaks(spark: SparkSession, root: str) -> DataFrame:
 def job_by_id(status: DataFrame, job_id: str) -> DataFrame:
     """The first dashboard row of one job (newest last run first)."""
     return status.where(F.col("job_id") == job_id).limit(1)
+
+
+def one_job_status(spark: SparkSession, root: str, job_id: str | None = None,
+                   server_name: str = P.SERVER_NAME) -> DataFrame:
+    """Dashboard row of one job, by default the first of the catalogue by id."""
+    if job_id is None:
+        job_id = read_table(spark, root, "agent_jobs").agg(F.min("job_id")).first()[0]
+    return job_by_id(job_status(spark, root, server_name), job_id)
+
+
+def runs_of_busy_jobs(spark: SparkSession, root: str) -> DataFrame:
+    """Whole runs of a server on which one job makes most of the history."""
+    return runs_with_steps(read_table(spark, root, "busy_job_history")).select(
+        "instance_id", "job_id", "run_status", F.coalesce("steps", F.array()).alias("steps"))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from propline.functions.dates import blank_not_set, is_set, month_start, not_set_literal
+from propline.functions.dates import blank_not_set, elapsed, is_set, month_start, not_set_literal
 from propline.functions.text import fold_key, quote_text, scrub_text, truncate_text
 from propline.operators import rollups as R
 from propline.operators.sequences import max_consecutive_gap
@@ -68,7 +68,7 @@ def lease_expiry_schedule(spark: SparkSession, root: str, as_of: dt.datetime = P
     tenants = read_table(spark, root, "tenants").select("TenantId", "TenantName")
     return (leases.join(tenants, "TenantId", "left")
             .select("LeaseId", "TenantId", "TenantName", "ExternalLeaseCode", "DateEnd",
-                    F.timestamp_diff("DAY", start, F.col("DateEnd")).cast("int").alias("days_left")))
+                    (elapsed(start, F.col("DateEnd")) / 86400).cast("int").alias("days_left")))
 
 
 def current_leased_areas(leases: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -114,7 +114,7 @@ def tr_response_times(spark: SparkSession, root: str) -> DataFrame:
         .select("WorkOrderId", "CompanyId", "ExternalPropertyCode", "DateCreated")
     first = (read_table(spark, root, "wo_history").where(F.col("WoHistoryEvent") == R.EV_DISPATCH)
              .groupBy("WorkOrderId").agg(F.min("WoHistoryDate").alias("first_dispatch")))
-    minutes = F.timestamp_diff("MICROSECOND", F.col("DateCreated"), F.col("first_dispatch")) / 60e6
+    minutes = elapsed(F.col("DateCreated"), F.col("first_dispatch")) / 60
     return (wo.join(first, "WorkOrderId", "left")
             .groupBy("CompanyId", "ExternalPropertyCode")
             .agg(F.count(F.lit(1)).alias("tr_orders"),
@@ -161,7 +161,7 @@ def wo_cycle_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile hours from creation to completion
     per company and order type (mergeable sketches, partial aggregation)."""
     wo = read_table(spark, root, "work_orders").where(is_set(F.col("DateWorkCompleted")))
-    hours = F.timestamp_diff("MICROSECOND", F.col("DateCreated"), F.col("DateWorkCompleted")) / 3.6e9
+    hours = elapsed(F.col("DateCreated"), F.col("DateWorkCompleted")) / 3600
     pct = F.percentile_approx(hours, [0.5, 0.9], 10000)
     return (wo.groupBy("CompanyId", fold_key(F.col("WoType")).alias("wo_type"))
             .agg(F.count(F.lit(1)).alias("n_orders"), pct.alias("p"))
@@ -227,7 +227,7 @@ def open_work_order_aging(spark: SparkSession, root: str, as_of: dt.datetime = P
 
     wo = read_table(spark, root, "work_orders").where(
         (F.col("DateCreated") <= t) & not_yet("DateWorkCompleted") & not_yet("DateClosed") & not_yet("DateCancelled"))
-    age = F.timestamp_diff("DAY", F.col("DateCreated"), t)
+    age = (elapsed(F.col("DateCreated"), t) / 86400).cast("bigint")
     bucket = None
     for label, low, high in AGE_BUCKETS:
         cond = (age >= low) if high is None else age.between(low, high)

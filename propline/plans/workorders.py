@@ -69,7 +69,8 @@ def pm_extract_typed(work_orders: DataFrame, history: DataFrame, company_id: int
     whole log, then left-joined; the task figures come from the order's own
     task list."""
     orders = pm_orders(work_orders, company_id, since)
-    history = company_history(history, company_id)
+    # Only the selected orders' events are de-duplicated and shuffled.
+    history = company_history(history, company_id).join(orders.select("WorkOrderId"), "WorkOrderId", "left_semi")
     worked = R.time_worked(history, "ActTime")
     notes = R.latest_note_columns(history, {R.EV_PM_CLOSURE: "ClosureNotes"})
     return (orders
@@ -179,7 +180,8 @@ def tr_extract_row_counts(spark: SparkSession, root: str, company_id: int = P.CO
               .groupBy("WorkOrderId")
               .agg((F.count_distinct("ExternalLeaseCode")
                     + F.max(F.col("ExternalLeaseCode").isNull().cast("int"))).alias("lease_groups")))
-    events = R.estimate_event_counts(read_table(spark, root, "estimates"))
+    events = R.estimate_event_counts(
+        read_table(spark, root, "estimates").join(wo.select("RequestId"), "RequestId", "left_semi"))
     out = (wo.join(leases, "WorkOrderId", "left")
            .join(events, "RequestId", "left")
            .select("WorkOrderId",

@@ -13,6 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propline.sources.tables import read_table
+
 AUDIT_SCHEMA = ("run_id string, job string, logged_at timestamp_ntz, level string, message string, "
                 "row_count bigint, outcome string")
 
@@ -49,7 +51,14 @@ def read_audit(spark: SparkSession, audit_dir: str) -> DataFrame:
     return spark.read.parquet(audit_dir)
 
 
-def last_client_message(audit: DataFrame) -> DataFrame:
-    """The latest client message of each run."""
-    client = audit.where(F.col("level") == "client")
-    return client.groupBy("run_id").agg(F.max_by("message", "logged_at").alias("message"))
+def last_client_message(messages: DataFrame, order: str = "logged_at") -> DataFrame:
+    """The client message of each run that was written last, by ``order``."""
+    rest = [c for c in messages.columns if c not in ("run_id", "level")]
+    client = messages.where(F.col("level") == "client")
+    return client.groupBy("run_id").agg(F.max_by(F.struct(*rest), order).alias("last")).select("run_id", "last.*")
+
+
+def latest_client_message(spark: SparkSession, root: str) -> DataFrame:
+    """What each run last told its client; clocks may be set back, ids are not."""
+    messages = read_table(spark, root, "run_messages").select("run_id", "message_id", "logged_at", "level", "message")
+    return last_client_message(messages, "message_id")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propline.operators.cleaning import FEEDS, FeedSpec, feed_name, file_name, is_blank_line
+from propline.operators.cleaning import FeedSpec, feed_name, file_name, is_blank_line
 
 
 def feed_deliveries_of(lines: DataFrame, spec: FeedSpec | None = None, csv_only: bool = False) -> DataFrame:
@@ -46,9 +46,20 @@ def read_feed_files(spark: SparkSession, glob: str) -> DataFrame:
     The CSV reader drops the header of every file and skips empty lines; no
     quote or separator handling is applied, so cleaning sees the raw line.
     Files have no line numbers here; ``line_no`` is NULL."""
-    raw = (spark.read.schema("line string").option("header", True).option("sep", "\u0001")
+    return _raw_lines(spark.read, glob)
+
+
+def stream_feed_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """The same lines as a stream of files arriving anywhere below ``folder``,
+    whatever their time stamp."""
+    reader = spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", "36500d")
+    return _raw_lines(reader.option("maxFilesPerTrigger", max_files) if max_files else reader, folder)
+
+
+def _raw_lines(reader, path: str) -> DataFrame:
+    raw = (reader.schema("line string").option("header", True).option("sep", "\u0001")
            .option("quote", "").option("escape", "").option("ignoreLeadingWhiteSpace", False)
-           .option("ignoreTrailingWhiteSpace", False).csv(glob))
+           .option("ignoreTrailingWhiteSpace", False).csv(path))
     return (raw.select(F.col("_metadata.file_path").alias("file_path"),
                        F.col("_metadata.file_size").alias("file_size"),
                        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
@@ -56,9 +67,6 @@ def read_feed_files(spark: SparkSession, glob: str) -> DataFrame:
             .where(~is_blank_line(F.col("line"))))
 
 
-__all__ = ["FEEDS", "data_lines", "feed_deliveries_of", "latest_deliveries", "read_feed_files"]
-
-
 def read_feed_records(spark: SparkSession, glob: str, spec) -> DataFrame:
     """Lossless alternative to line cleaning: parse feed files with the
     standard CSV reader (quoted commas, apostrophes and quoted line breaks are

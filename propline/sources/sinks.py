@@ -7,15 +7,21 @@ partitioned by the sort keys, so part files are in order and each is written
 by its own task; ``single_file`` narrows to one task only when asked.
 Snapshots for delivery are standard gzip CSV under an ``export_date=``
 folder, so each day's copy is kept beside the others.
+
+Each run writes a version folder of its own below the dated path and marks it
+as published last.  A run repeated on the same day thus replaces the file for
+readers, also when it has no rows, and a failed one leaves no trace for them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propline.sources import store
+
 
 def csv_line(columns: list[str]) -> Column:
     """Values joined by commas; NULL prints as nothing, so columns never shift."""
@@ -42,24 +48,29 @@ def write_extract(df: DataFrame, path: str, sort_by: tuple[str, ...] = (), singl
              .orderBy("_part", *[F.col(k).asc_nulls_first() for k in sort_by]).select("value"))
     if single_file:
         lines = lines.coalesce(1)
-    lines.write.mode("error").option("lineSep", line_sep).text(path)
+    store.publish(lines, path, "text", lineSep=line_sep)
     return path
 
 
+def read_extract(spark: SparkSession, path: str) -> DataFrame:
+    """The published lines, header first, in the order of the files."""
+    lines = spark.read.text(store.published_version(spark, path)).select(
+        "value", F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"))
+    return lines.orderBy("file", "block", "line").select("value")
+
+
 def dated_path(out_dir: str, name: str, as_of: dt.date | dt.datetime) -> str:
     day = as_of.strftime("%Y-%m-%d")
     return f"{out_dir.rstrip('/')}/{name}_{day}.csv"
 
 
 def write_snapshot(df: DataFrame, out_dir: str, as_of: dt.date | dt.datetime) -> str:
-    """Standard CSV with header, gzip-compressed, under ``export_date=<day>``.
-    Re-running a day replaces only that day's folder."""
+    """Standard CSV with header, gzip-compressed, under ``export_date=<day>``;
+    returns the path of the new version."""
     day = as_of.strftime("%Y-%m-%d")
-    (df.withColumn("export_date", F.lit(day))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("export_date").option("header", True).option("compression", "gzip")
-     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(out_dir))
-    return f"{out_dir.rstrip('/')}/export_date={day}"
+    return store.publish(df, f"{out_dir.rstrip('/')}/export_date={day}", "csv", header=True, compression="gzip",
+                         timestampNTZFormat="yyyy-MM-dd HH:mm:ss")
 
 
 def write_error_file(spark, out_dir: str, name: str, as_of: dt.date | dt.datetime, message: str) -> str:

@@ -2,9 +2,13 @@
 
 Jobs write under a *workspace*: the ``spark.propline.workspace`` setting when given,
 otherwise a ``propline`` folder inside the cluster's shared checkpoint folder
-(``spark.checkpoint.dir``).  Only when neither is set, as in a local test
-session, does the job choose a temporary folder and make it the checkpoint
-folder.
+(``spark.checkpoint.dir``).  Only when neither is set and Spark runs on one
+machine, as in a local test session, does the job choose a temporary folder and
+make it the checkpoint folder; on a cluster it fails instead.
+
+Scheduled loads, ledgers and streams must find what earlier runs left.  They
+keep it under ``spark.propline.tables``, a lasting folder; without that setting
+each call starts afresh in the workspace.
 
 A replaced table ("full refresh") is never deleted first.  Each load writes a
 new version folder; once the write has committed, a marker file makes it the
@@ -13,6 +17,7 @@ current version.  A failed load therefore leaves the previous rows readable.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import time
 import uuid
@@ -23,11 +28,13 @@ _MARKER = "_PUBLISHED"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; a temporary one is chosen only when the
-    session has none (as in a local test)."""
+    """The shared checkpoint folder; a temporary one is chosen only when a
+    session on one machine has none."""
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not sc.getCheckpointDir():
+        if not configured and not re.match(r"local(\[|$)", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="propline-checkpoint-"))
     return (configured or sc.getCheckpointDir()).rstrip("/")
 
@@ -42,6 +49,13 @@ def new_run_dir(spark: SparkSession, kind: str) -> str:
     return workspace(spark, kind, f"run-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}")
 
 
+def table_dir(spark: SparkSession, kind: str) -> str:
+    """Where a job keeps its table between runs; a fresh folder if
+    ``spark.propline.tables`` isn't set."""
+    lasting = spark.conf.get("spark.propline.tables", None)
+    return f"{lasting.rstrip('/')}/{kind}" if lasting else new_run_dir(spark, kind)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -94,8 +108,12 @@ def publish(df: DataFrame, table_dir: str, fmt: str = "parquet", **options) -> s
     return path
 
 
-def read_current(spark: SparkSession, table_dir: str, fmt: str = "parquet") -> DataFrame:
+def published_version(spark: SparkSession, table_dir: str) -> str:
     path = current_version(spark, table_dir)
     if path is None:
         raise FileNotFoundError(f"no published version under {table_dir}")
-    return spark.read.format(fmt).load(path)
+    return path
+
+
+def read_current(spark: SparkSession, table_dir: str, fmt: str = "parquet") -> DataFrame:
+    return spark.read.format(fmt).load(published_version(spark, table_dir))

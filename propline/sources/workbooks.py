@@ -60,6 +60,7 @@ def first_sheet_rows(content: bytes) -> list[list[str]]:
         rows = []
         for row in ET.fromstring(z.read(part)).iter(f"{{{NS['m']}}}row"):
             cells: dict[int, str] = {}
+            column = -1
             for c in row.findall("m:c", NS):
                 kind, v = c.get("t"), c.find("m:v", NS)
                 if kind == "s":
@@ -68,7 +69,9 @@ def first_sheet_rows(content: bytes) -> list[list[str]]:
                     text = "".join(t.text or "" for t in c.iter(f"{{{NS['m']}}}t"))
                 else:
                     text = v.text if v is not None and v.text is not None else ""
-                cells[_column_index(c.get("r"))] = text
+                # A cell may leave out its reference; it then follows the one before it.
+                column = _column_index(c.get("r")) if c.get("r") else column + 1
+                cells[column] = text
             width = max(cells) + 1 if cells else 0
             rows.append([cells.get(i, "") for i in range(width)])
         return rows

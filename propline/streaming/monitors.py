@@ -9,12 +9,12 @@ from propline.functions.matching import error_codes
 from propline.plans.monitoring import recipients
 from propline.sources import store
 from propline.sources.tables import read_table, table_path
-from propline.streaming.common import (append_epochs, read_epochs, run_available, stream_table,
-                                       upsert_versions)
+from propline.streaming.common import (append_epochs, read_epochs, read_newest, run_available,
+                                       stream_table)
 
 
 def _dirs(spark: SparkSession, name: str, target: str | None, checkpoint: str | None):
-    base = store.new_run_dir(spark, name) if target is None or checkpoint is None else None
+    base = store.table_dir(spark, name) if target is None or checkpoint is None else None
     return target or f"{base}/table", checkpoint or f"{base}/checkpoint"
 
 
@@ -35,9 +35,9 @@ def stream_time_worked(spark: SparkSession, root: str, source: str | None = None
     schema = read_table(spark, root, "wo_history").schema
     src = stream_table(spark, source or table_path(root, "wo_history"), schema, max_files)
     writer = time_worked_stream(src).writeStream.outputMode("update") \
-        .foreachBatch(upsert_versions(target, ["WorkOrderId"]))
+        .foreachBatch(append_epochs(target))
     run_available(writer, checkpoint)
-    return store.read_current(spark, target).select("WorkOrderId", "TimeTaken")
+    return read_newest(spark, target, ["WorkOrderId"], "WorkOrderId bigint, TimeTaken bigint")
 
 
 def latest_run_stream(history: DataFrame) -> DataFrame:
@@ -55,9 +55,9 @@ def stream_latest_job_run(spark: SparkSession, root: str, source: str | None = N
     schema = read_table(spark, root, "agent_history").schema
     src = stream_table(spark, source or table_path(root, "agent_history"), schema, max_files)
     writer = latest_run_stream(src).writeStream.outputMode("update") \
-        .foreachBatch(upsert_versions(target, ["job_id"]))
+        .foreachBatch(append_epochs(target))
     run_available(writer, checkpoint)
-    return store.read_current(spark, target)
+    return read_newest(spark, target, ["job_id"], "job_id string, instance_id bigint, run_status int, run_date int, run_time int")
 
 
 ALERT_SCHEMA = ("instance_id bigint, job_id string, JobName string, run_date int, run_time int, "

@@ -12,6 +12,7 @@ from propline.sources.sinks import write_extract
 
 def lines_of(path):
     out = []
+    path = os.path.join(path, max(v for v in os.listdir(path) if v.startswith("v")))
     for name in sorted(os.listdir(path)):
         if name.startswith("part-"):
             with open(os.path.join(path, name), newline="") as f:

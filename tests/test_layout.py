@@ -12,7 +12,7 @@ def same_rows(a, b):
 
 
 def test_partitioned_layout(spark, odd, scratch_dir):
-    out = organize_tables(spark, odd, os.path.join(scratch_dir, "by_company"), salts=3)
+    out = organize_tables(spark, odd, os.path.join(scratch_dir, "by_company"))
     assert same_rows(W.pm_extract(spark, out), W.pm_extract(spark, odd))
     cols = X.TR_COLUMNS
     assert same_rows(X.tr_extract(spark, out).select(*cols), X.tr_extract(spark, odd).select(*cols))

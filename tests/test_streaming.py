@@ -65,8 +65,7 @@ def test_feed_stream_restarts(spark, odd, scratch_dir):
 
 
 def test_sinks_are_idempotent_under_replay(spark, scratch_dir):
-    from propline.sources import store
-    from propline.streaming.common import append_epochs, read_epochs, upsert_versions
+    from propline.streaming.common import append_epochs, read_epochs, read_newest
 
     first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
     second = spark.createDataFrame([("b", 5), ("c", 3)], "k string, v long")
@@ -79,9 +78,9 @@ def test_sinks_are_idempotent_under_replay(spark, scratch_dir):
     assert got == [("a", 1), ("b", 2), ("b", 5), ("c", 3)]
 
     upserted = os.path.join(scratch_dir, "replay_upsert")
-    upsert = upsert_versions(upserted, ["k"])
+    upsert = append_epochs(upserted)
     upsert(first, 0)
     upsert(second, 1)
     upsert(second, 1)
-    got = sorted(tuple(r) for r in store.read_current(spark, upserted).collect())
+    got = sorted(tuple(r) for r in read_newest(spark, upserted, ["k"], "k string, v long").collect())
     assert got == [("a", 1), ("b", 5), ("c", 3)]
