@@ -39,10 +39,6 @@ def truncate_text(c: Column, n: int = 250) -> Column:
     return F.substring(c, 1, n)
 
 
-def default_if_null(c: Column, value) -> Column:
-    return F.coalesce(c, F.lit(value))
-
-
 def blank_apostrophes(c: Column) -> Column:
     """Each apostrophe becomes a space: O'Neil -> O Neil."""
     return F.translate(c, "'", " ")
@@ -53,11 +49,6 @@ def trim_trailing_whitespace(c: Column) -> Column:
     return F.regexp_replace(c, _TRAILING_WS, "")
 
 
-def is_blank(c: Column) -> Column:
-    """True when NULL or empty once trailing spaces are removed."""
-    return c.isNull() | (F.rtrim(c) == "")
-
-
 def fold_key(c: Column) -> Column:
     """Comparison key that ignores case and trailing spaces."""
     return F.upper(F.rtrim(c))

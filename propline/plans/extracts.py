@@ -25,7 +25,8 @@ from propline.plans.contacts import lease_codes_by_area, locate_contacts
 from propline.plans.layout import company_history
 from propline.plans.workorders import inspection_rows, pm_extract_typed, requested_by, tr_orders
 from propline.sources import store
-from propline.sources.sinks import dated_path, read_extract, write_error_file, write_extract, write_snapshot
+from propline.sources.sinks import (dated_path, read_extract, read_snapshot, write_error_file, write_extract,
+                                    write_snapshot)
 from propline.sources.tables import read_table, register_views
 
 SORT_COLUMNS = ("_s_property", "_s_building", "_s_display", "_s_order")
@@ -231,10 +232,6 @@ def contact_rendered(contacts: DataFrame, tenants: DataFrame, areas: DataFrame,
     def u(name: str) -> Column:
         return q(clean_text(col(name)))
 
-    flags = ["IsRequester", "IsAuthorizer", "IsHost", "IsReserver", "IsAdministrator", "IsTenantAuthorizer",
-             "IsCOISubscribed", "CanViewColleaguesRequests", "CanViewColleaguesReservations",
-             "CanViewColleaguesVisits", "CanGrantColleaguesRequests", "CanGrantColleaguesReservations",
-             "CanGrantColleaguesVisits", "CanAccessTenantGroupProperties"]
     return rows.select(
         q(col("PropertyName")).alias("PropertyName"), q(col("BuildingName")).alias("BuildingName"),
         q(col("ExternalBuildingCode")).alias("PropertyId"), q(col("TenantName")).alias("TenantName"),
@@ -252,7 +249,40 @@ def contact_rendered(contacts: DataFrame, tenants: DataFrame, areas: DataFrame,
         q(col("EmergencyPhone2")).alias("SecondaryEmergencyPhone"),
         q(col("EmergencyEmail")).alias("EmergencyEmail"), q(col("EmergencySms")).alias("EmergencySMS"),
         q(truncate_text(flatten_whitespace(clean_text(col("ContactNotes"))), 250)).alias("Notes"),
-        *[col(f) for f in flags], col("ContactFirstName"), col("ContactLastName")).distinct()
+        *[col(p) for p in PERMISSIONS], col("ContactFirstName"), col("ContactLastName")).distinct()
+
+
+PERMISSIONS = ["IsRequester", "IsAuthorizer", "IsHost", "IsReserver", "IsAdministrator", "IsTenantAuthorizer",
+               "IsCOISubscribed", "CanViewColleaguesRequests", "CanViewColleaguesReservations", "CanViewColleaguesVisits",
+               "CanGrantColleaguesRequests", "CanGrantColleaguesReservations", "CanGrantColleaguesVisits",
+               "CanAccessTenantGroupProperties"]
+
+
+def contact_extract(spark: SparkSession, root: str, company_id: int = P.COMPANY_ID,
+                    as_of: dt.datetime = P.AS_OF) -> DataFrame:
+    """The contact extract before quoting: typed, de-duplicated over its 44
+    columns, with the smallest id of the contacts that each row stands for."""
+    tables = {n: read_table(spark, root, n) for n in ("contacts", "tenants", "areas", "leases")}
+    codes = lease_codes_by_area(tables["leases"], tables["tenants"], company_id, as_of)
+    rows = locate_contacts(tables["contacts"], tables["tenants"], tables["areas"], company_id).join(codes, "AreaId", "left")
+    cleaned = {name: clean_text(col(name)) for name in ("ContactName", "ContactTitle", "Username", "Floor", "Suite")}
+    columns = {
+        "PropertyName": col("PropertyName"), "BuildingName": col("BuildingName"), "PropertyId": col("ExternalBuildingCode"),
+        "TenantName": col("TenantName"), "TenantId": col("ExternalTenantCode"), "IsActiveTenant": col("IsActiveTenant"),
+        "ContactName": cleaned["ContactName"], "ContactTitle": cleaned["ContactTitle"],
+        "ContactId_1": clean_text(col("ExternalContactCode")), "IsActiveContact": col("IsActiveContact"),
+        "Username": cleaned["Username"], "Updated": col("DateUpdatedUtc").cast("date"), "Floor": cleaned["Floor"],
+        "Suite": cleaned["Suite"], "LeaseCode": F.coalesce("LeaseCode", F.lit("")),
+        "FloorCode": F.coalesce("ExternalFloorCode", F.lit("")), "SuiteCode": F.coalesce("ExternalSuiteCode", F.lit("")),
+        "LocaleCode": col("LocaleCode"), "LastLoginDate": col("LastLoginDate").cast("date"),
+        "EmailAddress": col("ContactEmailAddress"), "AlternateEmailAddress": col("AlternateEmailAddress"),
+        "PhoneNumber": col("ContactPhoneNumber"), "FaxNumber": col("ContactFaxNumber"),
+        "PrimaryEmergencyPhone": col("EmergencyPhone1"), "SecondaryEmergencyPhone": col("EmergencyPhone2"),
+        "EmergencyEmail": col("EmergencyEmail"), "EmergencySMS": col("EmergencySms"),
+        "Notes": truncate_text(clean_text(col("ContactNotes")), 250), **{p: col(p) for p in PERMISSIONS},
+        "ContactFirstName": col("ContactFirstName"), "ContactLastName": col("ContactLastName")}
+    return (rows.select(col("ContactId").alias("_id"), *[c.alias(name) for name, c in columns.items()])
+            .groupBy(*columns).agg(F.min("_id").alias("FirstContactId")).select("FirstContactId", *columns))
 
 
 def contact_extract_file(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -299,4 +329,27 @@ def export_query_to_csv(spark: SparkSession, root: str, out_dir: str | None = No
     path = export_query(spark, COMPANY_ORDERS_QUERY, {"company_id": company_id}, out_dir, "CompanyOrders", as_of)
     if path is None:
         raise RuntimeError(f"export failed; see {out_dir}/errors")
-    return spark.read.option("header", True).csv(path)
+    return read_snapshot(spark, path)
+
+
+# All work orders of a company with their full text.
+COMPANY_TEXTS_QUERY = """
+SELECT WorkOrderId, DisplayId, PropertyName, WoStatusDescription, WoDetail, DateScheduled
+FROM work_orders
+WHERE CompanyId = :company_id
+"""
+
+
+def company_order_snapshot(spark: SparkSession, root: str, out_dir: str | None = None,
+                           company_id: int = P.COMPANY_ID, as_of: dt.datetime = P.AS_OF) -> DataFrame:
+    """Publish a company's work orders with their full text as a dated snapshot,
+    and return its rows with their types, NULL text as empty text."""
+    out_dir = out_dir or store.new_run_dir(spark, "exports")
+    register_views(spark, root, ["work_orders"])
+    path = export_query(spark, COMPANY_TEXTS_QUERY, {"company_id": company_id}, out_dir, "CompanyTexts", as_of)
+    if path is None:
+        raise RuntimeError(f"export failed; see {out_dir}/errors")
+    texts = ["DisplayId", "PropertyName", "WoStatusDescription", "WoDetail"]
+    return read_snapshot(spark, path).select(
+        F.lit(as_of.date()).alias("export_date"), col("WorkOrderId").cast("bigint").alias("WorkOrderId"),
+        *[F.coalesce(col(t), F.lit("")).alias(t) for t in texts], col("DateScheduled").cast("timestamp_ntz").alias("DateScheduled"))

@@ -65,12 +65,21 @@ def dated_path(out_dir: str, name: str, as_of: dt.date | dt.datetime) -> str:
     return f"{out_dir.rstrip('/')}/{name}_{day}.csv"
 
 
+# Quotes are doubled, and no space or line break of a value is lost.
+EXACT_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_snapshot(df: DataFrame, out_dir: str, as_of: dt.date | dt.datetime) -> str:
     """Standard CSV with header, gzip-compressed, under ``export_date=<day>``;
     returns the path of the new version."""
     day = as_of.strftime("%Y-%m-%d")
-    return store.publish(df, f"{out_dir.rstrip('/')}/export_date={day}", "csv", header=True, compression="gzip",
-                         timestampNTZFormat="yyyy-MM-dd HH:mm:ss")
+    return store.publish(df, f"{out_dir.rstrip('/')}/export_date={day}", "csv", compression="gzip",
+                         timestampNTZFormat="yyyy-MM-dd HH:mm:ss", **EXACT_CSV)
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """A snapshot's rows as text, just as they were; NULL text reads as NULL."""
+    return spark.read.csv(path, multiLine=True, **EXACT_CSV)
 
 
 def write_error_file(spark, out_dir: str, name: str, as_of: dt.date | dt.datetime, message: str) -> str:

@@ -144,3 +144,21 @@ def test_units_match_one_area_or_say_why_not(spark):
                                   "StagedUnitId long, Property_Code string, Floor_code string, Unit_Code string")
     got = sorted((r.StagedUnitId, r.areaid, r.ExternalFloorCode, r.ErrorReason) for r in matching.match_units(units, areas).collect())
     assert got == [(1, 1, "F ", ""), (1, 1, "F ", ""), (2, None, None, "several areas"), (3, None, None, "no area"), (4, None, None, "no area")]
+
+
+def test_snapshot_keeps_text_exact(spark, tmp_path):
+    # Made-up text with everything that CSV has rules for.
+    rows = [(1, 'a, "b"', " x\t"), (2, "line\r\nbreak\n", None), (3, "\\", '"'), (4, "é\u00a0", ",")]
+    frame = spark.createDataFrame(rows, "id int, a string, b string")
+    path = sinks.write_snapshot(frame, str(tmp_path), dt.date(2026, 1, 1))
+    assert sorted(map(tuple, sinks.read_snapshot(spark, path).collect())) == [(str(i), a, b) for i, a, b in rows]
+
+
+def test_company_snapshot_and_typed_contacts(spark, odd):
+    orders = spark.read.parquet(f"{odd}/work_orders.parquet").where("CompanyId = 500001")
+    want = orders.selectExpr("WorkOrderId", "coalesce(WoDetail, '') AS WoDetail", "date_trunc('second', DateScheduled) AS DateScheduled")
+    want = want.withColumn("DateScheduled", F.col("DateScheduled").cast("timestamp_ntz"))
+    got = extracts.company_order_snapshot(spark, odd).select(*want.columns)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    contacts = extracts.contact_extract(spark, odd)
+    assert len(contacts.columns) == 45 and contacts.count() == contacts.drop("FirstContactId").distinct().count() > 0
