@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BROADCAST_ROWS = 500_000
+BROADCAST_ROWS = 200_000
 
 
 def annotate(df: DataFrame, text_col: str, keep: list[str],
