@@ -99,6 +99,12 @@ def clean_line(line: Column) -> Column:
     return strip_quoted_commas(trim_trailing_whitespace(blank_apostrophes(line)))
 
 
+def clean_cell(value: Column) -> Column:
+    """A cell's text as a field: apostrophes and line breaks become spaces,
+    commas and double quotes go, and so does trailing white space."""
+    return trim_trailing_whitespace(F.translate(value, "'\n\r\t,\"", "    "))
+
+
 def split_fields(cleaned: Column) -> Column:
     return F.split(cleaned, ",", -1)
 

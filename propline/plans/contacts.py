@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from propline.functions.text import max_folded
 from propline.plans import params as P
-from propline.plans.workorders import ts_literal
+from propline.plans.workorders import of_company, ts_literal
 from propline.sources.tables import read_table
 
 LOCATION_COLUMNS = ["ContactId", "TenantId", "PropertyName", "TenantName", "ExternalTenantCode",
@@ -18,10 +18,10 @@ LOCATION_COLUMNS = ["ContactId", "TenantId", "PropertyName", "TenantName", "Exte
 
 
 def locate_contacts(contacts: DataFrame, tenants: DataFrame, areas: DataFrame,
-                    company_id: int) -> DataFrame:
+                    company_id: int | None) -> DataFrame:
     """Contacts joined to their tenant (one company, active property) and
     area (active building).  Inactive contacts and tenants stay."""
-    t = tenants.where((F.col("CompanyId") == company_id) & (F.col("IsActiveProperty") == 1)) \
+    t = tenants.where(of_company(company_id) & (F.col("IsActiveProperty") == 1)) \
         .drop("DateUpdatedUtc")
     a = areas.where(F.col("IsActiveBuilding") == 1).drop("DateUpdatedUtc")
     return (contacts.join(t, contacts.BaseTenantId == t.TenantId, "inner")
@@ -35,21 +35,21 @@ def contact_locations(spark: SparkSession, root: str, company_id: int = P.COMPAN
                            company_id).select(*LOCATION_COLUMNS)
 
 
-def lease_codes_by_area(leases: DataFrame, tenants: DataFrame, company_id: int,
+def lease_codes_by_area(leases: DataFrame, tenants: DataFrame, company_id: int | None,
                         as_of: dt.datetime) -> DataFrame:
-    """Greatest current lease code per area, compared ignoring case and
+    """Greatest current lease code per company and area, compared ignoring case and
     trailing spaces (exact text breaks ties), among links of active,
-    unexpired leases to one company's active tenants."""
+    unexpired leases to a company's active tenants."""
     cur = leases.where((F.col("IsActiveLease") == 1) & (F.col("DateEnd") >= ts_literal(as_of)))
     links = cur.select("ExternalLeaseCode", F.explode("AreaLinks").alias("l")) \
         .select("ExternalLeaseCode", F.col("l.TenantId").alias("TenantId"), F.col("l.AreaId").alias("AreaId"))
-    active = tenants.where((F.col("CompanyId") == company_id) & (F.col("IsActiveTenant") == 1)) \
-        .select("TenantId")
-    return (links.join(active, "TenantId", "left_semi")
-            .groupBy("AreaId").agg(max_folded(F.col("ExternalLeaseCode")).alias("LeaseCode")))
+    active = tenants.where(of_company(company_id) & (F.col("IsActiveTenant") == 1)).select("TenantId", "CompanyId")
+    return (links.join(active, "TenantId")
+            .groupBy("CompanyId", "AreaId").agg(max_folded(F.col("ExternalLeaseCode")).alias("LeaseCode")))
 
 
 def current_lease_by_area(spark: SparkSession, root: str, company_id: int = P.COMPANY_ID,
                           as_of: dt.datetime = P.AS_OF) -> DataFrame:
-    return lease_codes_by_area(read_table(spark, root, "leases"), read_table(spark, root, "tenants"),
-                               company_id, as_of)
+    codes = lease_codes_by_area(read_table(spark, root, "leases"), read_table(spark, root, "tenants"),
+                                company_id, as_of)
+    return codes.select("AreaId", "LeaseCode")

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propline.functions.dates import blank_not_set, date_only, format_timestamp_or_blank
+from propline.functions.dates import blank_not_set, date_only, format_timestamp_or_blank, is_set
 from propline.functions.labels import yes_no
 from propline.functions.text import clean_text, flatten_whitespace, quote_text, scrub_text, truncate_text
 from propline.operators import rollups as R
@@ -25,7 +25,7 @@ from propline.plans.contacts import lease_codes_by_area, locate_contacts
 from propline.plans.layout import company_history
 from propline.plans.workorders import inspection_rows, pm_extract_typed, requested_by, tr_orders
 from propline.sources import store
-from propline.sources.sinks import (dated_path, read_extract, read_snapshot, write_error_file, write_extract,
+from propline.sources.sinks import (dated_path, numbered_lines, read_extract, read_snapshot, write_error_file, write_extract,
                                     write_snapshot)
 from propline.sources.tables import read_table, register_views
 
@@ -102,6 +102,15 @@ def pm_extract_file(spark: SparkSession, root: str, out_dir: str | None = None,
     return read_extract(spark, path)
 
 
+def pm_extract_lines(spark: SparkSession, root: str, company_id: int = P.COMPANY_ID,
+                     since: dt.datetime = P.PM_SINCE) -> DataFrame:
+    """The lines of the PM extract with their numbers, the header being line 1,
+    for readers that want a table instead of files."""
+    typed = pm_extract_typed(read_table(spark, root, "work_orders"), read_table(spark, root, "wo_history"),
+                             company_id, since)
+    return numbered_lines(pm_rendered(typed), SORT_COLUMNS)
+
+
 # ---------------------------------------------------------------- TR
 
 TR_COLUMNS = [
@@ -118,11 +127,14 @@ TR_COLUMNS = [
 
 
 def tr_extract_typed(work_orders: DataFrame, history: DataFrame, employees: DataFrame,
-                     bill_lines: DataFrame, estimates: DataFrame, company_id: int = P.COMPANY_ID,
-                     as_of: dt.datetime = P.AS_OF, days: int = P.TR_WINDOW_DAYS) -> DataFrame:
+                     bill_lines: DataFrame, estimates: DataFrame, company_id: int | None = P.COMPANY_ID,
+                     as_of: dt.datetime = P.AS_OF, days: int = P.TR_WINDOW_DAYS,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed TR extract: one row per order x inspection x billed lease code x
     generated estimate event x approved estimate event, with every roll-up.
 
+    ``keep`` names columns of the order to put in front.
+
     The window selects a small slice of the orders, so the event log, the
     billing lines and the estimates are first restricted to those orders with a semi-join (a
     broadcast filter when the slice is small), then rolled up per order."""
@@ -149,7 +161,7 @@ def tr_extract_typed(work_orders: DataFrame, history: DataFrame, employees: Data
             .join(billable, "WorkOrderId", "left")
             .join(est_total, "RequestId", "left"))
     return rows.select(
-        "WorkOrderId", "PropertyName", "BuildingName", col("ExternalBuildingCode").alias("BuildingCode"),
+        *keep, "WorkOrderId", "PropertyName", "BuildingName", col("ExternalBuildingCode").alias("BuildingCode"),
         "DisplayId", yes_no(col("IsProactive")).alias("Proactive"), requested_by().alias("RequestedBy"),
         col("WoStatusDescription").alias("STATUS"), col("DateUpdated").alias("StatusDate"),
         col("DateScheduled").alias("DateDue"), col("DateCreated").alias("DateOpened"),
@@ -178,6 +190,29 @@ def tr_extract(spark: SparkSession, root: str, company_id: int = P.COMPANY_ID,
                             tables["bill_lines"], tables["estimates"], company_id, as_of, days)
 
 
+ORDER_DATES = ("StatusDate", "DateDue", "DateOpened", "DateAccepted", "DateWorkStarted", "DateCompleted", "DateClosed",
+               "DateVerified", "DateEscalated1", "DateEscalated2", "DateEscalated3")
+ZERO_IF_NULL = ("TimeTaken", "TotalAmountBilled", "TotalAmountEstimated", "TotalAmountBillable", "NumEmployees", "IsVendor",
+                "InspectionId")
+EMPTY_IF_NULL = ("LeaseIdBilled", "VendorCode", "InspectionSchedule", "BulletinType")
+
+
+def with_tr_defaults(typed: DataFrame) -> DataFrame:
+    """The typed TR extract with what its readers expect for missing values:
+    NULL for dates not set, 0 for figures and empty text for codes."""
+    types = dict(typed.dtypes)
+    return typed.withColumns({
+        **{c: F.when(is_set(col(c)), col(c)) for c in ORDER_DATES},
+        **{c: F.coalesce(col(c), F.lit(0).cast(types[c])) for c in ZERO_IF_NULL},
+        **{c: F.coalesce(col(c), F.lit("")) for c in EMPTY_IF_NULL}})
+
+
+def tr_extract_typed_rows(spark: SparkSession, root: str, company_id: int = P.COMPANY_ID,
+                          as_of: dt.datetime = P.AS_OF, days: int = P.TR_WINDOW_DAYS) -> DataFrame:
+    """The typed TR extract of one company with missing values filled in."""
+    return with_tr_defaults(tr_extract(spark, root, company_id, as_of, days))
+
+
 def tr_rendered(typed: DataFrame) -> DataFrame:
     """The 56 columns of the TR extract as printed, plus the sort columns."""
     v, n = blank_not_set, format_timestamp_or_blank
@@ -189,21 +224,17 @@ def tr_rendered(typed: DataFrame) -> DataFrame:
             "WoDetail": note, "QRSComment": note, "ClosureNotes": note, "RequestSource": q,
             "LeaseIdBilled": qe, "VendorCode": qe, "InspectionSchedule": qe, "BulletinType": qe,
             "DelayComment": note, "PropertyCode": q}
-    dates_v = {"StatusDate", "DateDue", "DateOpened", "DateAccepted", "DateWorkStarted", "DateCompleted",
-               "DateClosed", "DateVerified", "DateEscalated1", "DateEscalated2", "DateEscalated3"}
     dates_n = {"DateDispatched", "DateEstimateGenerated", "DateEstimateApproved", "DateInvoiced", "DateDelayed"}
-    zeros = {"TimeTaken", "TotalAmountBilled", "TotalAmountEstimated", "TotalAmountBillable", "NumEmployees",
-             "IsVendor", "InspectionId"}
     out = []
     for name in TR_COLUMNS[1:]:
         c = col(name)
         if name in text:
             c = text[name](c)
-        elif name in dates_v:
+        elif name in ORDER_DATES:
             c = v(c)
         elif name in dates_n:
             c = n(c)
-        elif name in zeros:
+        elif name in ZERO_IF_NULL:
             c = zero(c)
         out.append(c.alias(name))
     return typed.select(*out, *sort_columns())
@@ -227,7 +258,7 @@ def contact_rendered(contacts: DataFrame, tenants: DataFrame, areas: DataFrame,
     """The 44 columns of the contact extract as printed, de-duplicated."""
     located = locate_contacts(contacts, tenants, areas, company_id)
     codes = lease_codes_by_area(leases, tenants, company_id, as_of)
-    rows = located.join(codes, "AreaId", "left")
+    rows = located.join(codes, ["CompanyId", "AreaId"], "left")
 
     def u(name: str) -> Column:
         return q(clean_text(col(name)))
@@ -258,13 +289,13 @@ PERMISSIONS = ["IsRequester", "IsAuthorizer", "IsHost", "IsReserver", "IsAdminis
                "CanAccessTenantGroupProperties"]
 
 
-def contact_extract(spark: SparkSession, root: str, company_id: int = P.COMPANY_ID,
-                    as_of: dt.datetime = P.AS_OF) -> DataFrame:
-    """The contact extract before quoting: typed, de-duplicated over its 44
-    columns, with the smallest id of the contacts that each row stands for."""
-    tables = {n: read_table(spark, root, n) for n in ("contacts", "tenants", "areas", "leases")}
-    codes = lease_codes_by_area(tables["leases"], tables["tenants"], company_id, as_of)
-    rows = locate_contacts(tables["contacts"], tables["tenants"], tables["areas"], company_id).join(codes, "AreaId", "left")
+def contact_extract_typed(contacts: DataFrame, tenants: DataFrame, areas: DataFrame, leases: DataFrame,
+                          company_id: int | None, as_of: dt.datetime) -> DataFrame:
+    """The contact extract before quoting: ``CompanyId``, then the smallest id of
+    the contacts that a row stands for, then its 44 columns, which are distinct
+    within a company."""
+    codes = lease_codes_by_area(leases, tenants, company_id, as_of)
+    rows = locate_contacts(contacts, tenants, areas, company_id).join(codes, ["CompanyId", "AreaId"], "left")
     cleaned = {name: clean_text(col(name)) for name in ("ContactName", "ContactTitle", "Username", "Floor", "Suite")}
     columns = {
         "PropertyName": col("PropertyName"), "BuildingName": col("BuildingName"), "PropertyId": col("ExternalBuildingCode"),
@@ -281,8 +312,16 @@ def contact_extract(spark: SparkSession, root: str, company_id: int = P.COMPANY_
         "EmergencyEmail": col("EmergencyEmail"), "EmergencySMS": col("EmergencySms"),
         "Notes": truncate_text(clean_text(col("ContactNotes")), 250), **{p: col(p) for p in PERMISSIONS},
         "ContactFirstName": col("ContactFirstName"), "ContactLastName": col("ContactLastName")}
-    return (rows.select(col("ContactId").alias("_id"), *[c.alias(name) for name, c in columns.items()])
-            .groupBy(*columns).agg(F.min("_id").alias("FirstContactId")).select("FirstContactId", *columns))
+    return (rows.select("CompanyId", col("ContactId").alias("_id"), *[c.alias(name) for name, c in columns.items()])
+            .groupBy("CompanyId", *columns).agg(F.min("_id").alias("FirstContactId"))
+            .select("CompanyId", "FirstContactId", *columns))
+
+
+def contact_extract(spark: SparkSession, root: str, company_id: int = P.COMPANY_ID,
+                    as_of: dt.datetime = P.AS_OF) -> DataFrame:
+    """The typed contact extract of one company."""
+    tables = [read_table(spark, root, n) for n in ("contacts", "tenants", "areas", "leases")]
+    return contact_extract_typed(*tables, company_id, as_of).drop("CompanyId")
 
 
 def contact_extract_file(spark: SparkSession, root: str, out_dir: str | None = None,

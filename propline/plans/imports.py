@@ -17,8 +17,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from propline.operators.cleaning import (CONTACTS, FEEDS, LEASES, UNITS, FeedSpec, clean_line, file_name,
-                                         declared_fields, is_blank_line, pad_or_cut, split_fields,
+from propline.operators.cleaning import (CONTACTS, FEEDS, LEASES, UNITS, FeedSpec, clean_cell, clean_line,
+                                         feed_name, file_name, declared_fields, is_blank_line, pad_or_cut, split_fields,
                                          to_staging)
 from propline.operators.quality import check_lengths
 from propline.sources import store
@@ -107,14 +107,14 @@ def new_deliveries(spark: SparkSession, lines: DataFrame, target: str) -> DataFr
 
 
 def import_feed(spark: SparkSession, lines: DataFrame, spec: FeedSpec, target: str,
-                audit_dir: str | None = None) -> DataFrame:
+                audit_dir: str | None = None, run_id: str | None = None) -> DataFrame:
     """Load one feed into its staging table as a full refresh.
 
     ``lines``: raw feed lines (file_path, file_size, modified_at, line_no, line).
     Only the newest delivery of each path counts; the header of each file and
     blank lines are skipped.  Returns the published staging table."""
-    audit = RunAudit(spark, audit_dir or f"{target}/_audit", f"import_{spec.name}")
-    audit.technical(f"start {spec.name} import into {target}")
+    audit = RunAudit(spark, audit_dir or f"{target}/_audit", f"import_{spec.name}", run_id)
+    audit.started(f"start {spec.name} import into {target}")
     try:
         feed = feed_deliveries_of(lines, spec, csv_only=True)
         feed = new_deliveries(spark, latest_deliveries(feed), target)
@@ -139,12 +139,10 @@ def import_feed(spark: SparkSession, lines: DataFrame, spec: FeedSpec, target: s
         store.touch(spark, f"{version}/_PUBLISHED")
         (deliveries.withColumn("loaded_at", F.lit(time.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"))
          .write.mode("append").parquet(ledger_dir(target)))
-        audit.technical(f"loaded {loaded} rows", row_count=loaded, outcome="succeeded")
-        audit.client(f"{spec.name} feed loaded: {loaded} rows", row_count=loaded, outcome="succeeded")
+        audit.succeeded(loaded)
         return spark.read.parquet(version)
     except Exception as exc:
-        audit.technical(f"{type(exc).__name__}: {exc}", outcome="failed")
-        audit.client(f"{spec.name} feed load failed", outcome="failed")
+        audit.failed(exc)
         raise
     finally:
         audit.flush()
@@ -243,6 +241,7 @@ def import_csv_folder(spark: SparkSession, files: str, target: str | None = None
     Fails when no file matches, and when the first load finds no data row."""
     target = target or store.table_dir(spark, "staged_csv_files")
     audit = RunAudit(spark, f"{target}/_audit", "import_csv_folder")
+    audit.started(f"load {files} into {target}")
     try:
         try:
             lines = read_feed_files(spark, files)
@@ -254,10 +253,10 @@ def import_csv_folder(spark: SparkSession, files: str, target: str | None = None
         after = staged.count()
         if after == 0:
             raise NoRowsLoaded(f"no data rows in {files}")
-        audit.technical(f"loaded {after - before} rows", row_count=after - before, outcome="succeeded")
+        audit.succeeded(after - before)
         return staged.withColumn("file_name", file_name(F.col("file_path"))).select(*CSV_COLUMNS)
     except Exception as exc:
-        audit.technical(f"{type(exc).__name__}: {exc}", outcome="failed")
+        audit.failed(exc)
         raise
     finally:
         audit.flush()
@@ -266,21 +265,37 @@ def import_csv_folder(spark: SparkSession, files: str, target: str | None = None
 def run_audit_log(spark: SparkSession, root: str, workspace_dir: str | None = None) -> DataFrame:
     """Run the three imports into one workspace and return its run audit.
 
-    Each load appends its technical and client messages, row count and
-    outcome; a second import of the same feed finds its files retired and
-    records a failed run, which the audit keeps as well."""
+    A second import of the unit feed finds its files retired; the audit keeps
+    that failed run as well.  The runs' ids are their numbers, from 1."""
     base = workspace_dir or store.new_run_dir(spark, "audited_runs")
     audit_dir = f"{base}/_audit"
     lines = read_table(spark, root, "feed_lines")
-    for spec in FEEDS:
-        import_feed(spark, lines, spec, f"{base}/{spec.name}", audit_dir)
-    try:
-        import_feed(spark, lines, UNITS, f"{base}/{UNITS.name}", audit_dir)
-    except FeedNotFound:
-        pass
+    for number, spec in enumerate([*FEEDS, UNITS], 1):
+        try:
+            import_feed(spark, lines, spec, f"{base}/{spec.name}", audit_dir, str(number))
+        except (FeedNotFound, NoRowsLoaded):
+            pass  # the audit says so
     return read_audit(spark, audit_dir)
 
 
+def run_audit_rows(spark: SparkSession, root: str, workspace_dir: str | None = None) -> DataFrame:
+    """The audit of those four runs, a row per run, level and event."""
+    return run_audit_log(spark, root, workspace_dir).select(
+        F.col("run_id").cast("int").alias("run_no"), "job", "level", "event", "outcome", "row_count", "logged_at", "message")
+
+
+def workbook_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed rows of the workbooks below ``folder``, cell by cell: ``feed``,
+    ``file_path``, ``row_no`` in the sheet, and the feed's ``fields``, cleaned.
+    The header and rows without any value are left out."""
+    from propline.sources.workbooks import read_workbook_cells
+    rows = (read_workbook_cells(spark, folder).withColumn("feed", feed_name(F.col("file_path")))
+            .where("feed IS NOT NULL AND row_no > 1"))
+    fields = F.transform(pad_or_cut(F.col("cells"), declared_fields(F.col("feed"))), clean_cell)
+    return (rows.select("feed", "file_path", "row_no", fields.alias("fields"))
+            .where(F.exists("fields", lambda f: f != "")))
+
+
 def workbook_feed_rows(spark: SparkSession, glob: str) -> DataFrame:
     """Staged rows of spreadsheet feed deliveries: the first sheet of every
     workbook matching ``glob``, cleaned and split like a CSV feed."""

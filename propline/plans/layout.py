@@ -34,9 +34,9 @@ def organize_tables(spark: SparkSession, root: str, out_root: str) -> str:
     return out_root
 
 
-def company_history(history: DataFrame, company_id: int) -> DataFrame:
+def company_history(history: DataFrame, company_id: int | None) -> DataFrame:
     """The event log of one company's orders when the log carries the company
     (a partitioned layout), else the whole log."""
-    if "CompanyId" in history.columns:
+    if company_id is not None and "CompanyId" in history.columns:
         return history.where(F.col("CompanyId") == company_id)
     return history

@@ -234,3 +234,28 @@ def open_work_order_aging(spark: SparkSession, root: str, as_of: dt.datetime = P
         bucket = F.when(cond, label) if bucket is None else bucket.when(cond, label)
     return (wo.groupBy("CompanyId", fold_key(F.col("WoType")).alias("wo_type"), bucket.alias("age_bucket"))
             .agg(F.count(F.lit(1)).alias("open_orders"), F.min("DateCreated").alias("oldest_created")))
+
+
+def work_order_backlog_by_month(spark: SparkSession, root: str, as_of: dt.datetime = P.AS_OF) -> DataFrame:
+    """Orders opened and finished per company and month, and those still open at
+    its end, from the company's first month to the last full one before ``as_of``.
+
+    An order is finished when it was first completed, closed or cancelled, but not
+    before it was created.  Orders are counted per month first; the running total
+    then sees one row per company and month."""
+    t = ts_literal(as_of)
+    ends = [F.when(is_set(F.col(c)), F.col(c)) for c in ("DateWorkCompleted", "DateClosed", "DateCancelled")]
+    orders = (read_table(spark, root, "work_orders").where(is_set(F.col("DateCreated")) & (F.col("DateCreated") < t))
+              .select("CompanyId", "DateCreated", F.least(*ends).alias("ended")))
+    finished = F.when(F.col("ended").isNotNull(), F.greatest("ended", "DateCreated"))
+    steps = orders.select("CompanyId", F.explode(F.array(
+        F.struct(month_start(F.col("DateCreated")).alias("month"), F.lit(1).alias("opened"), F.lit(0).alias("finished")),
+        F.struct(month_start(finished).alias("month"), F.lit(0).alias("opened"), F.lit(1).alias("finished")))).alias("s"))
+    last = month_start(t - F.expr("INTERVAL 1 MICROSECOND"))
+    counts = (steps.select("CompanyId", "s.*").where(F.col("month") <= last).groupBy("CompanyId", "month")
+              .agg(F.sum("opened").alias("opened"), F.sum("finished").alias("finished")))
+    months = counts.groupBy("CompanyId").agg(F.min("month").alias("first")).select(
+        "CompanyId", F.explode(F.sequence("first", last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    so_far = Window.partitionBy("CompanyId").orderBy("month")
+    return (months.join(counts, ["CompanyId", "month"], "left").fillna(0, ["opened", "finished"])
+            .withColumn("open_at_end", F.sum(F.col("opened") - F.col("finished")).over(so_far)))

@@ -28,6 +28,11 @@ def ts_literal(value: dt.datetime) -> Column:
     return ntz_literal(value)
 
 
+def of_company(company_id: int | None) -> Column:
+    """Rows of one company; None stands for all companies."""
+    return F.lit(True) if company_id is None else F.col("CompanyId") == company_id
+
+
 def is_type(c: Column, wo_type: str) -> Column:
     """Order type compared ignoring case and trailing spaces."""
     return fold_key(c) == wo_type
@@ -35,19 +40,19 @@ def is_type(c: Column, wo_type: str) -> Column:
 
 # ---------------------------------------------------------------- selections
 
-def pm_orders(work_orders: DataFrame, company_id: int, since: dt.datetime) -> DataFrame:
+def pm_orders(work_orders: DataFrame, company_id: int | None, since: dt.datetime) -> DataFrame:
     """One company's PM orders scheduled since a date that have equipment."""
-    return work_orders.where((F.col("CompanyId") == company_id)
+    return work_orders.where(of_company(company_id)
                              & (F.col("DateScheduled") >= ts_literal(since))
                              & is_type(F.col("WoType"), "PM")
                              & F.col("Equipment").isNotNull())
 
 
-def tr_orders(work_orders: DataFrame, company_id: int, as_of: dt.datetime, days: int) -> DataFrame:
+def tr_orders(work_orders: DataFrame, company_id: int | None, as_of: dt.datetime, days: int) -> DataFrame:
     """One company's TR orders scheduled on or after ``as_of`` minus ``days``
     (time of day kept, no upper bound) whose request source is known."""
     since = as_of - dt.timedelta(days=days)
-    return work_orders.where((F.col("CompanyId") == company_id)
+    return work_orders.where(of_company(company_id)
                              & (F.col("DateScheduled") >= ts_literal(since))
                              & is_type(F.col("WoType"), "TR")
                              & F.col("RequestSourceDescription").isNotNull())
@@ -61,7 +66,7 @@ def requested_by() -> Column:
 
 # ---------------------------------------------------------------- PM extract
 
-def pm_extract_typed(work_orders: DataFrame, history: DataFrame, company_id: int = P.COMPANY_ID,
+def pm_extract_typed(work_orders: DataFrame, history: DataFrame, company_id: int | None = P.COMPANY_ID,
                      since: dt.datetime = P.PM_SINCE) -> DataFrame:
     """Typed PM extract: the selected orders with every extract column typed.
 

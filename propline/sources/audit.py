@@ -1,7 +1,8 @@
 """Run audit: an append-only table of timestamped run messages.
 
-Every import and export run appends its technical and client messages, the
-number of rows it loaded and its outcome.  The table is partitioned by run
+Every run says that it started, to its operators (technical) and to its client.
+When it has finished, operators get the outcome and the number of rows loaded;
+the client hears of failures only.  The table is partitioned by run
 date and never rewritten.
 """
 
@@ -15,28 +16,33 @@ from pyspark.sql import functions as F
 
 from propline.sources.tables import read_table
 
-AUDIT_SCHEMA = ("run_id string, job string, logged_at timestamp_ntz, level string, message string, "
+AUDIT_SCHEMA = ("run_id string, job string, logged_at timestamp_ntz, level string, event string, message string, "
                 "row_count bigint, outcome string")
 
 
 class RunAudit:
     """Collects one run's messages and appends them to the audit table."""
 
-    def __init__(self, spark: SparkSession, audit_dir: str, job: str):
+    def __init__(self, spark: SparkSession, audit_dir: str, job: str, run_id: str | None = None):
         self.spark = spark
         self.audit_dir = audit_dir
         self.job = job
-        self.run_id = f"{job}-{uuid.uuid4().hex[:12]}"
+        self.run_id = run_id or f"{job}-{uuid.uuid4().hex[:12]}"
         self.rows: list[tuple] = []
 
-    def log(self, level: str, message: str, row_count: int | None = None, outcome: str | None = None):
-        self.rows.append((self.run_id, self.job, dt.datetime.now(), level, message, row_count, outcome))
+    def log(self, level: str, event: str, message: str, row_count: int | None = None, outcome: str | None = None):
+        self.rows.append((self.run_id, self.job, dt.datetime.now(), level, event, message, row_count, outcome))
 
-    def technical(self, message: str, **kw):
-        self.log("technical", message, **kw)
+    def started(self, message: str):
+        self.log("technical", "started", message)
+        self.log("client", "started", f"{self.job} started")
 
-    def client(self, message: str, **kw):
-        self.log("client", message, **kw)
+    def succeeded(self, row_count: int):
+        self.log("technical", "finished", f"loaded {row_count} rows", row_count, "succeeded")
+
+    def failed(self, exc: Exception):
+        self.log("technical", "finished", f"{type(exc).__name__}: {exc}", 0, "failed")
+        self.log("client", "finished", f"{self.job} failed", 0, "failed")
 
     def flush(self) -> None:
         if not self.rows:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propline.sources import store
@@ -52,6 +52,25 @@ def write_extract(df: DataFrame, path: str, sort_by: tuple[str, ...] = (), singl
     return path
 
 
+def numbered_lines(df: DataFrame, sort_by: tuple[str, ...]) -> DataFrame:
+    """Header and comma-joined values as ``line``, in the order of ``sort_by``
+    (not printed), with ``line_no`` from 1.
+
+    Rows are numbered within the sorted partitions, then shifted by the sizes of
+    the partitions before, so no task sees them all."""
+    store.checkpoint_dir(df.sparkSession)
+    columns = [c for c in df.columns if c not in sort_by]
+    place = F.monotonically_increasing_id()  # partition number, then 33 bits for the row
+    lines = (df.select(*sort_by, csv_line(columns).alias("line"))
+             .orderBy(*[F.col(k).asc_nulls_first() for k in sort_by])
+             .select(F.shiftright(place, 33).alias("part"), place.bitwiseAND(F.lit((1 << 33) - 1)).alias("row"), "line")
+             .checkpoint())
+    before = (lines.groupBy("part").agg(F.count("*").alias("n"))
+              .withColumn("before", F.sum("n").over(Window.orderBy("part")) - F.col("n")).drop("n"))
+    header = df.sparkSession.createDataFrame([(1, ",".join(columns))], "line_no bigint, line string")
+    return header.union(lines.join(before, "part").select(F.expr("before + row + 2").alias("line_no"), "line"))
+
+
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
     """The published lines, header first, in the order of the files."""
     lines = spark.read.text(store.published_version(spark, path)).select(
@@ -67,6 +86,7 @@ def dated_path(out_dir: str, name: str, as_of: dt.date | dt.datetime) -> str:
 
 # Quotes are doubled, and no space or line break of a value is lost.
 EXACT_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def write_snapshot(df: DataFrame, out_dir: str, as_of: dt.date | dt.datetime) -> str:
@@ -74,7 +94,27 @@ def write_snapshot(df: DataFrame, out_dir: str, as_of: dt.date | dt.datetime) ->
     returns the path of the new version."""
     day = as_of.strftime("%Y-%m-%d")
     return store.publish(df, f"{out_dir.rstrip('/')}/export_date={day}", "csv", compression="gzip",
-                         timestampNTZFormat="yyyy-MM-dd HH:mm:ss", **EXACT_CSV)
+                         timestampNTZFormat=TIME_FORMAT, **EXACT_CSV)
+
+
+def write_by_company(df: DataFrame, companies: DataFrame, path: str) -> DataFrame:
+    """Publish standard gzip CSV below ``CompanyId=<id>`` for each of the
+    ``companies``; returns how many rows each then has, as ``row_count``.
+
+    Every file has a header.  A company without rows gets a file with nothing
+    else.  Spark splits a company's rows by size."""
+    spark = df.sparkSession
+    columns = [c for c in df.columns if c != "CompanyId"]
+    version = store.new_version(path)
+    (df.hint("rebalance", "CompanyId").write.partitionBy("CompanyId")
+     .options(compression="gzip", timestampNTZFormat=TIME_FORMAT, **EXACT_CSV).csv(version))
+    schema = ", ".join(f"`{c}` string" for c in columns) + ", CompanyId bigint"
+    written = (spark.read.schema(schema).csv(version, multiLine=True, **EXACT_CSV)
+               .groupBy("CompanyId").agg(F.count("*").alias("row_count")).checkpoint())
+    (companies.join(written, "CompanyId", "left_anti").select("CompanyId", F.lit(",".join(columns)).alias("value"))
+     .write.mode("append").partitionBy("CompanyId").text(version, compression="gzip"))
+    store.mark_published(spark, version)
+    return companies.join(written, "CompanyId", "left").select("CompanyId", F.coalesce("row_count", F.lit(0)).alias("row_count"))
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:

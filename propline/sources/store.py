@@ -99,12 +99,20 @@ def current_version(spark: SparkSession, table_dir: str) -> str | None:
     return None
 
 
+def new_version(table_dir: str) -> str:
+    """Path for the next version of a table; readers see it once it is marked."""
+    return f"{table_dir.rstrip('/')}/v{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
+
+
+def mark_published(spark: SparkSession, version: str) -> None:
+    touch(spark, f"{version}/{_MARKER}")
+
+
 def publish(df: DataFrame, table_dir: str, fmt: str = "parquet", **options) -> str:
     """Write ``df`` as a new version of the table and make it current."""
-    spark = df.sparkSession
-    path = f"{table_dir.rstrip('/')}/v{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
+    path = new_version(table_dir)
     df.write.format(fmt).options(**options).save(path)
-    touch(spark, f"{path}/{_MARKER}")
+    mark_published(df.sparkSession, path)
     return path
 
 

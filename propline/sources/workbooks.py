@@ -13,6 +13,7 @@ import io
 import re
 import sys
 import zipfile
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -38,14 +39,38 @@ def _column_index(ref: str) -> int:
     return n - 1
 
 
+def _row_number(ref: str) -> int:
+    return int(re.search(r"\d+", ref).group(0))
+
+
 def _csv_cell(value: str) -> str:
     if any(ch in value for ch in ',"\r\n'):
         return '"' + value.replace('"', '""') + '"'
     return value
 
 
+def _plain(number: str) -> str:
+    """A number without exponent and trailing zeros."""
+    return format(Decimal(number).normalize(), "f")
+
+
+def _covered(sheet: ET.Element) -> set[tuple[int, int]]:
+    """(row, column) of the cells that a merged cell hides."""
+    hidden = set()
+    for merged in sheet.iter(f"{{{NS['m']}}}mergeCell"):
+        first, last = (merged.get("ref").split(":") * 2)[:2]
+        top, left, bottom, right = _row_number(first), _column_index(first), _row_number(last), _column_index(last)
+        hidden |= {(r, c) for r in range(top, bottom + 1) for c in range(left, right + 1)} - {(top, left)}
+    return hidden
+
+
 def first_sheet_rows(content: bytes) -> list[list[str]]:
     """Cell text of the first worksheet, row by row (missing cells '')."""
+    return [cells for _, cells in numbered_rows(content)]
+
+
+def numbered_rows(content: bytes) -> list[tuple[int, list[str]]]:
+    """Rows of the first worksheet that the file holds, with their numbers."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         wb = ET.fromstring(z.read("xl/workbook.xml"))
         sheet = wb.find("m:sheets/m:sheet", NS)
@@ -58,22 +83,29 @@ def first_sheet_rows(content: bytes) -> list[list[str]]:
             sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
             shared = ["".join(t.text or "" for t in si.iter(f"{{{NS['m']}}}t")) for si in sst.findall("m:si", NS)]
         rows = []
-        for row in ET.fromstring(z.read(part)).iter(f"{{{NS['m']}}}row"):
+        sheet = ET.fromstring(z.read(part))
+        hidden, number = _covered(sheet), 0
+        for row in sheet.iter(f"{{{NS['m']}}}row"):
             cells: dict[int, str] = {}
             column = -1
+            number = int(row.get("r") or number + 1)
             for c in row.findall("m:c", NS):
                 kind, v = c.get("t"), c.find("m:v", NS)
                 if kind == "s":
                     text = shared[int(v.text)]
                 elif kind == "inlineStr":
                     text = "".join(t.text or "" for t in c.iter(f"{{{NS['m']}}}t"))
+                elif v is None or not v.text or kind == "e":
+                    text = ""
+                elif kind == "b":
+                    text = "TRUE" if v.text.strip() == "1" else "FALSE"
                 else:
-                    text = v.text if v is not None and v.text is not None else ""
+                    text = v.text if kind == "str" else _plain(v.text)
                 # A cell may leave out its reference; it then follows the one before it.
                 column = _column_index(c.get("r")) if c.get("r") else column + 1
-                cells[column] = text
+                cells[column] = "" if (number, column) in hidden else text
             width = max(cells) + 1 if cells else 0
-            rows.append([cells.get(i, "") for i in range(width)])
+            rows.append((number, [cells.get(i, "") for i in range(width)]))
         return rows
 
 
@@ -86,6 +118,21 @@ def _parse(batches):
         yield pd.DataFrame(out, columns=["file_path", "file_size", "modified_at", "line_no", "line"])
 
 
+def _cells(batches):
+    for pdf in batches:
+        rows = [(path, number, cells) for path, content in zip(pdf["path"], pdf["content"])
+                for number, cells in numbered_rows(bytes(content))]
+        yield pd.DataFrame(rows, columns=["file_path", "row_no", "cells"])
+
+
+def read_workbook_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the first sheet of every workbook below ``folder``: ``file_path``,
+    ``row_no``, ``cells``."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.xlsx")
+             .load(folder).select("path", "content"))
+    return files.mapInPandas(_cells, "file_path string, row_no int, cells array<string>")
+
+
 def read_workbooks(spark: SparkSession, glob: str) -> DataFrame:
     """Feed lines of every workbook matching ``glob`` (line 1 is the header)."""
     files = spark.read.format("binaryFile").load(glob) \

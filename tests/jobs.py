@@ -110,4 +110,5 @@ JOBS.update({"pm_extract_file": X.pm_extract_file})
 
 JOBS.update({"tr_extract_file": X.tr_extract_file, "contact_extract_file": X.contact_extract_file})
 
-JOBS.update({"open_work_order_aging": RP.open_work_order_aging})
+JOBS.update({"open_work_order_aging": RP.open_work_order_aging,
+             "work_order_backlog_by_month": RP.work_order_backlog_by_month})
