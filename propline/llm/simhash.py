@@ -26,6 +26,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -209,16 +210,30 @@ def simhash_components(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                          radius: int = 3) -> DataFrame:
-    """One document of each component stays: the one with the smallest id, the
-    first such row if several have it.  ``docs`` must be a scan of written
-    files, which numbers its rows alike each time."""
+    """One document of each component stays: the one with the smallest id, and one
+    such row if several have it.  ``docs`` should be read straight from Parquet
+    files; see ``placed``."""
     checkpoint_dir(docs.sparkSession)
-    numbered = docs.select(F.struct("*").alias("whole"), F.monotonically_increasing_id().alias("number"))
+    rows = placed(docs)
     prints = with_fingerprints(
-        numbered.select("number", F.col(f"whole.`{id_col}`").alias("id"), F.col(f"whole.`{text_col}`").alias("text")),
-        shingle=shingle, keep=["number", "id"])
-    prints = prints.select("row.number", "row.id", F.col("found").alias("fingerprint")).checkpoint()
+        rows.select("file", "number", F.col(f"whole.`{id_col}`").alias("id"), F.col(f"whole.`{text_col}`").alias("text")),
+        shingle=shingle, keep=["file", "number", "id"])
+    prints = prints.select("row.*", F.col("found").alias("fingerprint")).checkpoint()
     kept = (near_duplicates(prints, "id", radius).where("id <=> component_id")
-            .groupBy("root").agg(F.min("number").alias("number")).select("number"))
-    dropped = prints.select("number").join(kept, "number", "left_anti").checkpoint()
-    return with_small(numbered, dropped, "number", "left_anti").select("whole.*")
+            .groupBy("root").agg(F.min(F.struct("file", "number")).alias("place")).select("place.*"))
+    dropped = prints.select("file", "number").join(kept, ["file", "number"], "left_anti").checkpoint()
+    return with_small(rows, dropped, ["file", "number"], "left_anti").select("whole.*")
+
+
+def placed(docs: DataFrame) -> DataFrame:
+    """Rows as ``whole`` with their place, ``file`` and ``number``.
+
+    The rows are read twice, maybe by other executors in other splits, so numbers
+    given out by partition could differ.  A row's place in its Parquet file can't.
+    Rows that come from elsewhere are written first."""
+    whole = F.struct("*").alias("whole")
+    try:
+        origin = docs.metadataColumn("_metadata")
+        return docs.select(whole, F.xxhash64(origin["file_path"]).alias("file"), origin["row_index"].alias("number"))
+    except AnalysisException:
+        return docs.select(whole, F.lit(0).alias("file"), F.monotonically_increasing_id().alias("number")).checkpoint()

@@ -282,3 +282,17 @@ def test_contamination_digest(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     clean = decontamination.benchmark_contamination(spark, tables).where("n_items = 0").first()
     assert clean.items_sha256 == hashlib.sha256(b"").hexdigest() and not clean.contaminated
+
+
+def test_places_of_rows_outlast_other_splits(spark, docs, tmp_path):
+    docs.repartition(2).write.parquet(str(tmp_path / "docs"))
+    read = spark.read.parquet(str(tmp_path / "docs"))
+    before = sorted(map(str, simhash.placed(read).collect()))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    try:
+        assert sorted(map(str, simhash.placed(read).collect())) == before
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len({(r.file, r.number) for r in simhash.placed(read).collect()}) == docs.count()
+    kept = simhash.drop_near_duplicates(read)
+    assert kept.columns == docs.columns and kept.count() == simhash.drop_near_duplicates(docs).count()
