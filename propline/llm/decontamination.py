@@ -7,9 +7,9 @@ for all phrases at once.  Sampled suffix positions turn matches into places,
 and overlapping places merge into the spans to remove.
 
 Only words of the phrases enter the index; all others can't be part of a match
-and separate the runs between them.  The index of a shard holds a bounded
-number of words, and the phrases are sent to the tasks in blocks of bounded
-size, so memory depends on neither table's size.
+and separate the runs between them.  The index of a shard covers a few
+megabytes of text, and the phrases lie in files of bounded size that tasks search
+one after the other, so memory depends on neither table's size.
 
 Defined results: a NULL or empty text has no words and no spans; an item
 without words has no phrases; items that share an id count as one; an item with
@@ -19,7 +19,9 @@ itself.
 
 from __future__ import annotations
 
+import pickle
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +29,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from propline.llm.rows import PerWorker, annotate
+from propline.llm.files import create, open_input, output_folder
+from propline.llm.rows import PerWorker, annotate, values
+from propline.sources.store import checkpoint_dir
 from propline.sources.tables import read_table
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-SHARD_WORDS = 1_000_000
+SHARD_BYTES = 8 << 20
 PHRASE_BLOCK_BYTES = 8 << 20
 SAMPLE = 8
 
@@ -44,21 +48,30 @@ FOUND = T.StructType([
 
 
 class Phrases:
-    """The distinct phrases of some items: word numbers, and who uses them."""
+    """The distinct phrases of some items, as word numbers, and who uses them."""
 
     def __init__(self, items: list[tuple[str | None, str]], window: int):
         self.words: dict[bytes, int] = {}
-        users: dict[tuple, set] = {}
+        self.items = sorted({item for item, _ in items if item is not None})
+        number = {item: i for i, item in enumerate(self.items)}
+        phrases, owners = [np.zeros((0, window), np.int32)], [np.zeros(0, np.int64)]
         for item, text in items:
             ids = [self.words.setdefault(w, len(self.words) + 1) for w in WORD.findall(text.encode().lower())]
-            for i in range(max(1, len(ids) - window + 1) if ids else 0):
-                users.setdefault(tuple(ids[i:i + window]), set()).add(item)
-        self.length = np.array([len(p) for p in users], np.int64)
-        # Reversed and padded, as the search goes backwards.
-        self.reversed = np.zeros((len(users), window), np.int64)
-        for row, phrase in enumerate(users):
-            self.reversed[row, :len(phrase)] = phrase[::-1]
-        self.users = [sorted(u for u in names if u is not None) for names in users.values()]
+            if ids:
+                # Reversed, as the search goes backwards; zeros fill up short ones.
+                padded = np.array([0] * (window - len(ids)) + ids, np.int32)
+                phrases.append(np.lib.stride_tricks.sliding_window_view(padded, window)[:, ::-1])
+                owners.append(np.full(len(phrases[-1]), number.get(item, -1)))
+        self.reversed, which = np.unique(np.concatenate(phrases), axis=0, return_inverse=True)
+        self.length = (self.reversed > 0).sum(1)
+        pairs = np.unique(np.stack([which.reshape(-1), np.concatenate(owners)], 1), axis=0)
+        pairs = pairs[pairs[:, 1] >= 0]
+        self.users, self.first_user = pairs[:, 1], np.searchsorted(pairs[:, 0], np.arange(len(self.length) + 1))
+
+    def items_of(self, phrases: list[int]) -> list[str]:
+        """Ids of the items that use any of the phrases, in order."""
+        users = {int(u) for p in phrases for u in self.users[self.first_user[p]:self.first_user[p + 1]]}
+        return [self.items[u] for u in sorted(users)]
 
 
 class WaveletTree:
@@ -182,26 +195,24 @@ class Shard:
         places = np.concatenate(self.places)
         index = FmIndex(np.concatenate(self.symbols), len(self.phrases.words))
         phrase, position = index.search(self.phrases)
-        start = places[position]
+        if not len(phrase):
+            return out
+        order = np.argsort(places[position], kind="stable")
+        phrase, start = phrase[order], places[position][order]
         ends = np.cumsum(self.sizes)
         document = np.searchsorted(ends, start, side="right")
+        found: dict[int, list[int]] = {}
         for doc, p in np.unique(np.stack([document, phrase], 1), axis=0).tolist():
-            out[doc]["items"].append(p)
-        for doc in np.unique(document).tolist():
-            out[doc]["items"] = sorted({u for p in out[doc]["items"] for u in self.phrases.users[p]})
-        change = np.zeros(self.n_words + 1, np.int64)
-        np.add.at(change, start, 1)
-        np.add.at(change, start + self.phrases.length[phrase], -1)
-        hit = np.concatenate([[0], np.cumsum(change) > 0, [0]]).astype(np.int8)
-        first, last = np.flatnonzero(np.diff(hit) == 1), np.flatnonzero(np.diff(hit) == -1)
-        owner = np.searchsorted(ends, first, side="right")
-        # Spans of neighbouring documents may touch: cut them at the border.
-        for doc, a, b in zip(owner.tolist(), first.tolist(), last.tolist()):
-            while a < b:
-                begin, stop = int(ends[doc]) - self.sizes[doc], min(b, int(ends[doc]))
-                if stop > a:
-                    out[doc]["spans"].append({"start": a - begin, "end": stop - begin})
-                a, doc = stop, doc + 1
+            found.setdefault(doc, []).append(p)
+        for doc, phrases in found.items():
+            out[doc]["items"] = self.phrases.items_of(phrases)
+        # A span goes on while places overlap or touch in the same document.
+        reach = np.maximum.accumulate(start + self.phrases.length[phrase])
+        first = np.flatnonzero(np.concatenate([[True], (start[1:] > reach[:-1]) | (document[1:] != document[:-1])]))
+        last = np.append(first[1:], len(start)) - 1
+        for doc, a, b in zip(document[first].tolist(), start[first].tolist(), reach[last].tolist()):
+            begin = int(ends[doc]) - self.sizes[doc]
+            out[doc]["spans"].append({"start": a - begin, "end": b - begin})
         return out
 
 
@@ -210,44 +221,71 @@ def find_phrases(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     """Per document ``row`` (its ``keep`` columns, default all) and ``found``:
     ``n_words``, ``spans`` (merged word ranges, end exclusive) and ``items``
     (ids of the benchmark items found, as strings)."""
-    keep = list(docs.columns) if keep is None else keep
+    spark, keep = docs.sparkSession, list(docs.columns) if keep is None else keep
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text")) \
                      .where("text IS NOT NULL")
-    size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
-    blocks = -(-size // PHRASE_BLOCK_BYTES) or 1
-    found = []
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
-        found.append(PerWorker(docs.sparkSession, [tuple(r) for r in part.collect()], lambda i: Phrases(i, window)))
+    blocks = write_phrases(items, output_folder(spark, "phrases"), window)
+    # A worker keeps the block it read last; most benchmarks have just one.
+    reader = PerWorker(spark, None, lambda _: lru_cache(1)(read_phrases))
 
     def worker(pairs):
-        held, shards, n_words = [], [], 0
+        held, size = [], 0
         for rows, texts in pairs:
-            shards = shards or [Shard(p.get()) for p in found]
-            held.append(rows)
-            for text in texts:
-                for shard in shards:
-                    shard.add(text)
-            if shards[0].n_words >= SHARD_WORDS:
-                yield from finish(held, shards)
-                held, shards = [], []
+            held.append((rows, texts))
+            size += texts.nbytes
+            if size >= SHARD_BYTES:
+                yield from finish(held)
+                held, size = [], 0
         if held:
-            yield from finish(held, shards)
-
-    def finish(held, shards):
-        results = shards[0].results()
-        for shard in shards[1:]:
-            for mine, more in zip(results, shard.results()):
+            yield from finish(held)
+
+    def finish(held):
+        results = None
+        for phrases in map(reader.get(), blocks) if blocks else [Phrases([], window)]:
+            shard = Shard(phrases)
+            for _, texts in held:
+                for text in values(texts):
+                    shard.add(text)
+            found = shard.results()
+            for mine, more in zip(results or [], found):
                 mine["items"] = sorted({*mine["items"], *more["items"]})
                 mine["spans"] = merged(mine["spans"] + more["spans"])
+            results = results or found
         at = 0
-        for rows in held:
+        for rows, _ in held:
             yield rows, pa.array(results[at:at + len(rows)], FOUND_ARROW)
             at += len(rows)
 
     return annotate(docs, text_col, keep, worker, FOUND)
 
 
+def write_phrases(items: DataFrame, folder: str, window: int) -> list[str]:
+    """Write the phrases of ``item`` and ``text`` in blocks of about
+    ``PHRASE_BLOCK_BYTES`` of text; returns their addresses."""
+    checkpoint_dir(items.sparkSession)
+    size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0]
+    if size is None:
+        return []
+
+    def write(batches):
+        rows = [(r["item"], r["text"]) for batch in batches for r in batch.to_pylist()]
+        if rows:
+            address, stream = create(folder, ".phrases")
+            with stream:
+                stream.write(pickle.dumps(vars(Phrases(rows, window))))
+            yield pa.RecordBatch.from_pydict({"address": [address]})
+
+    written = items.repartition(-(-size // PHRASE_BLOCK_BYTES)).mapInArrow(write, "address string").checkpoint()
+    return [r.address for r in written.collect()]  # a row per block
+
+
+def read_phrases(address: str) -> Phrases:
+    phrases = Phrases.__new__(Phrases)
+    with open_input(address) as source:
+        vars(phrases).update(pickle.loads(source.read()))
+    return phrases
+
+
 FOUND_ARROW = pa.struct([
     ("n_words", pa.int64()),
     ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from propline.llm.rows import PerWorker, annotate
+from propline.llm.rows import PerWorker, annotate, values
 from propline.sources.store import checkpoint_dir
 from propline.sources.tables import read_table
 
@@ -135,7 +135,7 @@ def predict(docs: DataFrame, model: dict, text_col: str = "text", keep: list[str
     def worker(pairs):
         scorer = scorers.get()
         for rows, texts in pairs:
-            langs, scores = zip(*map(scorer.predict, texts)) if texts else ((), ())
+            langs, scores = zip(*map(scorer.predict, values(texts))) if len(texts) else ((), ())
             yield rows, pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
                                                    ["lang", "score"])
     return annotate(docs, text_col, list(docs.columns) if keep is None else keep, worker, FOUND)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from propline.llm.rows import annotate
+from propline.llm.rows import annotate, values
 from propline.sources.store import checkpoint_dir
 from propline.sources.tables import read_table
 
@@ -87,12 +87,12 @@ def corpus_order(docs: DataFrame, text_col: str, vocabulary: list[bytes]) -> lis
     def count(batches):
         total = np.zeros(len(number) + 1, np.int64)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
+            for text in values(batch.column(0)):
                 ids = np.array([number.get(w, -1) for w in words_of(text)], np.int64) + 1
                 total += np.bincount(ids, minlength=len(total))
         yield pa.RecordBatch.from_arrays([pa.array(range(len(number)), pa.int32()), pa.array(total[1:])], ["word", "n"])
 
-    counted = (docs.select(F.col(f"`{text_col}`").cast("binary")).mapInArrow(count, "word int, n bigint")
+    counted = (docs.select(F.col(f"`{text_col}`")).mapInArrow(count, "word int, n bigint")
                .groupBy("word").agg(F.sum("n").alias("n")))
     n = dict(map(tuple, counted.collect()))  # a row per template word
     return sorted(vocabulary, key=lambda w: (n.get(number[w], 0), w))
@@ -166,7 +166,7 @@ def scan_templates(docs: DataFrame, templates: list[Template] = TEMPLATES, text_
     def worker(pairs):
         scan = Scan(templates, order)
         for rows, texts in pairs:
-            yield rows, pa.array([scan.scan(t) for t in texts], FOUND_ARROW)
+            yield rows, pa.array([scan.scan(t) for t in values(texts)], FOUND_ARROW)
     return annotate(docs, text_col, list(docs.columns) if keep is None else keep, worker, FOUND)
 
 

@@ -14,34 +14,44 @@ BROADCAST_ROWS = 200_000
 
 
 def annotate(df: DataFrame, text_col: str, keep: list[str],
-             worker: Callable[[Iterator[tuple[pa.RecordBatch, list]]], Iterator[tuple[pa.RecordBatch, pa.Array]]],
+             worker: Callable[[Iterator[tuple[pa.RecordBatch, pa.Array]]], Iterator[tuple[pa.RecordBatch, pa.Array]]],
              result: T.DataType) -> DataFrame:
     """Rows of ``df`` as ``row`` (a struct of the ``keep`` columns) beside
     ``found``, what ``worker`` made of their text.
 
-    ``worker`` gets an iterator of (rows, texts as UTF-8 bytes or None) and
-    yields the same rows, in order, with an array of results.  Column names
-    of ``df`` cannot clash with the result, because they stay in ``row``."""
+    ``worker`` gets an iterator of (rows, texts) and yields the same rows, in
+    order, with an array of results; ``values`` reads the texts.  Column names of
+    ``df`` cannot clash with the result, because they stay in ``row``."""
     kept = F.struct(*[F.col(f"`{c}`") for c in keep]) if keep else F.struct(F.lit(0).alias("none"))
-    frame = df.select(kept.alias("row"), F.col(f"`{text_col}`").cast("binary").alias("text"))
+    frame = df.select(kept.alias("row"))
     schema = T.StructType([frame.schema["row"], T.StructField("found", result)])
+    # A text that is kept anyway isn't sent twice.
+    inside = keep.index(text_col) if text_col in keep else None
+    if inside is None:
+        frame = df.select(kept.alias("row"), F.col(f"`{text_col}`").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = ((pa.RecordBatch.from_arrays([b.column("row")], ["row"]), b.column("text").to_pylist())
-                 for b in batches)
+        pairs = ((pa.RecordBatch.from_arrays([b.column(0)], ["row"]),
+                  b.column(1) if inside is None else b.column(0).field(inside)) for b in batches)
         for rows, found in worker(pairs):
             yield pa.RecordBatch.from_arrays([rows.column(0), found], ["row", "found"])
 
     return frame.mapInArrow(run, schema)
 
 
-def per_text(make: Callable[[], Callable[[list], pa.Array]]):
+def values(texts: pa.Array, at_once: int = 256) -> Iterator[bytes | None]:
+    """The texts as UTF-8 bytes, or None; few of them are copied at a time."""
+    for at in range(0, len(texts), at_once):
+        yield from texts.slice(at, at_once).cast(pa.binary()).to_pylist()
+
+
+def per_text(make: Callable[[], Callable[[Iterator[bytes | None]], pa.Array]]):
     """A worker for ``annotate`` that treats each batch of texts alone.
     ``make`` runs once per task and returns the function of a batch."""
     def worker(pairs):
         function = make()
         for rows, texts in pairs:
-            yield rows, function(texts)
+            yield rows, function(values(texts))
     return worker
 
 

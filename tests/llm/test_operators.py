@@ -51,11 +51,8 @@ def ascii_words(value):
     return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (value or "").encode().lower())
 
 
-def test_phrases_are_found_where_they_stand(spark, rows, docs, empty):
-    source = next(r[1] for r in rows if len((r[1] or "").split()) > 40)
-    items = [(1, " ".join(source.split()[3:25])), (2, "Birds watch"), (2, "under dark"), (3, None), (4, ""), (None, "seven")]
-    benchmark = spark.createDataFrame(items, "item_id long, text string")
-    found = decontamination.find_phrases(docs, benchmark).select("row.doc_id", "row.text", "found").collect()
+def check_phrases(rows, items, result):
+    found = result.select("row.doc_id", "row.text", "found").collect()
     assert len(found) == len(rows)
     for doc_id, value, result in found:
         words, hit, names = ascii_words(value), set(), set()
@@ -69,6 +66,17 @@ def test_phrases_are_found_where_they_stand(spark, rows, docs, empty):
                         names |= {str(item)} - {"None"}
         assert result.n_words == len(words) and result["items"] == sorted(names)
         assert {w for s in result.spans for w in range(s.start, s.end)} == hit
+
+
+def test_phrases_are_found_where_they_stand(spark, rows, docs, empty, tmp_path, monkeypatch):
+    source = next(r[1] for r in rows if len((r[1] or "").split()) > 40)
+    items = [(1, " ".join(source.split()[3:25])), (2, "Birds watch"), (2, "under dark"), (3, None), (4, ""), (None, "seven")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    check_phrases(rows, items, decontamination.find_phrases(docs, benchmark))
+    monkeypatch.setattr(decontamination, "PHRASE_BLOCK_BYTES", 60)  # several blocks, searched one after the other
+    monkeypatch.setattr(decontamination, "SHARD_BYTES", 1000)
+    assert len(decontamination.write_phrases(benchmark.selectExpr("'a' AS item", "text").where("text != ''"), str(tmp_path), 13)) > 1
+    check_phrases(rows, items, decontamination.find_phrases(docs, benchmark))
     kept = decontamination.drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns and 0 < kept.count() < len(rows)
     assert decontamination.drop_contaminated(docs, benchmark.where("false")).count() == len(rows)
