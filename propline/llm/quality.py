@@ -2,13 +2,17 @@
 
 Documents are measured, and each measure's distribution is summed up in one
 mergeable quantile sketch (KLL) per language and source.  A document is
-rejected where a measure lies far outside the middle half of its group: beyond
-the upper quartile by ``REACH`` times the distance between the quartiles and a
-margin that no clean text needs.  Groups below ``LEAST`` documents take the
-thresholds of their language, whose sketch is merged from those of its sources.
+rejected where a measure lies far above what is usual in its group: beyond the
+median by ``REACH`` times its distance to the lower quartile and a margin that no
+clean text needs.  Neither quantile is out of place while junk makes up less than
+half of a group; what more than half of a large group has counts as its style.
+
+The fewer documents a group has, the more the limits of its language count, whose
+sketch is merged from those of its sources; at ``EVEN`` documents both count alike.
 
 Fixed rules come first: documents under 10 words, or with more than a fifth of
-their words in repeated 5-word windows, are rejected whatever the group.
+their words in repeated 5-word windows, are rejected whatever the group, and
+don't count towards its thresholds.
 
 Defined results: a NULL or empty text has no words and is rejected; NULL
 languages and sources are groups of their own; repeated rows are judged alike.
@@ -31,10 +35,10 @@ SYMBOLS = b"#*$%&|<>"
 CAPITALS = bytes(range(65, 91))
 MARKS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 WINDOW = 5
-REACH, LEAST = 3.0, 200
+REACH, EVEN = 7.0, 200
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks"]
-# Measure, and the margin above the quartiles that is always allowed.
+# Measure, and the margin above the quantiles that is always allowed.
 MEASURES = {
     "symbol_share": ("n_symbols / n_words", 0.2),
     "mark_share": ("n_marks / n_words", 0.5),
@@ -89,19 +93,18 @@ def with_counts(docs: DataFrame, text_col: str = "text", keep: list[str] | None
 
 def thresholds(measured: DataFrame) -> DataFrame:
     """Per ``lang`` and ``source`` the highest value allowed of each measure."""
-    shares = measured.where("n_words > 0").selectExpr(
+    shares = measured.where(f"NOT ({BASE_FAILED})").selectExpr(
         "lang", "source", *[f"CAST({how} AS DOUBLE) AS {name}" for name, (how, _) in MEASURES.items()])
     sketches = shares.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]).checkpoint()
     merged = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(m).alias(f"{m}_all") for m in MEASURES])
-    sketches = (sketches.alias("s").join(merged.withColumnRenamed("lang", "of"), F.expr("lang <=> of"))
-                .select("lang", "source", *[F.when(F.col("n") >= LEAST, F.col(m)).otherwise(F.col(f"{m}_all")).alias(m)
-                                            for m in MEASURES]))
-    quartile = "kll_sketch_get_quantile_double({0}, {1}D)"
+    sketches = (sketches.join(merged.withColumnRenamed("lang", "of"), F.expr("lang <=> of"))
+                .withColumn("own", F.expr(f"1 - 1 / (1 + power(n / {EVEN}, 2))")))
     limits = []
     for name, (_, margin) in MEASURES.items():
-        low, high = quartile.format(name, 0.25), quartile.format(name, 0.75)
-        limits.append(f"{high} + {REACH} * ({high} - {low}) + {margin} AS {name}_limit")
+        own, common = (f"({middle} + {REACH} * ({middle} - {low}))" for low, middle in (
+            [f"kll_sketch_get_quantile_double({sketch}, {at}D)" for at in (0.25, 0.5)] for sketch in (name, f"{name}_all")))
+        limits.append(f"own * {own} + (1 - own) * {common} + {margin} AS {name}_limit")
     return sketches.selectExpr("lang AS of_lang", "source AS of_source", *limits).checkpoint()
 
 

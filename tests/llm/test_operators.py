@@ -149,6 +149,20 @@ def test_quality_measures_and_thresholds(spark, rows, docs, empty):
     assert quality.drop_low_quality(empty).count() == 0
 
 
+def test_junk_does_not_lift_its_own_limit(spark):
+    """Sources of which two fifths are symbol-laden text, made up for the test."""
+    rng = random.Random(3)
+    sizes = {"small": 30, "below": 199, "at": 200, "above": 201, "large": 600}
+    docs = []
+    for source, size in sizes.items():
+        for i in range(size):
+            words = [f"{rng.choice(WORDS)}{rng.randrange(99)}" for _ in range(40)]
+            value = "### ".join(words) if i < size * 2 // 5 else " ".join(words)
+            docs.append((i, value, "en", source, len(value), "", 0))
+    kept = quality.drop_low_quality(spark.createDataFrame(docs, SCHEMA)).select("source", "doc_id").collect()
+    assert {tuple(r) for r in kept} == {(s, i) for s, n in sizes.items() for i in range(n * 2 // 5, n)}
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = ["<p>é</p>", "same", "same", None, "", "same", "x" * 100_000, "last"]
     url = ["http://a.example.com/x?q=1#top", None, "https://a.example.com/x?q=1", "no url", "", "HTTP://User@B.Example.com:80/",
