@@ -33,8 +33,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Sources are cut or repeated to their target weights."""
-    return mix_documents(docs)
+    """Sources are cut or repeated to their target weights; texts aren't cut up for shards."""
+    return mix_documents(docs, shard_col=None)
 
 
 def token_output(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

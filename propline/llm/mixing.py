@@ -126,9 +126,13 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                  length_col: str = "n_chars") -> DataFrame:
-    """The mix as documents: what is taken of a text in one piece is a row, with
-    the document's other columns; a text taken twice gives its rows twice."""
+                  length_col: str = "n_chars", shard_col: str | None = "shard") -> DataFrame:
+    """The mix as documents: what an output shard takes of a text in one piece is
+    a row, with the document's other columns and the shard as ``shard_col``; a
+    text taken twice gives its words twice.
+
+    Without ``shard_col`` the mix isn't dealt to shards, and blocks that follow
+    each other in a text stay in one piece."""
     checkpoint_dir(docs.sparkSession)
     text = f"row.`{text_col}`"
     sized = docs.select(F.struct("*").alias("row")).selectExpr(
@@ -136,18 +140,24 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     sources = source_targets(sized.select("source", "size")).checkpoint()
     blocks = SPAN.format(BLOCK_WORDS)
     has = "coalesce(times[CAST({0} AS INT)].times, 0) >= t"
+    shard = "get(times[CAST({0} AS INT)].shards, t - 1)"
+    # Neighbouring blocks are one piece where this is equal.
+    same = shard if shard_col else f"({has})"
     first, last = f"i = start DIV {BLOCK_WORDS}", f"i = (stop - 1) DIV {BLOCK_WORDS}"
-    starts = f"filter({blocks}, i -> {has.format('i')} AND ({first} OR NOT {has.format('greatest(i - 1, 0)')}))"
-    ends = f"filter({blocks}, i -> {has.format('i')} AND ({last} OR NOT {has.format('least(i + 1, size(times) - 1)')}))"
+    starts = f"filter({blocks}, i -> {has.format('i')} AND ({first} OR NOT {same.format('i')} <=> {same.format('greatest(i - 1, 0)')}))"
+    ends = f"filter({blocks}, i -> {has.format('i')} AND ({last} OR NOT {same.format('i')} <=> {same.format('least(i + 1, size(times) - 1)')}))"
     runs = (f"flatten(transform(sequence(1, {MOST}), t -> zip_with({starts}, {ends}, (a, b) -> struct("
             f"CAST(greatest(start, a * {BLOCK_WORDS}) - start AS INT) AS skip, "
-            f"CAST(least(stop, (b + 1) * {BLOCK_WORDS}) - greatest(start, a * {BLOCK_WORDS}) AS INT) AS n))))")
+            f"CAST(least(stop, (b + 1) * {BLOCK_WORDS}) - greatest(start, a * {BLOCK_WORDS}) AS INT) AS n, "
+            f"{shard.format('a')} AS shard))))")
     # The words, each with the space behind it, are split off once per text.
     words = f"regexp_extract_all({text}, '[^{SPACE}]+[{SPACE}]*', 0)"
     cut = (f"flatten(transform(array({words}), w -> transform(runs, r -> "
-           f"array_join(slice(w, r.skip + 1, r.n), ''))))")
+           f"struct(array_join(slice(w, r.skip + 1, r.n), '') AS text, r.shard AS shard))))")
     pieces = (mixed(sized, sources).where("size > 0").selectExpr("row", "size", f"{runs} AS runs")
-              .selectExpr("row", f"explode(CASE WHEN forall(runs, r -> r.n = size) THEN transform(runs, r -> {text}) "
+              .selectExpr("row", f"explode(CASE WHEN forall(runs, r -> r.n = size) THEN transform(runs, r -> "
+                                 f"struct({text} AS text, r.shard AS shard)) "
                                  f"ELSE {cut} END) AS piece"))
-    replaced = {text_col: F.col("piece"), length_col: F.length("piece").cast("bigint")}
-    return pieces.select(*[replaced.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+    replaced = {text_col: F.col("piece.text"), length_col: F.length("piece.text").cast("bigint")}
+    return pieces.select(*[replaced.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns],
+                         *([F.col("piece.shard").alias(shard_col)] if shard_col else []))

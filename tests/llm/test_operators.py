@@ -237,23 +237,40 @@ def test_sources_reach_their_targets(spark, rows, docs, empty):
     sized = docs.selectExpr("source", f"{mixing.N_WORDS.format('text')} AS size")
     got = {r.source: r.target for r in mixing.source_targets(sized).collect()}
     assert got == pytest.approx(target)
-    mix = mixing.mix_documents(docs)
-    assert mix.columns == docs.columns
-    taken, own = Counter(), Counter()
-    for r in mix.collect():
-        taken[r.source] += len(r.text.split())
-        own[r.doc_id, r.source] += len(r.text.split())
-        assert r.n_chars == len(r.text)
-    for s in names:
-        assert abs(taken[s] - target[s]) <= 2 * mixing.BLOCK_WORDS
+    mix, dealt = mixing.mix_documents(docs, shard_col=None), mixing.mix_documents(docs)
+    assert mix.columns == docs.columns and dealt.columns == [*docs.columns, "shard"]
+    words = []
+    for some in (dealt, mix):
+        taken, own = Counter(), Counter()
+        for r in some.collect():
+            taken[r.source] += len(r.text.split())
+            own[r.doc_id, r.source] += len(r.text.split())
+            assert r.n_chars == len(r.text)
+        for s in names:
+            assert abs(taken[s] - target[s]) <= 2 * mixing.BLOCK_WORDS
+        words.append(own)
+    assert words[0] == words[1]
     size = Counter()
     for r in rows:
         size[r[0], r[3]] += len(re.findall(r"[^\x20\x09-\x0D]+", r[1] or ""))
     assert all(n <= 2 * size[k] for k, n in own.items())
-    assert sorted(map(str, mix.collect())) == sorted(map(str, mixing.mix_documents(docs.repartition(7)).collect()))
+    assert sorted(map(str, dealt.collect())) == sorted(map(str, mixing.mix_documents(docs.repartition(7)).collect()))
     assert mixing.mix_documents(empty).count() == 0
 
 
+def test_pieces_go_to_the_shards_drawn(spark, rows, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    often = Counter(r[0] for r in rows)
+    want = {r.doc_id: (r.taken, r.n_shards) for r in mixing.source_mix(spark, str(tmp_path)).collect() if r.taken}
+    words, shards = Counter(), defaultdict(set)
+    for r in mixing.mix_documents(docs).collect():
+        words[r.doc_id] += len(re.findall(r"[^\x20\x09-\x0D]+", r.text))
+        shards[r.doc_id].add(r.shard)
+    once = [i for i in words.keys() | want.keys() if often[i] == 1]
+    assert {i: (words[i], len(shards[i])) for i in once} == {i: want[i] for i in once}
+    assert set().union(*shards.values()) == set(range(mixing.SHARDS))
+
+
 def test_token_files_round_trip(spark, rows, docs, empty):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(token_files.default_tokenizer())
