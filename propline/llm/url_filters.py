@@ -25,21 +25,27 @@ from propline.sources.store import checkpoint_dir
 ACTIONS = ("block", "allow", "remove")
 
 
+def page_key(url) -> F.Column:
+    """Key of a URL with its query; a slash at its end doesn't count."""
+    return F.rtrim(F.regexp_replace(url_key(url), r"^([^)]*\))\?", "$1/?"), F.lit("/"))
+
+
 def listed_key(pattern) -> F.Column:
-    """Key of a list pattern: ``example.com`` (with its subdomains) or
-    ``example.com/path`` (with all below it)."""
+    """Key of a list pattern: ``example.com`` (with its subdomains),
+    ``example.com/path`` (with all below it) or ``example.com/path?id=3`` (with
+    this query only)."""
     url = F.concat(F.lit("//"), pattern)
-    return F.when(F.instr(pattern, "/") > 0, F.rtrim(url_key(url), F.lit("/"))).otherwise(reversed_host(url))
+    return F.when(pattern.rlike("[/?]"), page_key(url)).otherwise(reversed_host(url))
 
 
 def keys_above(url) -> F.Column:
-    """All keys that could list a URL, from its top domain to its full path."""
+    """All keys that could list a URL, from its top domain to its full path and query."""
     labels, path = F.split(reversed_host(url), ","), F.regexp_replace(url_key(url), r"^[^)]*\)|\?.*$", "")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.slice(labels, 1, n), ","))
     parts = F.filter(F.split(path, "/"), lambda p: p != "")
     paths = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.concat(
         reversed_host(url), F.lit(")"), F.array_join(F.transform(F.slice(parts, 1, n), lambda p: F.concat(F.lit("/"), p)), "")))
-    return F.array_distinct(F.concat(domains, paths))
+    return F.array_distinct(F.concat(domains, paths, F.array(page_key(url))))
 
 
 def validity(entries: DataFrame) -> DataFrame:

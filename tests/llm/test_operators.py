@@ -302,13 +302,16 @@ def test_url_decisions_follow_the_list_of_the_day(spark):
     day = datetime.date
     entries = [("example.com", "block", day(2024, 1, 10)), ("example.com", "remove", day(2024, 3, 1)),
                ("example.com", "allow", day(2024, 3, 1)), ("shop.example.com/sale", "block", day(2024, 2, 1)),
-               ("example.com", "block", day(2025, 7, 1)), (None, "block", day(2024, 1, 1)), ("example.org", "block", None)]
+               ("example.com", "block", day(2025, 7, 1)), (None, "block", day(2024, 1, 1)), ("example.org", "block", None),
+               ("example.net/page?id=3", "block", day(2024, 1, 1)), ("example.net?u=a/", "block", day(2024, 1, 1))]
     asked = [("http://www.example.com/", day(2024, 1, 9), "none"), ("http://www.example.com/", day(2024, 1, 10), "block"),
              ("http://example.com", day(2024, 2, 29), "block"), ("http://example.com", day(2024, 3, 1), "allow"),
              ("https://shop.example.com/sale/1?x=2", day(2024, 5, 5), "block"), ("https://shop.example.com/sales", day(2024, 5, 5), "allow"),
              ("http://example.com", day(2025, 8, 1), "block"), ("http://notexample.com", day(2025, 8, 1), "none"),
              ("http://example.org", day(2025, 8, 1), "none"), (None, day(2025, 8, 1), "none"), ("http://example.com", None, "none"),
-             ("http://example.com", day(2025, 8, 1), "block")]
+             ("http://example.com", day(2025, 8, 1), "block"), ("http://example.net/page?id=3#top", day(2024, 5, 5), "block"),
+             ("http://example.net/page?id=4", day(2024, 5, 5), "none"), ("http://example.net/page", day(2024, 5, 5), "none"),
+             ("http://example.net/?u=a/", day(2024, 5, 5), "block"), ("http://example.net/", day(2024, 5, 5), "none")]
     captures = spark.createDataFrame([(u, d, w, 1) for u, d, w in asked], "url string, fetched_at date, want string, key int")
     listed = spark.createDataFrame(entries, "pattern string, action string, listed_on date")
     got = url_filters.judge(captures, listed).collect()
