@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
 import zlib
 from array import array
@@ -42,7 +43,7 @@ BLOCK = 1 << 16
 TRAILER = "<8sIqqq"
 MAGIC = b"TOKENS01"
 NO_ID = -(1 << 63)
-CACHED_PIECES = 400_000
+CACHED_WORDS = 300_000
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:
@@ -136,88 +137,69 @@ class Reader:
             yield None if doc_id == NO_ID else doc_id, start, held[start - base:end - base]
 
 
+# How byte-level tokenizers split a text into words, numbers, marks and spaces, for
+# texts in Latin script; other characters, spaces aside, take the library's way.
+LETTERS, DIGITS = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾"
+SPLIT = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[{DIGITS}]+| ?[^\s{LETTERS}{DIGITS}]+|\s+(?!\S)|\s+")
+OTHER = re.compile("[^\t\n\r -~¡-ɏ]")
+# Byte-level vocabularies write a byte as its Latin-1 letter if that is visible,
+# else as the next letter from U+0100 on.
+HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(HIDDEN)}
+
+
+class Words(dict):
+    """The ids of words met lately; others are encoded when they are looked up.
+
+    Words are kept in two generations.  When the younger one is full it becomes
+    the older one, from which words that are met again come back; so common
+    words stay, and rare ones are dropped."""
+
+    def __init__(self, model, older: dict):
+        super().__init__()
+        self.model, self.older = model, older
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            letters = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
+        self[word] = ids
+        return ids
+
+
 class Encoder:
-    """A tokenizer that remembers the pieces it has met.
+    """A tokenizer that remembers the words it has met.
 
-    With a byte-level split pattern, a space before a visible character always
-    starts a new piece.  So a text's ids are those of its space-separated pieces
-    one after the other, and a piece met before costs a look-up.  In a new piece,
-    line breaks, words and the punctuation behind them are separate tokens, which
-    the tokenizer's model encodes each.  Whatever is written otherwise, texts with
-    special tokens, and other kinds of tokenizer take the library's whole way.
+    Byte-level tokenizers split a text by a fixed pattern and encode each part
+    alone, so a word met before costs a look-up.  Texts with special tokens or in
+    other scripts, and other kinds of tokenizer take the library's whole way.
 
     One instance serves all tasks of a worker."""
 
     def __init__(self, definition: str):
         parts = json.loads(definition)
         split = parts.get("pre_tokenizer") or {}
-        self.by_piece = (split.get("type") == "ByteLevel" and not split.get("add_prefix_space")
-                         and split.get("use_regex", True) and not parts.get("normalizer")
-                         and not parts["model"].get("dropout"))
+        self.by_word = (split.get("type") == "ByteLevel" and not split.get("add_prefix_space")
+                        and split.get("use_regex", True) and not parts.get("normalizer")
+                        and not parts["model"].get("dropout"))
         self.special = [t["content"] for t in parts.get("added_tokens", [])]
         ids = chain(parts["model"]["vocab"].values(), (t["id"] for t in parts.get("added_tokens", [])))
         self.width = max(1, int(max(ids)).bit_length())
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark fills the cores
         self.tokenizer = Tokenizer.from_str(definition)
-        self.model, self.pieces, self.words = self.tokenizer.model, {}, {}
+        self.words = Words(self.tokenizer.model, {})
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(self.piecewise(text) or self.whole(text), "<u4")
+        if not self.by_word or OTHER.search(text) or any(s in text for s in self.special):
+            return np.frombuffer(self.whole(text), "<u4")
+        if len(self.words) >= CACHED_WORDS:
+            self.words = Words(self.tokenizer.model, dict(self.words))
+        return np.frombuffer(b"".join(map(self.words.__getitem__, SPLIT.findall(text))), "<u4")
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def piecewise(self, text: str) -> bytes | None:
-        if not self.by_piece or any(s in text for s in self.special):
-            return None
-        head, *pieces = text.split(" ")
-        known = self.pieces
-        head = self.piece(head) if head else b""
-        try:
-            return head + b"".join(map(known.__getitem__, pieces))
-        except KeyError:
-            pass
-        if len(known) > CACHED_PIECES:
-            known.clear()
-            self.words.clear()
-        for p in pieces:
-            if p not in known:
-                if not p or p[0].isspace():
-                    return None
-                known[p] = self.piece(f" {p}")
-        return head + b"".join(map(known.__getitem__, pieces))
-
-    def piece(self, piece: str) -> bytes:
-        out = []
-        for i, line in enumerate(piece.split("\n")):
-            word = line.rstrip(PUNCTUATION)
-            if not line or not (word.isalpha() or i == 0 and word[:1] == " " and (word == " " or word[1:].isalpha())):
-                return self.whole(piece)
-            # A space belongs to what follows it, be it a word or punctuation.
-            tokens = [line] if word == " " else [word, line[len(word):]]
-            for token in ["\n", *tokens] if i else tokens:
-                if token:
-                    ids = self.words.get(token)
-                    if ids is None:
-                        ids = self.words[token] = self.word(token)
-                    out.append(ids)
-        return b"".join(out)
-
-    def word(self, token: str) -> bytes:
-        if token[1:].isascii() and token[1:].isalpha() and token[0] == " ":
-            letters = SPACE + token[1:]
-        else:
-            letters = token.encode().decode("latin-1").translate(BYTE_LETTERS)
-        return array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
-
-
-PUNCTUATION = ".,!?;:|*#$%&"
-# Byte-level vocabularies write a byte as its Latin-1 letter if that is visible,
-# else as the next letter from U+0100 on.
-HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
-BYTE_LETTERS = {b: 256 + i for i, b in enumerate(HIDDEN)}
-SPACE = chr(BYTE_LETTERS[ord(" ")])
-
 
 def write_tokens(docs: DataFrame, tokenizer: str, folder: str, id_col: str = "doc_id", text_col: str = "text",
                  end_id: int = 0) -> DataFrame:

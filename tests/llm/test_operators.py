@@ -284,11 +284,18 @@ def test_token_files_round_trip(spark, rows, docs, empty):
     assert token_files.encode_documents(empty).count() == 0
 
 
-@pytest.mark.parametrize("value", ["a  b", "a \nb", " a", "<|endoftext|> a\n <|endoftext|>", "don't 's", "x\u0085 y", "a\x1c b", "² 3a"])
-def test_pieces_give_the_ids_of_the_whole_text(value):
+def test_words_give_the_ids_of_the_whole_text(monkeypatch):
+    """Made-up texts of letters, digits, marks and spaces of all kinds, with a cache that is often full."""
+    monkeypatch.setattr(token_files, "CACHED_WORDS", 50)
     with open(token_files.default_tokenizer(), encoding="utf-8") as source:
         encoder = token_files.Encoder(source.read())
-    assert encoder.encode(value).tobytes() == encoder.whole(value)
+    rng = random.Random(4)
+    parts = [*"aZéßªº²½ɏĀ0 9'_.#×÷", "  ", " \n", "\n", "\t", "\r", "'s", " 'll", "don't", "the", " walks", "x\u0085", "\x1c", "\u00a0",
+             "\u00ad", "<|endoftext|>", "кот", "東京", "😀", "e\u0301"]
+    values = ["".join(rng.choice(parts[:35] if i % 3 else parts) for _ in range(rng.randrange(1, 30))) for i in range(5000)]
+    for value in values:
+        assert encoder.encode(value).tobytes() == encoder.whole(value), repr(value)
+    assert len(encoder.words) + len(encoder.words.older) < 250
 
 
 @pytest.mark.parametrize("width", [1, 3, 16, 17, 31, 32])
