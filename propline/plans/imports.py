@@ -5,13 +5,16 @@ matching file is waiting or when no row loads, and it writes the new staging
 rows to a new version folder that becomes current only after the write has
 committed, so a failed run leaves the previous rows in place.  Loaded
 deliveries, keyed by (path, size, modification time), go to a ledger so a
-rerun does not load them again; the incremental ingest uses the same ledger
-as its commit record.
+rerun does not load them again.  Incremental loads may overlap: they commit
+through a log, and a run leaves out what another one loaded meanwhile.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import time
+import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,7 +24,7 @@ from propline.operators.cleaning import (CONTACTS, FEEDS, LEASES, UNITS, FeedSpe
                                          feed_name, file_name, declared_fields, is_blank_line, pad_or_cut, split_fields,
                                          to_staging)
 from propline.operators.quality import check_lengths
-from propline.sources import store
+from propline.sources import commits, store
 from propline.sources.audit import RunAudit, read_audit
 from propline.sources.feeds import data_lines, feed_deliveries_of, latest_deliveries, read_feed_files
 from propline.sources.tables import read_table
@@ -107,9 +110,14 @@ def new_deliveries(spark: SparkSession, lines: DataFrame, target: str) -> DataFr
 
 
 def import_feed(spark: SparkSession, lines: DataFrame, spec: FeedSpec, target: str,
-                audit_dir: str | None = None, run_id: str | None = None) -> DataFrame:
+                audit_dir: str | None = None, run_id: str | None = None, name: str | None = None,
+                reload: bool = False, on_written: Callable[[], None] | None = None) -> DataFrame:
     """Load one feed into its staging table as a full refresh.
 
+    With ``name``, SQL users find the table under that name in the catalog; see
+    ``store.point_name``.  ``reload`` takes deliveries that were loaded before, too.
+    ``on_written`` is called when the rows are written but not yet published.
+
     ``lines``: raw feed lines (file_path, file_size, modified_at, line_no, line).
     Only the newest delivery of each path counts; the header of each file and
     blank lines are skipped.  Returns the published staging table."""
@@ -117,7 +125,7 @@ def import_feed(spark: SparkSession, lines: DataFrame, spec: FeedSpec, target: s
     audit.started(f"start {spec.name} import into {target}")
     try:
         feed = feed_deliveries_of(lines, spec, csv_only=True)
-        feed = new_deliveries(spark, latest_deliveries(feed), target)
+        feed = latest_deliveries(feed) if reload else new_deliveries(spark, latest_deliveries(feed), target)
         # One pass counts the waiting files' lines (headers included) and the
         # data rows while it writes the new version.
         seen = Observation(f"load_{spec.name}_{time.time_ns()}")
@@ -135,8 +143,12 @@ def import_feed(spark: SparkSession, lines: DataFrame, spec: FeedSpec, target: s
         if loaded == 0:
             store.remove_own(spark, version)
             raise NoRowsLoaded(f"no data rows in the {spec.prefix} files")
+        if on_written:
+            on_written()
         deliveries = feed.select(*DELIVERY).distinct()
-        store.touch(spark, f"{version}/_PUBLISHED")
+        store.mark_published(spark, version)
+        if name:
+            store.point_name(spark, name, version)
         (deliveries.withColumn("loaded_at", F.lit(time.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"))
          .write.mode("append").parquet(ledger_dir(target)))
         audit.succeeded(loaded)
@@ -174,6 +186,35 @@ def import_leases(spark: SparkSession, root: str, target: str | None = None) ->
     return _import(spark, root, LEASES, target)
 
 
+def staging_during_refresh(spark: SparkSession, root: str, name: str | None = None, target: str | None = None,
+                           since: dt.datetime = dt.datetime(2026, 1, 1)) -> DataFrame:
+    """What a SQL user who counts the unit staging table by name sees while it is
+    loaded: after a first load of the deliveries before ``since``, during and after a
+    load of all, and after one that finds no file and fails."""
+    target = target or store.new_run_dir(spark, "named_staging")
+    name = name or f"staging_units_{uuid.uuid4().hex[:8]}"
+    lines = read_table(spark, root, "feed_lines")
+    empty = spark.createDataFrame([], ", ".join(f"{c} string" for c in UNITS.columns))
+    store.point_name(spark, name, store.publish(empty, target))
+    seen = []
+
+    def look() -> None:
+        counts = spark.sql(f"SELECT Property_Code, count(*) AS row_count FROM {name} GROUP BY Property_Code")
+        seen.append(counts.select(F.lit(len(seen) + 1).alias("moment"), "*").checkpoint())
+
+    store.checkpoint_dir(spark)
+    for some, during in ((lines.where(F.col("modified_at") < F.lit(since)), None), (lines, look), (lines.where("false"), None)):
+        try:
+            import_feed(spark, some, UNITS, target, name=name, reload=True, on_written=during)
+        except (FeedNotFound, NoRowsLoaded):
+            pass  # the table stays as it was
+        look()
+    result = seen[0]
+    for counts in seen[1:]:
+        result = result.union(counts)
+    return result
+
+
 # ---------------------------------------------------------------- incremental ingest
 
 STAGED_COLUMNS = ["feed", "file_path", "modified_at", "line_no", "fields"]
@@ -188,40 +229,87 @@ def staged_rows(lines: DataFrame) -> DataFrame:
             .select(*STAGED_COLUMNS, "file_size"))
 
 
+def commit_log(target: str) -> str:
+    return f"{target}/_commits"
+
+
+def read_batches(spark: SparkSession, folder: str, batches: list[str], columns: str) -> DataFrame:
+    """The rows of these batches of a folder, which is partitioned by ``batch_id``."""
+    paths = [f"{folder}/batch_id={b}" for b in batches]
+    if not paths:
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).option("basePath", folder).parquet(*paths)
+
+
+STAGED_SCHEMA = "feed string, file_path string, modified_at timestamp_ntz, line_no int, fields array<string>"
+LEDGER_SCHEMA = "file_path string, file_size bigint, modified_at timestamp_ntz, loaded_at timestamp_ntz"
+
+
 def read_staged(spark: SparkSession, target: str) -> DataFrame:
-    """Committed staged rows: those whose delivery the ledger records for their
-    batch.  Of a batch whose ledger entries were written in part, the other
-    deliveries load again later and must not count twice."""
-    ledger = read_ledger(spark, target)
-    staged_path = f"{target}/staged"
-    if ledger is None or not store.path_exists(spark, staged_path):
-        return spark.createDataFrame([], "feed string, file_path string, modified_at timestamp_ntz, "
-                                         "line_no int, fields array<string>")
-    return (spark.read.parquet(staged_path).join(ledger, ["batch_id", *DELIVERY], "left_semi")
-            .select(*STAGED_COLUMNS))
+    """Rows of all committed batches."""
+    return read_batches(spark, f"{target}/staged", commits.committed(spark, commit_log(target)), STAGED_SCHEMA).select(*STAGED_COLUMNS)
+
+
+def read_loaded(spark: SparkSession, target: str) -> DataFrame:
+    """The deliveries of all committed batches."""
+    return read_batches(spark, ledger_dir(target), commits.committed(spark, commit_log(target)), LEDGER_SCHEMA).select(*LEDGER_COLUMNS)
+
+
+LEDGER_COLUMNS = [*DELIVERY, "loaded_at"]
+
+
+class Increment:
+    """One run of an incremental load: the rows of deliveries that weren't loaded
+    when it began.  They are written at once and become visible with ``commit``;
+    a run that stops before leaves no trace for readers.
+
+    A delivery counts as loaded even if it has no data lines."""
+
+    def __init__(self, spark: SparkSession, lines: DataFrame, target: str):
+        self.spark, self.target = spark, target
+        store.checkpoint_dir(spark)
+        loaded = commits.committed(spark, commit_log(target))
+        self.seen = len(loaded)
+        known = read_batches(spark, ledger_dir(target), loaded, LEDGER_SCHEMA).select(*DELIVERY)
+        feeds = feed_deliveries_of(lines)
+        deliveries = feeds.select(*DELIVERY).distinct().join(known, DELIVERY, "left_anti")
+        self._write(deliveries, staged_rows(lines))
+
+    def _write(self, deliveries: DataFrame, rows: DataFrame) -> None:
+        self.batch = f"b{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
+        now = F.lit(time.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+        self.deliveries = deliveries.select(*DELIVERY).checkpoint()
+        self.count = self.deliveries.count()
+        if self.count:
+            rows.join(self.deliveries, DELIVERY, "left_semi").write.parquet(f"{self.target}/staged/batch_id={self.batch}")
+            self.deliveries.withColumn("loaded_at", now).write.parquet(f"{ledger_dir(self.target)}/batch_id={self.batch}")
+
+    def commit(self) -> tuple[int, int]:
+        """Make the rows visible; returns how many deliveries this run loaded and
+        how many of its own another run had loaded meanwhile."""
+        late = 0
+        while self.count:
+            if commits.try_commit(self.spark, commit_log(self.target), self.seen + 1, self.batch):
+                break
+            # Another run was faster: leave its deliveries out and try the next number.
+            news = commits.committed(self.spark, commit_log(self.target), self.seen)
+            self.seen += len(news)
+            theirs = read_batches(self.spark, ledger_dir(self.target), news, LEDGER_SCHEMA).select(*DELIVERY)
+            left = self.deliveries.join(theirs, DELIVERY, "left_anti").checkpoint()
+            taken = self.count - left.count()
+            if taken:
+                late += taken
+                old = [f"{folder}/batch_id={self.batch}" for folder in (f"{self.target}/staged", ledger_dir(self.target))]
+                self._write(left, self.spark.read.schema(f"{STAGED_SCHEMA}, file_size bigint").parquet(old[0]))
+                for path in old:
+                    store.remove_own(self.spark, path)
+        return self.count, late
 
 
 def ingest_increment(spark: SparkSession, lines: DataFrame, target: str) -> int:
-    """Append the rows of deliveries not loaded before; returns the batch's
-    number of deliveries.
-
-    Rows go to ``staged/batch_id=<id>`` first and the ledger entries last; a
-    batch without ledger entries (a run stopped midway) is invisible to
-    readers and its deliveries load again on the next run."""
-    rows = new_deliveries(spark, staged_rows(lines), target)
-    deliveries = rows.select(*DELIVERY).distinct()
-    batch_id = f"b{time.time_ns():020d}"
-    deliveries = deliveries.checkpoint()
-    n = deliveries.count()
-    if n == 0:
-        return 0
-    (rows.join(deliveries, DELIVERY, "left_semi")
-     .withColumn("batch_id", F.lit(batch_id))
-     .write.mode("append").partitionBy("batch_id").parquet(f"{target}/staged"))
-    (deliveries.withColumn("batch_id", F.lit(batch_id))
-     .withColumn("loaded_at", F.lit(time.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"))
-     .write.mode("append").parquet(ledger_dir(target)))
-    return n
+    """Append the rows of deliveries not loaded before; returns how many
+    deliveries this run loaded.  Runs may overlap: each delivery loads once."""
+    return Increment(spark, lines, target).commit()[0]
 
 
 def incremental_feed_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -231,6 +319,55 @@ def incremental_feed_ingest(spark: SparkSession, root: str, target: str | None =
     return read_staged(spark, target)
 
 
+def overlapping_feed_loads(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Two loads of the same deliveries that both begin before either ends.  Per
+    delivery: its rows in the staged table, and how often the ledger names it."""
+    target = target or store.new_run_dir(spark, "overlapping_loads")
+    lines = read_table(spark, root, "feed_lines")
+    runs = [Increment(spark, lines, target), Increment(spark, lines, target)]
+    for run in runs:
+        run.commit()
+    staged = read_staged(spark, target).groupBy("file_path", "modified_at").agg(F.count("*").alias("staged_rows"))
+    ledger = read_loaded(spark, target).groupBy(*DELIVERY).agg(F.count("*").alias("ledger_entries"))
+    return ledger.join(staged, ["file_path", "modified_at"], "left").select(
+        feed_name(F.col("file_path")).alias("feed"), *DELIVERY, F.coalesce("staged_rows", F.lit(0)).alias("staged_rows"), "ledger_entries")
+
+
+# ---------------------------------------------------------------- typed rows
+
+# Spaces around values are dropped and empty ones are NULL.  Per column its type, what
+# its text must match, and the value that it stands for.
+UNIT_TYPES = {
+    **{code: ("string", f"length({code}) <= 50", code) for code in ("Property_Code", "Floor_code", "Unit_Code")},
+    "SQFT": ("int", "SQFT RLIKE '^0*[0-9]{1,10}$' AND CAST(SQFT AS DECIMAL(38,0)) <= 2147483647", "SQFT"),
+    "Exclude": ("boolean", "upper(Exclude) IN ('Y', 'N')", "upper(Exclude) = 'Y'"),
+}
+
+
+def typed_columns(rows: DataFrame, types: dict[str, tuple[str, str, str]]) -> DataFrame:
+    """All-text columns by their declared types.  A value that breaks its rule is
+    NULL and ``failed_columns`` names its column; ``original`` keeps the row's text."""
+    others = [F.col(c) for c in rows.columns if c not in types]
+    texts = rows.select(*others, F.struct(*types).alias("original"),
+                        *[F.expr(f"nullif(trim(BOTH ' ' FROM {c}), '')").alias(c) for c in types])
+    failed = ", ".join(f"CASE WHEN NOT ({rule}) THEN '{c}' END" for c, (_, rule, _) in types.items())
+    return texts.select(*others, "original", *[F.expr(f"CASE WHEN {rule} THEN CAST({value} AS {kind}) END").alias(c)
+                                               for c, (kind, rule, value) in types.items()],
+                        F.expr(f"array_compact(array({failed}))").alias("failed_columns"))
+
+
+def typed_unit_rows(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The unit feed's rows with typed columns.  Rows with failed columns also go to
+    the quarantine table, with their original text."""
+    keys = ["file_path", "modified_at", "line_no"]
+    names = list(UNIT_TYPES)
+    staged = incremental_feed_ingest(spark, root, target).where(F.col("feed") == UNITS.name)
+    typed = typed_columns(staged.select(*keys, *[F.get("fields", F.lit(i)).alias(c) for i, c in enumerate(names)]), UNIT_TYPES)
+    store.publish(typed.where("size(failed_columns) > 0").select(*keys, "original.*", "failed_columns"),
+                  store.workspace(spark, "quality", "rejected_units"))
+    return typed.select(*keys, *names, "failed_columns")
+
+
 CSV_COLUMNS = ["feed", "file_name", "fields"]
 
 

@@ -125,3 +125,11 @@ def published_version(spark: SparkSession, table_dir: str) -> str:
 
 def read_current(spark: SparkSession, table_dir: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(published_version(spark, table_dir))
+
+
+def point_name(spark: SparkSession, name: str, version: str) -> None:
+    """Let SQL queries find this version of a table under ``name``: a view in the
+    session's catalog, replaced in one step.  Queries that have begun go on
+    reading the version they began with."""
+    path = version.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
