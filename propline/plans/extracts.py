@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from propline.functions.dates import blank_not_set, date_only, format_timestamp_or_blank, is_set
 from propline.functions.labels import yes_no
+from propline.functions.session import register_functions
 from propline.functions.text import clean_text, flatten_whitespace, quote_text, scrub_text, truncate_text
 from propline.operators import rollups as R
 from propline.plans import params as P
@@ -392,3 +393,20 @@ def company_order_snapshot(spark: SparkSession, root: str, out_dir: str | None =
     return read_snapshot(spark, path).select(
         F.lit(as_of.date()).alias("export_date"), col("WorkOrderId").cast("bigint").alias("WorkOrderId"),
         *[F.coalesce(col(t), F.lit("")).alias(t) for t in texts], col("DateScheduled").cast("timestamp_ntz").alias("DateScheduled"))
+
+
+# Notes of a company's work orders, with the functions that ``register_functions`` offers.
+ORDER_NOTES_QUERY = """
+SELECT DISTINCT h.WoHistoryId, h.WorkOrderId, o.DisplayId, h.WoHistoryEvent,
+       export_timestamp(h.WoHistoryDate) AS EventDate, export_timestamp(o.DateWorkCompleted) AS DateCompleted,
+       clean_text(h.WoHistoryDetail) AS Note
+FROM wo_history h JOIN work_orders o ON o.WorkOrderId = h.WorkOrderId
+WHERE o.CompanyId = :company_id AND rtrim(h.WoHistoryDetail) != ''
+"""
+
+
+def work_order_notes_export(spark: SparkSession, root: str, company_id: int = P.COMPANY_ID) -> DataFrame:
+    """All notes in a company's event log, as its SQL users export them."""
+    register_functions(spark)
+    register_views(spark, root, ["work_orders", "wo_history"])
+    return spark.sql(ORDER_NOTES_QUERY, args={"company_id": company_id})

@@ -17,6 +17,7 @@ from propline.plans import params as P
 from propline.plans.extracts import contact_extract_typed, tr_extract_typed, with_tr_defaults
 from propline.plans.workorders import PM_EXTRACT_COLUMNS, pm_extract_typed
 from propline.sources import store
+from propline.sources.single_files import write_single_files
 from propline.sources.sinks import write_by_company
 from propline.sources.tables import read_table
 
@@ -42,3 +43,30 @@ def publish_company_extracts(spark: SparkSession, root: str, out_dir: str | None
             "CompanyId", F.lit(name).alias("extract"), F.lit(as_of.date()).alias("export_date"), "row_count")
         published = counts if published is None else published.union(counts)
     return published
+
+
+BARE = ("ContactFirstName", "ContactLastName")
+
+
+def deliver_contact_files(spark: SparkSession, root: str, out_dir: str | None = None, as_of: dt.datetime = P.AS_OF) -> DataFrame:
+    """Each company's contact extract as the one CSV file that the customer gets:
+    header, then a line per row by ``FirstContactId``.  Text is quoted, first and last
+    names aside, and never escaped.  Returns the lines of all files.
+
+    The files lie in a version folder below ``<out_dir>/export_date=<day>``, which counts
+    once it is marked as published."""
+    store.checkpoint_dir(spark)
+    out_dir = (out_dir or store.new_run_dir(spark, "deliveries")).rstrip("/")
+    t = {n: read_table(spark, root, n) for n in ("contacts", "tenants", "areas", "leases")}
+    typed = contact_extract_typed(t["contacts"], t["tenants"], t["areas"], t["leases"], None, as_of)
+    names = [c for c in typed.columns if c not in ("CompanyId", "FirstContactId")]
+    quoted = {name for name, kind in typed.dtypes if kind == "string"} - set(BARE)
+    values = [F.concat(F.lit('"'), F.col(c), F.lit('"')) if c in quoted else F.col(c).cast("string") for c in names]
+    rows = typed.select("CompanyId", "FirstContactId", F.concat_ws(",", *[F.coalesce(v, F.lit("")) for v in values]).alias("line"))
+    headers = t["tenants"].select("CompanyId").distinct().select(
+        "CompanyId", F.lit(None).cast("long").alias("FirstContactId"), F.lit(",".join(names)).alias("line"))
+    file = F.concat(F.lit("Contact_"), "CompanyId", F.lit(f"_{as_of:%Y-%m-%d}.csv"))
+    version = store.new_version(f"{out_dir}/export_date={as_of:%Y-%m-%d}")
+    lines = write_single_files(headers.union(rows).withColumn("file", file), ["FirstContactId"], version)
+    store.mark_published(spark, version)
+    return lines.select(F.regexp_extract("file", "_([0-9-]+)_", 1).cast("long").alias("CompanyId"), "line_no", "line")
