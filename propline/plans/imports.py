@@ -399,6 +399,16 @@ def import_csv_folder(spark: SparkSession, files: str, target: str | None = None
         audit.flush()
 
 
+def import_mixed_folder(spark: SparkSession, files: str, target: str | None = None) -> DataFrame:
+    """As ``import_csv_folder`` for files in different text encodings; adds the
+    ``encoding`` found for each row's file."""
+    target = target or store.table_dir(spark, "staged_csv_files")
+    import_csv_folder(spark, files, target)
+    found = read_feed_files(spark, files).where("line_no = 1").select("file_path", "encoding")
+    return read_staged(spark, target).join(found, "file_path").withColumn("file_name", file_name(F.col("file_path"))) \
+        .select("feed", "file_name", "encoding", "fields")
+
+
 def run_audit_log(spark: SparkSession, root: str, workspace_dir: str | None = None) -> DataFrame:
     """Run the three imports into one workspace and return its run audit.
 

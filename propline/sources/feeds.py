@@ -1,8 +1,8 @@
 """Feed sources: the drop-folder line table, or CSV files read directly.
 
-Both produce rows of (file_path, file_size, modified_at, line_no, line) for
-*data* lines: the header of every file is skipped (per file, not once per
-run) and lines that are empty after trailing white space are dropped.
+Both produce rows of (file_path, file_size, modified_at, line_no, line), with
+which ``data_lines`` skips the header of every file and lines that are empty
+after trailing white space.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propline.operators.cleaning import FeedSpec, feed_name, file_name, is_blank_line
+from propline.sources.encodings import file_lines
 
 
 def feed_deliveries_of(lines: DataFrame, spec: FeedSpec | None = None, csv_only: bool = False) -> DataFrame:
@@ -25,8 +26,8 @@ def feed_deliveries_of(lines: DataFrame, spec: FeedSpec | None = None, csv_only:
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
-    """Drop each delivery's header (line 1) and blank lines.  Lines read from
-    files directly carry no number; their reader has dropped the headers."""
+    """Drop each delivery's header (line 1) and blank lines.  Lines without a
+    number, which some tables hold, are no headers."""
     body = F.coalesce(F.col("line_no") > 1, F.lit(True))
     return lines.where(body & ~is_blank_line(F.col("line")))
 
@@ -41,30 +42,27 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
 
 
 def read_feed_files(spark: SparkSession, glob: str) -> DataFrame:
-    """Read CSV files matching ``glob`` as raw data lines, in parallel.
+    """All lines of the text files matching ``glob``, numbered from 1 and with the
+    ``encoding`` found for their file.
 
-    The CSV reader drops the header of every file and skips empty lines; no
-    quote or separator handling is applied, so cleaning sees the raw line.
-    Files have no line numbers here; ``line_no`` is NULL."""
-    return _raw_lines(spark.read, glob)
+    Files are read in parallel.  No quote or separator handling is applied, so
+    cleaning sees the raw line."""
+    return file_lines(_listed(spark.read, glob))
 
 
 def stream_feed_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The same lines as a stream of files arriving anywhere below ``folder``,
     whatever their time stamp."""
-    reader = spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", "36500d")
-    return _raw_lines(reader.option("maxFilesPerTrigger", max_files) if max_files else reader, folder)
-
-
-def _raw_lines(reader, path: str) -> DataFrame:
-    raw = (reader.schema("line string").option("header", True).option("sep", "\u0001")
-           .option("quote", "").option("escape", "").option("ignoreLeadingWhiteSpace", False)
-           .option("ignoreTrailingWhiteSpace", False).csv(path))
-    return (raw.select(F.col("_metadata.file_path").alias("file_path"),
-                       F.col("_metadata.file_size").alias("file_size"),
-                       F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
-                       F.lit(None).cast("int").alias("line_no"), F.coalesce("line", F.lit("")).alias("line"))
-            .where(~is_blank_line(F.col("line"))))
+    reader = (spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", "36500d")
+              .schema("path string, modificationTime timestamp, length bigint, content binary"))
+    return file_lines(_listed(reader.option("maxFilesPerTrigger", max_files) if max_files else reader, folder))
+
+
+def _listed(reader, path: str) -> DataFrame:
+    """The files themselves; Spark doesn't read what isn't selected, their content."""
+    return reader.format("binaryFile").load(path).select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("length").alias("file_size"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"))
 
 
 def read_feed_records(spark: SparkSession, glob: str, spec) -> DataFrame:

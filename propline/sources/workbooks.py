@@ -13,7 +13,6 @@ import io
 import re
 import sys
 import zipfile
-from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -21,6 +20,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propline.sources.number_formats import cell_formats, shown
+
 # The parser runs in Python workers; ship it by value so executors need not
 # have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -49,19 +50,18 @@ def _csv_cell(value: str) -> str:
     return value
 
 
-def _plain(number: str) -> str:
-    """A number without exponent and trailing zeros."""
-    return format(Decimal(number).normalize(), "f")
-
-
-def _covered(sheet: ET.Element) -> set[tuple[int, int]]:
-    """(row, column) of the cells that a merged cell hides."""
-    hidden = set()
+def _merged(sheet: ET.Element) -> list[tuple[int, int, int, int]]:
+    """(top, left, bottom, right) of the merged ranges."""
+    ranges = []
     for merged in sheet.iter(f"{{{NS['m']}}}mergeCell"):
         first, last = (merged.get("ref").split(":") * 2)[:2]
-        top, left, bottom, right = _row_number(first), _column_index(first), _row_number(last), _column_index(last)
-        hidden |= {(r, c) for r in range(top, bottom + 1) for c in range(left, right + 1)} - {(top, left)}
-    return hidden
+        ranges.append((_row_number(first), _column_index(first), _row_number(last), _column_index(last)))
+    return ranges
+
+
+def _text(item: ET.Element) -> str:
+    """Text of a string and its runs; reading guides above it are left out."""
+    return "".join(t.text or "" for part in (item, *item.findall("m:r", NS)) for t in part.findall("m:t", NS))
 
 
 def first_sheet_rows(content: bytes) -> list[list[str]]:
@@ -70,7 +70,8 @@ def first_sheet_rows(content: bytes) -> list[list[str]]:
 
 
 def numbered_rows(content: bytes) -> list[tuple[int, list[str]]]:
-    """Rows of the first worksheet that the file holds, with their numbers."""
+    """Rows of the first worksheet that the file holds, with their numbers.  Numbers
+    with a format are shown as a spreadsheet shows them."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         wb = ET.fromstring(z.read("xl/workbook.xml"))
         sheet = wb.find("m:sheets/m:sheet", NS)
@@ -78,32 +79,40 @@ def numbered_rows(content: bytes) -> list[tuple[int, list[str]]]:
         rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
         target = next(r.get("Target") for r in rels.findall("pr:Relationship", NS) if r.get("Id") == rel_id)
         part = target.lstrip("/") if target.startswith("/") else f"xl/{target}"
-        shared = []
+        shared, formats = [], []
         if "xl/sharedStrings.xml" in z.namelist():
-            sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = ["".join(t.text or "" for t in si.iter(f"{{{NS['m']}}}t")) for si in sst.findall("m:si", NS)]
+            shared = [_text(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", NS)]
+        if "xl/styles.xml" in z.namelist():
+            formats = cell_formats(ET.fromstring(z.read("xl/styles.xml")))
+        properties = wb.find("m:workbookPr", NS)
+        late = properties is not None and properties.get("date1904") in ("1", "true")
         rows = []
         sheet = ET.fromstring(z.read(part))
-        hidden, number = _covered(sheet), 0
+        merged, number = _merged(sheet), 0
         for row in sheet.iter(f"{{{NS['m']}}}row"):
             cells: dict[int, str] = {}
             column = -1
             number = int(row.get("r") or number + 1)
+            across = [r for r in merged if r[0] <= number <= r[2]]
             for c in row.findall("m:c", NS):
                 kind, v = c.get("t"), c.find("m:v", NS)
                 if kind == "s":
                     text = shared[int(v.text)]
                 elif kind == "inlineStr":
-                    text = "".join(t.text or "" for t in c.iter(f"{{{NS['m']}}}t"))
+                    text = "".join(map(_text, c.findall("m:is", NS)))
                 elif v is None or not v.text or kind == "e":
                     text = ""
                 elif kind == "b":
                     text = "TRUE" if v.text.strip() == "1" else "FALSE"
+                elif kind == "str":
+                    text = v.text
                 else:
-                    text = v.text if kind == "str" else _plain(v.text)
+                    style = int(c.get("s") or 0)
+                    text = shown(v.text, formats[style] if style < len(formats) else "General", late)
                 # A cell may leave out its reference; it then follows the one before it.
                 column = _column_index(c.get("r")) if c.get("r") else column + 1
-                cells[column] = "" if (number, column) in hidden else text
+                hidden = any(left <= column <= right and (number, column) != (top, left) for top, left, _, right in across)
+                cells[column] = "" if hidden else text
             width = max(cells) + 1 if cells else 0
             rows.append((number, [cells.get(i, "") for i in range(width)]))
         return rows
