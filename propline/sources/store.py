@@ -94,7 +94,7 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
     """Path of the newest published version, or None."""
     for name in reversed(list_dirs(spark, table_dir)):
-        if name.startswith("v") and path_exists(spark, f"{table_dir}/{name}/{_MARKER}"):
+        if name.startswith("v") and is_published(spark, f"{table_dir}/{name}"):
             return f"{table_dir}/{name}"
     return None
 
@@ -108,6 +108,10 @@ def mark_published(spark: SparkSession, version: str) -> None:
     touch(spark, f"{version}/{_MARKER}")
 
 
+def is_published(spark: SparkSession, version: str) -> bool:
+    return path_exists(spark, f"{version}/{_MARKER}")
+
+
 def publish(df: DataFrame, table_dir: str, fmt: str = "parquet", **options) -> str:
     """Write ``df`` as a new version of the table and make it current."""
     path = new_version(table_dir)

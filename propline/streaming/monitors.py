@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propline.functions.matching import error_codes
+from propline.operators.rollups import EV_DISPATCH
 from propline.plans.monitoring import recipients
 from propline.sources import store
 from propline.sources.tables import read_table, table_path
-from propline.streaming.common import (append_epochs, read_epochs, read_newest, run_available,
-                                       stream_table)
+from propline.streaming.common import (COMPACT_EVERY, append_epochs, read_epochs, read_newest, run_available,
+                                       stream_table, upsert_epochs)
 
 
 def _dirs(spark: SparkSession, name: str, target: str | None, checkpoint: str | None):
@@ -35,11 +36,38 @@ def stream_time_worked(spark: SparkSession, root: str, source: str | None = None
     schema = read_table(spark, root, "wo_history").schema
     src = stream_table(spark, source or table_path(root, "wo_history"), schema, max_files)
     writer = time_worked_stream(src).writeStream.outputMode("update") \
-        .foreachBatch(append_epochs(target))
+        .foreachBatch(upsert_epochs(target, ["WorkOrderId"]))
     run_available(writer, checkpoint)
     return read_newest(spark, target, ["WorkOrderId"], "WorkOrderId bigint, TimeTaken bigint")
 
 
+def order_board_stream(history: DataFrame) -> DataFrame:
+    """Latest event, number of events and first dispatch of every order.  Maxima and
+    minima are kept by date, so late events count whenever they arrive."""
+    dispatched = F.expr(f"CASE WHEN WoHistoryEvent = {EV_DISPATCH} THEN WoHistoryDate END")
+    events = history.select("WorkOrderId", "WoHistoryId", "WoHistoryEvent", "WoHistoryDate").dropDuplicates(["WoHistoryId"])
+    return (events.groupBy("WorkOrderId")
+            .agg(F.max(F.struct("WoHistoryDate", "WoHistoryId", "WoHistoryEvent")).alias("latest"),
+                 F.count("*").alias("events"), F.min(dispatched).alias("first_dispatch"))
+            .select("WorkOrderId", "latest.WoHistoryId", "latest.WoHistoryEvent", "latest.WoHistoryDate", "events", "first_dispatch"))
+
+
+BOARD_SCHEMA = ("WorkOrderId bigint, WoHistoryId bigint, WoHistoryEvent int, WoHistoryDate timestamp_ntz, events bigint, "
+                "first_dispatch timestamp_ntz")
+
+
+def stream_work_order_board(spark: SparkSession, root: str, source: str | None = None, target: str | None = None,
+                            checkpoint: str | None = None, max_files: int | None = None, every: int = COMPACT_EVERY) -> DataFrame:
+    """Keep a board of all orders current as history events arrive; it is compacted
+    after ``every`` batches."""
+    target, checkpoint = _dirs(spark, "stream_work_order_board", target, checkpoint)
+    schema = read_table(spark, root, "wo_history").schema
+    src = stream_table(spark, source or table_path(root, "wo_history"), schema, max_files)
+    writer = order_board_stream(src).writeStream.outputMode("update").foreachBatch(upsert_epochs(target, ["WorkOrderId"], every))
+    run_available(writer, checkpoint)
+    return read_newest(spark, target, ["WorkOrderId"], BOARD_SCHEMA)
+
+
 def latest_run_stream(history: DataFrame) -> DataFrame:
     best = F.max(F.struct("run_date", "run_time", "instance_id", "run_status")).alias("b")
     return (history.where(F.col("step_id") == 0).groupBy("job_id").agg(best)
@@ -55,7 +83,7 @@ def stream_latest_job_run(spark: SparkSession, root: str, source: str | None = N
     schema = read_table(spark, root, "agent_history").schema
     src = stream_table(spark, source or table_path(root, "agent_history"), schema, max_files)
     writer = latest_run_stream(src).writeStream.outputMode("update") \
-        .foreachBatch(append_epochs(target))
+        .foreachBatch(upsert_epochs(target, ["job_id"]))
     run_available(writer, checkpoint)
     return read_newest(spark, target, ["job_id"], "job_id string, instance_id bigint, run_status int, run_date int, run_time int")
 

@@ -112,3 +112,7 @@ JOBS.update({"tr_extract_file": X.tr_extract_file, "contact_extract_file": X.con
 
 JOBS.update({"open_work_order_aging": RP.open_work_order_aging,
              "work_order_backlog_by_month": RP.work_order_backlog_by_month})
+
+from propline.streaming import monitors as SMON
+
+JOBS.update({"stream_work_order_board": SMON.stream_work_order_board})

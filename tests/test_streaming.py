@@ -9,6 +9,7 @@ from propline.plans import monitoring as M
 from propline.plans import workorders as W
 from propline.streaming import feeds as SF
 from propline.streaming import monitors as SM
+from propline.streaming.common import layers, read_newest, upsert_epochs
 
 
 def split_source(spark, root, table, folder, key, parts=3):
@@ -84,3 +85,18 @@ def test_sinks_are_idempotent_under_replay(spark, scratch_dir):
     upsert(second, 1)
     got = sorted(tuple(r) for r in read_newest(spark, upserted, ["k"], "k string, v long").collect())
     assert got == [("a", 1), ("b", 5), ("c", 3)]
+
+
+def test_board_is_compacted_between_restarts(spark, odd, tmp_path):
+    chunks = split_source(spark, odd, "wo_history", str(tmp_path / "source"), "WoHistoryId", parts=4)
+    job = lambda *args, **kw: SM.stream_work_order_board(*args, every=2, **kw)
+    got = run_in_steps(spark, chunks, str(tmp_path / "source"), job, odd, str(tmp_path), "board")
+    assert same_rows(got, SM.stream_work_order_board(spark, odd))
+    snapshot, after = layers(spark, f"{tmp_path}/board_table")
+    assert snapshot and len(after) < 2
+    # The last batch again, as after a failure.
+    last = sorted((tmp_path / "board_table").glob("epoch=*"), key=lambda p: int(p.name[6:]))[-1]
+    rows = spark.createDataFrame(spark.read.parquet(str(last)).collect(), SM.BOARD_SCHEMA)
+    upsert_epochs(f"{tmp_path}/board_table", ["WorkOrderId"], 2)(rows, int(last.name[6:]))
+    again = read_newest(spark, f"{tmp_path}/board_table", ["WorkOrderId"], SM.BOARD_SCHEMA)
+    assert same_rows(again, SM.stream_work_order_board(spark, odd))
