@@ -3,9 +3,14 @@
 Documents are measured, and each measure's distribution is summed up in one
 mergeable quantile sketch (KLL) per language and source.  A document is
 rejected where a measure lies far above what is usual in its group: beyond the
-median by ``REACH`` times its distance to the lower quartile and a margin that no
-clean text needs.  Neither quantile is out of place while junk makes up less than
-half of a group; what more than half of a large group has counts as its style.
+median by ``REACH`` times its distance to the lower quartile and a margin.  Neither
+quantile is out of place while junk makes up less than half of a group; what more
+than half of a large group has counts as its style.
+
+Most texts have no symbols and no repeated lines, so those quantiles are 0 and say
+nothing.  There the margin is what the language's sources usually reach (the median over
+sources of their ``HIGH`` quantile, which junk in a few sources doesn't move), and as much
+again as its texts have punctuation marks or lines.
 
 The fewer documents a group has, the more the limits of its language count, whose
 sketch is merged from those of its sources; at ``EVEN`` documents both count alike.
@@ -35,16 +40,18 @@ SYMBOLS = b"#*$%&|<>"
 CAPITALS = bytes(range(65, 91))
 MARKS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 WINDOW = 5
-REACH, EVEN = 7.0, 200
+REACH, EVEN, HIGH = 7.0, 200, 0.85
 
-COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks"]
-# Measure, and the margin above the quantiles that is always allowed.
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks", "n_lines"]
+# Measure, and the margin above the quantiles that is always allowed.  A symbol or repeated
+# line in 20 words is never too many.
 MEASURES = {
-    "symbol_share": ("n_symbols / n_words", 0.2),
-    "mark_share": ("n_marks / n_words", 0.5),
-    "capital_share": ("n_capitals / word_chars", 0.3),
-    "word_length": ("word_chars / n_words", 3.0),
-    "dup_line_share": ("n_dup_lines * 20 / n_words", 0.5),
+    "symbol_share": ("n_symbols / n_words", "symbol_share_usual + mark_share_middle + 0.05D"),
+    "mark_share": ("n_marks / n_words", "0.5D"),
+    "capital_share": ("n_capitals / word_chars", "0.3D"),
+    "word_length": ("word_chars / n_words", "3D"),
+    "dup_line_share": ("n_dup_lines * 20 / n_words", "dup_line_share_usual + line_share_middle + 0.05D"),
+    "line_share": ("n_lines * 20 / n_words", None),  # measured for the margin above only
 }
 BASE_FAILED = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 
@@ -77,7 +84,7 @@ def measure(text: bytes | None) -> tuple[int, ...]:
     visible = text.translate(None, SPACE)
     without = len(visible) - np.array([len(visible.translate(None, some)) for some in (SYMBOLS, CAPITALS, MARKS)])
     return (len(words), len(visible.decode(errors="replace")), int(without[0]), len(full) - len(set(full)),
-            repeated_words(words), int(without[1]), int(without[2]))
+            repeated_words(words), int(without[1]), int(without[2]), len(full))
 
 
 def with_counts(docs: DataFrame, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -97,21 +104,27 @@ def thresholds(measured: DataFrame) -> DataFrame:
         "lang", "source", *[f"CAST({how} AS DOUBLE) AS {name}" for name, (how, _) in MEASURES.items()])
     sketches = shares.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]).checkpoint()
-    merged = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(m).alias(f"{m}_all") for m in MEASURES])
-    sketches = (sketches.join(merged.withColumnRenamed("lang", "of"), F.expr("lang <=> of"))
+    quantile = "kll_sketch_get_quantile_double({}, {}D)"
+    merged = sketches.groupBy("lang").agg(
+        *[F.kll_merge_agg_double(m).alias(f"{m}_all") for m in MEASURES],
+        *[F.percentile(F.expr(quantile.format(m, HIGH)), 0.5).alias(f"{m}_usual") for m in MEASURES])
+    merged = merged.select(F.col("lang").alias("of"), *merged.columns[1:],
+                           *[F.expr(quantile.format(f"{m}_all", 0.5)).alias(f"{m}_middle") for m in MEASURES])
+    sketches = (sketches.join(merged, F.expr("lang <=> of"))
                 .withColumn("own", F.expr(f"1 - 1 / (1 + power(n / {EVEN}, 2))")))
     limits = []
     for name, (_, margin) in MEASURES.items():
         own, common = (f"({middle} + {REACH} * ({middle} - {low}))" for low, middle in (
-            [f"kll_sketch_get_quantile_double({sketch}, {at}D)" for at in (0.25, 0.5)] for sketch in (name, f"{name}_all")))
-        limits.append(f"own * {own} + (1 - own) * {common} + {margin} AS {name}_limit")
+            [quantile.format(sketch, at) for at in (0.25, 0.5)] for sketch in (name, f"{name}_all")))
+        if margin:
+            limits.append(f"own * {own} + (1 - own) * {common} + {margin} AS {name}_limit")
     return sketches.selectExpr("lang AS of_lang", "source AS of_source", *limits).checkpoint()
 
 
 def judged(measured: DataFrame, limits: DataFrame) -> DataFrame:
     """Adds ``base_failed`` and ``kept``."""
     same = F.expr("lang <=> of_lang AND source <=> of_source")
-    within = " AND ".join(f"{how} <= {name}_limit" for name, (how, _) in MEASURES.items())
+    within = " AND ".join(f"{how} <= {name}_limit" for name, (how, margin) in MEASURES.items() if margin)
     return (with_small(measured, limits, same).withColumn("base_failed", F.expr(BASE_FAILED))
             .withColumn("kept", F.expr(f"CASE WHEN {BASE_FAILED} THEN false ELSE coalesce({within}, true) END")))
 
