@@ -8,8 +8,10 @@ The words of a source are packed into fixed-length blocks.  The source draws as
 many blocks as its target needs, and each draw falls on an output shard, so
 that the source counts of a shard are multinomial while the total of a source
 is exact.  Draw k takes block p(k) of the source, where p is a pseudorandom
-permutation of its blocks: every block comes once before any comes again.
-Draws and blocks are joined by source and index.
+permutation of its blocks, with another key each time all have come: every block
+comes once before any comes again.  The permutation mixes two halves of the index by
+a keyed hash, several times in turn (a Feistel network).  Draws and blocks are joined
+by source and index.
 
 Packing works in bins: a source has as many as its words need, so a source
 that holds most of the data is spread like the others.
@@ -37,8 +39,10 @@ SHARDS = 64
 DRAWS_AT_ONCE = 1 << 16
 SPACE = r"\\x20\\x09-\\x0D"
 N_WORDS = f"CAST(coalesce(regexp_count({{0}}, '[^{SPACE}]+'), 0) AS BIGINT)"
-# A Mersenne prime, larger than any number of blocks: multiplying by it permutes them.
-PRIME = 2 ** 61 - 1
+# Of the permutation: hashes added, and how often a number is permuted again at most.  Up to
+# 1,000 blocks that is always enough; beyond, one in 16 or fewer needs each further time.
+ROUNDS, MOST_AGAIN = 4, 70
+RANGE_BINS = 4096
 
 
 def source_targets(sized: DataFrame) -> DataFrame:
@@ -73,12 +77,26 @@ def draws(sources: DataFrame, shards: int) -> DataFrame:
     tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     each = groups.repartition(tasks, "number", "part").select("number", "n_blocks", F.explode(F.expr(
         f"sequence(part * {DRAWS_AT_ONCE}, least(n_draws, (part + 1) * {DRAWS_AT_ONCE}) - 1)")).alias("draw"))
-    step = f"CAST(draw % n_blocks AS DECIMAL(18,0)) * CAST({PRIME} % n_blocks AS DECIMAL(18,0))"
-    shift = "CAST(pmod(xxhash64(number, draw DIV n_blocks), n_blocks) AS DECIMAL(18,0))"
-    return each.selectExpr("number", f"CAST(({step} + {shift}) % n_blocks AS BIGINT) AS index", "draw",
+    return each.selectExpr("number", f"{permuted('draw % n_blocks', 'n_blocks', 'number, draw DIV n_blocks')} AS index", "draw",
                            f"pmod(xxhash64(number, draw, 'shard'), {shards}) AS shard")
 
 
+def permuted(index: str, size: str, key: str) -> str:
+    """SQL for the place of ``index`` in a pseudorandom permutation of 0 to ``size`` - 1.
+
+    A number of two digits in base b is permuted by adding a hash of one digit to the
+    other, in turn.  With b just above the root of ``size``, few results are beyond
+    ``size``; those are permuted again until they aren't, which keeps all places distinct."""
+    def once(value: str) -> str:
+        pair = f"struct({value} DIV b AS high, {value} % b AS low)"
+        for i in range(ROUNDS):
+            pair = (f"transform(array({pair}), p -> struct(p.low AS high, "
+                    f"(p.high + pmod(xxhash64(p.low, {i}, {key}), b)) % b AS low))[0]")
+        return f"transform(array({pair}), p -> p.high * b + p.low)[0]"
+    again = f"aggregate(sequence(1, {MOST_AGAIN}), {once(f'({index})')}, (v, i) -> CASE WHEN v < {size} THEN v ELSE {once('v')} END)"
+    return f"transform(array(CAST(sqrt({size}) AS BIGINT) + 1), b -> {again})[0]"
+
+
 def mixed(sized: DataFrame, sources: DataFrame, block: int = BLOCK_WORDS, shards: int = SHARDS) -> DataFrame:
     """``sized`` (``id``, ``source``, ``size`` and any others) with its place in
     its bin, ``start`` to ``stop``, and ``times``: how often each block of the
@@ -93,9 +111,14 @@ def mixed(sized: DataFrame, sources: DataFrame, block: int = BLOCK_WORDS, shards
                       F.expr("source <=> of")).withColumn("bin", F.expr(f"pmod(xxhash64(id), greatest({bins}, 1))"))
     filled = (slim.groupBy("number", "bin").agg(F.sum("size").alias("words"))
               .withColumn("blocks", F.expr(f"CAST(ceil(words / {block}) AS BIGINT)")).where("blocks > 0")
-              .withColumn("before", F.sum("blocks").over(
-                  Window.partitionBy("number").orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)) - F.col("blocks"))
-              .checkpoint())
+              .withColumn("range", F.expr(f"bin DIV {RANGE_BINS}")).checkpoint())
+    # Blocks are numbered within ranges of bins; those of the ranges before are added.
+    upto = lambda *keys, by: Window.partitionBy(*keys).orderBy(by).rowsBetween(Window.unboundedPreceding, 0)
+    ranges = filled.groupBy("number", "range").agg(F.sum("blocks").alias("own")).select(
+        "number", "range", (F.sum("own").over(upto("number", by="range")) - F.col("own")).alias("earlier"))
+    filled = (filled.withColumn("before", F.sum("blocks").over(upto("number", "range", by="bin")) - F.col("blocks"))
+              .join(ranges, ["number", "range"]).withColumn("before", F.expr("before + earlier"))
+              .select("number", "bin", "words", "blocks", "before").checkpoint())
     per_source = filled.groupBy("number").agg(F.sum("blocks").alias("n_blocks"))
     wanted = (sources.join(per_source, "number")
               .withColumn("n_draws", F.expr("CAST(round(target * n_blocks / source_size) AS BIGINT)")))
@@ -132,7 +155,8 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     text taken twice gives its words twice.
 
     Without ``shard_col`` the mix isn't dealt to shards, and blocks that follow
-    each other in a text stay in one piece."""
+    each other in a text stay in one piece.  A column of ``docs`` with that name
+    gives way to it."""
     checkpoint_dir(docs.sparkSession)
     text = f"row.`{text_col}`"
     sized = docs.select(F.struct("*").alias("row")).selectExpr(
@@ -159,5 +183,5 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                                  f"struct({text} AS text, r.shard AS shard)) "
                                  f"ELSE {cut} END) AS piece"))
     replaced = {text_col: F.col("piece.text"), length_col: F.length("piece.text").cast("bigint")}
-    return pieces.select(*[replaced.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns],
+    return pieces.select(*[replaced.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns if c != shard_col],
                          *([F.col("piece.shard").alias(shard_col)] if shard_col else []))
