@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propline.llm.rows import with_small
+from propline.llm.simhash import placed
 from propline.sources.store import checkpoint_dir
 from propline.sources.tables import read_table
 
@@ -32,12 +33,11 @@ MIN_WORDS = 30
 WORD = r"[^\\x20\\x09-\\x0D]+"
 
 
-def repeated_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Lines that occur twice or more: ``doc`` (a number for the row),
-    ``doc_id``, ``line`` (from 0), ``at`` (the same among lines with a word),
-    ``words`` and ``id``.  Stretches of neighbours have one ``island``."""
-    numbered = docs.select(F.monotonically_increasing_id().alias("doc"), F.col(f"`{id_col}`").alias("doc_id"),
-                           F.col(f"`{text_col}`").alias("text")).where("text IS NOT NULL")
+def repeated_lines(texts: DataFrame) -> DataFrame:
+    """Lines of ``texts`` (``doc``, which tells rows apart, ``doc_id`` and ``text``) that
+    occur twice or more: ``doc``, ``doc_id``, ``line`` (from 0), ``at`` (the same among
+    lines with a word), ``words`` and ``id``.  Stretches of neighbours have one ``island``."""
+    numbered = texts.where("text IS NOT NULL")
     # In one expression per row, so that no text is shuffled.
     full = ("filter(transform(split(text, '\\n'), (t, i) -> struct(CAST(i AS BIGINT) AS line, "
             f"CAST(regexp_count(t, '{WORD}') AS BIGINT) AS words, xxhash64(t) AS id)), s -> s.words > 0)")
@@ -63,9 +63,15 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Lines to delete, a row for each stretch: ``doc_id``, ``first_line`` and
     ``last_line`` (from 0), ``n_words``, and ``copy_of``, the smallest id of a
     document that keeps a copy of some of them."""
-    checkpoint_dir(docs.sparkSession)
+    return later_copies(docs.select(F.monotonically_increasing_id().alias("doc"), F.col(f"`{id_col}`").alias("doc_id"),
+                                    F.col(f"`{text_col}`").alias("text")), min_words).drop("doc")
+
+
+def later_copies(texts: DataFrame, min_words: int) -> DataFrame:
+    """``repeated_runs`` of ``texts`` (``doc``, ``doc_id``, ``text``), with their ``doc``."""
+    checkpoint_dir(texts.sparkSession)
     island = Window.partitionBy("doc", "island")
-    lines = (repeated_lines(docs, id_col, text_col)
+    lines = (repeated_lines(texts)
              .withColumn("total", F.sum("words").over(island)).where(f"total >= {min_words}")
              .withColumn("upto", F.sum("words").over(island.orderBy("at").rowsBetween(Window.unboundedPreceding, 0)))
              .withColumn("before", F.expr("upto - words")).withColumn("end", F.max("at").over(island)).checkpoint())
@@ -105,7 +111,29 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                .withColumn("stretch", F.col("at") - F.row_number().over(Window.partitionBy("doc").orderBy("at"))))
     return deleted.groupBy("doc", "stretch").agg(
         F.first("doc_id").alias("doc_id"), F.min("line").alias("first_line"), F.max("line").alias("last_line"),
-        F.sum("words").alias("n_words"), F.min("copy_of").alias("copy_of")).drop("doc", "stretch")
+        F.sum("words").alias("n_words"), F.min("copy_of").alias("copy_of")).drop("stretch")
+
+
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+    """The documents without later copies of repeated runs, other columns unchanged.
+
+    Lines without a word between two deleted ones go as well; a document may be left
+    with an empty text."""
+    checkpoint_dir(docs.sparkSession)
+    rows = placed(docs)
+    texts = rows.select(F.struct("file", "number").alias("doc"), F.col(f"whole.`{id_col}`").alias("doc_id"),
+                        F.col(f"whole.`{text_col}`").alias("text"))
+    cuts = (later_copies(texts, min_words).groupBy("doc")
+            .agg(F.array_sort(F.collect_list(F.struct("first_line", "last_line"))).alias("cuts"))
+            .select("doc.file", "doc.number", "cuts").checkpoint())
+    # What stays lies between neighbouring cuts.
+    text = f"whole.`{text_col}`"
+    left = (f"transform(array(split({text}, '\\n', -1)), l -> array_join(flatten(transform(sequence(0, size(cuts)), i -> transform(array("
+            "CASE WHEN i = 0 THEN 0 ELSE CAST(get(cuts, i - 1).last_line AS INT) + 1 END), a -> "
+            "slice(l, a + 1, coalesce(CAST(get(cuts, i).first_line AS INT), size(l)) - a))[0])), '\n'))[0]")
+    return with_small(rows, cuts, ["file", "number"]).select(*[
+        F.expr(f"CASE WHEN cuts IS NULL THEN {text} ELSE {left} END").alias(c) if c == text_col else F.col(f"whole.`{c}`").alias(c)
+        for c in docs.columns])
 
 
 def repeated_line_runs(spark: SparkSession, root: str) -> DataFrame:
