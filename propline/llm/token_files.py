@@ -239,17 +239,17 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, id_col: str = "do
 
 def read_tokens(written: DataFrame) -> DataFrame:
     """Per document in the files: its id, where its tokens start among all,
-    how many there are and their CRC-32 as 32-bit integers."""
+    how many there are, their CRC-32 as 32-bit integers, and the file they are in."""
     def read(batches):
         for batch in batches:
             for row in batch.to_pylist():
                 rows = [(doc_id, row["first"] + start, len(ids), zlib.crc32(ids.astype("<u4").tobytes()))
                         for doc_id, start, ids in Reader(row["path"]).documents()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
-                                                 ["doc_id", "start", "n_tokens", "ids_crc32"])
+                yield pa.RecordBatch.from_arrays([*[pa.array(c, pa.int64()) for c in zip(*rows)], pa.array([row["path"]] * len(rows))],
+                                                 ["doc_id", "start", "n_tokens", "ids_crc32", "path"])
 
     spread = written.repartition(max(1, written.count()), "path")
-    return spread.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return spread.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint, path string")
 
 
 def default_tokenizer() -> str:

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from propline.llm import (decontamination, language, licenses, line_runs, mixing, quality, simhash, token_files, url_filters,
                           warc)
@@ -130,6 +131,16 @@ def test_repeated_line_runs(spark, empty):
                     seen.add(run)
     assert got == want and len(want) > 50
     assert line_runs.repeated_runs(empty).count() == 0
+    spans = defaultdict(set)
+    for r in line_runs.repeated_runs(frame, min_words=5).collect():
+        spans[r.doc_id].update(range(r.first_line, r.last_line + 1))
+    left = {i: None if t is None else "\n".join(x for n, x in enumerate(t.split("\n")) if n not in spans[i]) for i, t in texts.items()}
+    whole = frame.selectExpr("doc_id", "text", "doc_id AS doc", "'clash' AS file", "1 AS `row`")
+    kept = line_runs.drop_repeated_lines(whole, min_words=5)
+    assert kept.columns == whole.columns and sorted(map(tuple, kept.collect())) == [(i, left[i], i, "clash", 1) for i in sorted(left)]
+    again = frame.where("doc_id IN (1, 97)").union(frame.where("doc_id = 1"))  # of equal ids, one row keeps its lines
+    assert len({r.text for r in line_runs.drop_repeated_lines(again, min_words=1).where("doc_id = 1").collect()}) == 2
+    assert line_runs.drop_repeated_lines(empty).count() == 0
 
 
 def test_quality_measures_and_thresholds(spark, rows, docs, empty):
@@ -163,6 +174,21 @@ def test_junk_does_not_lift_its_own_limit(spark):
     assert {tuple(r) for r in kept} == {(s, i) for s, n in sizes.items() for i in range(n * 2 // 5, n)}
 
 
+def test_limits_follow_what_sources_usually_have(spark):
+    """Text with many symbols and repeated lines, made up for the test: usual in every source of
+    one language, junk in a single source of another."""
+    rng = random.Random(8)
+    docs = []
+    for lang, source in [(lang, f"s{i}") for lang in ("usual", "rare") for i in range(5)]:
+        for i in range(100):
+            words = [f"{rng.choice(WORDS)}{rng.randrange(99)}" for _ in range(40)]
+            odd = i < 40 and (lang == "usual" or source == "s0")
+            value = " & ".join(words) if odd and i % 2 else " ".join(words) + "\nx" * 4 * odd
+            docs.append((len(docs), value, lang, source, len(value), "junk" if odd and lang == "rare" else "", 0))
+    kept = quality.drop_low_quality(spark.createDataFrame(docs, SCHEMA)).select("doc_id").collect()
+    assert {r.doc_id for r in kept} == {d[0] for d in docs if d[5] != "junk"}
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = ["<p>é</p>", "same", "same", None, "", "same", "x" * 100_000, "last"]
     url = ["http://a.example.com/x?q=1#top", None, "https://a.example.com/x?q=1", "no url", "", "HTTP://User@B.Example.com:80/",
@@ -256,6 +282,22 @@ def test_sources_reach_their_targets(spark, rows, docs, empty):
     assert all(n <= 2 * size[k] for k, n in own.items())
     assert sorted(map(str, dealt.collect())) == sorted(map(str, mixing.mix_documents(docs.repartition(7)).collect()))
     assert mixing.mix_documents(empty).count() == 0
+    clash = mixing.mix_documents(docs.withColumn("shard", F.lit("own")))
+    assert clash.columns == [*docs.columns, "shard"] and dict(clash.dtypes)["shard"] == "bigint"
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 17, 1001, 1024, 2046])
+def test_blocks_are_drawn_in_pseudorandom_order(spark, size):
+    sources = spark.createDataFrame([(0, size, 2 * size + size // 2), (1, size, size)], "number long, n_blocks long, n_draws long")
+    drawn = mixing.draws(sources, 8).collect()
+    order = [[r["index"] for r in sorted(drawn, key=lambda r: r.draw) if r.number == n] for n in (0, 1)]
+    passes = [order[0][:size], order[0][size:2 * size], order[0][2 * size:], order[1]]
+    assert all(sorted(p) == list(range(size)) for p in (passes[0], passes[1], passes[3])) and len(set(passes[2])) == size // 2
+    if size > 1000:
+        for p in passes:
+            steps = Counter(b - a for a, b in zip(p, p[1:]))
+            assert max(steps.values()) < 12  # no stretch of neighbours, no fixed distance
+        assert len({tuple(p[:9]) for p in passes}) == 4
 
 
 def test_pieces_go_to_the_shards_drawn(spark, rows, docs, tmp_path):
@@ -279,7 +321,7 @@ def test_token_files_round_trip(spark, rows, docs, empty):
         ids = np.array([*tokenizer.encode(value or "", add_special_tokens=False).ids, 0], "<u4")
         want.append((doc_id, at, len(ids), zlib.crc32(ids.tobytes())))
         at += len(ids)
-    got = sorted(map(tuple, token_files.encode_documents(docs).collect()), key=lambda r: r[1])
+    got = sorted((tuple(r)[:4] for r in token_files.encode_documents(docs).collect()), key=lambda r: r[1])
     assert got == want
     assert token_files.encode_documents(empty).count() == 0
 
