@@ -20,7 +20,9 @@ count each time; phrases never reach over punctuation or line breaks.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -34,6 +36,7 @@ TRIGGER = 12          # one word in so many ends a chunk, on average
 PART_BYTES = 1 << 22  # so much of a text is split into words at once
 WORDS_AT_ONCE = 1 << 21
 FILTER_BITS, FILTER_SLICE = 27, 20
+BORDER = b"."         # stands for punctuation between words
 # Capitals become small, punctuation and line breaks end a piece, tabs are spaces.
 PREPARED = bytes(10 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -44,44 +47,30 @@ class Triggers(dict):
     def __missing__(self, word: bytes) -> bool:
         if len(self) > 500_000:
             self.clear()
-        self[word] = chosen = xxh64_intdigest(word) % TRIGGER == 0
+        self[word] = chosen = word != BORDER and xxh64_intdigest(word) % TRIGGER == 0
         return chosen
 
 
-def pieces(text: bytes):
-    """Words of each piece between punctuation; a very long piece comes in parts, each
-    with whether the piece ends there."""
+def chunks(text: bytes, triggers: Triggers, overlap: int):
+    """(words, how many phrases start in the chunk) of the whole text, which is split
+    part by part.  A part without any trigger is a chunk of its own."""
+    held: list[bytes] = []
     at, text = 0, text.translate(PREPARED)
     while at < len(text):
         end = at + PART_BYTES
-        if end < len(text):  # cut at a space or line break
-            while end < len(text) and text[end] not in b" \n":
-                end += 1
-        lines = text[at:end].split(b"\n")
-        for line in lines[:-1]:
-            yield line.split(), True
-        yield lines[-1].split(), end >= len(text)
-        at = end
-
-
-def chunks(text: bytes, triggers: Triggers, overlap: int):
-    """(words, how many phrases start in the chunk) of the whole text."""
-    held: list[bytes] = []
-    for words, ends in pieces(text):
-        words = held + words
-        start = 0
-        for at in [i for i, chosen in enumerate(map(triggers.__getitem__, words)) if chosen]:
-            if at > start and at + overlap <= len(words):
-                yield words[start:at + overlap], at - start
-                start = at
+        while end < len(text) and text[end] not in b" \n":
+            end += 1
+        words = held + text[at:end].replace(b"\n", b" " + BORDER + b" ").split()
+        at, start = end, 0
+        for i in [i for i, chosen in enumerate(map(triggers.__getitem__, words)) if chosen]:
+            if start < i and i + overlap <= len(words):
+                yield words[start:i + overlap], i - start
+                start = i
         held = words[start:]
-        if ends:
-            if held:
-                yield held, len(held)
-            held = []
-        elif len(held) > WORDS_AT_ONCE:
-            yield held, len(held) - overlap
-            held = held[-overlap:] if overlap else []
+        if len(held) > WORDS_AT_ONCE and at < len(text):
+            cut = len(held) - overlap
+            yield held, cut
+            held = held[cut:]
     if held:
         yield held, len(held)
 
@@ -187,17 +176,19 @@ def counted(dictionary: DataFrame, n: int, known: PerWorker | None) -> DataFrame
             yield count(pa.Table.from_batches(held).combine_chunks())
 
     def count(table):
-        lang, chunk, own, times = (table.column(i) for i in range(4))
-        split = [c.split(b" ") for c in chunk.cast(pa.binary()).to_pylist()]
-        length = np.fromiter(map(len, split), np.int64, len(split))
-        flat = pa.array([w for words in split for w in words], pa.binary()).dictionary_encode()
-        del split
-        words, ids = flat.dictionary.to_pylist(), flat.indices.to_numpy().astype(np.int64)
-        langs = lang.combine_chunks().dictionary_encode() if isinstance(lang, pa.ChunkedArray) else lang.dictionary_encode()
+        lang, chunk, own, times = (table.column(i).combine_chunks() for i in range(4))
+        split = pc.split_pattern(chunk, " ")
+        length = pc.list_value_length(split).to_numpy().astype(np.int64)
+        flat, langs = split.flatten().dictionary_encode(), lang.dictionary_encode()
+        words, ids = flat.dictionary.cast(pa.binary()).to_pylist(), flat.indices.to_numpy().astype(np.int64)
+        del split, flat
         row = np.repeat(np.arange(len(length)), length)
         at = np.arange(len(ids)) - np.repeat(np.cumsum(length) - length, length)
-        # Phrases start where the chunk owns them and has enough words left.
+        # Phrases start where the chunk owns them, has enough words left, and no punctuation comes.
         start = np.flatnonzero((at < own.to_numpy()[row]) & (at + n <= length[row]))
+        border = ids == (words.index(BORDER) if BORDER in words else -1)
+        for i in range(n):
+            start = start[~border[start + i]]
         own_lang = langs.indices.to_numpy().astype(np.int64)[row[start]]
         if known is not None:
             filter_, word_hash, lang_hash = known.get(), hashes(words), hashes([x.encode() for x in langs.dictionary.to_pylist()])
@@ -208,16 +199,19 @@ def counted(dictionary: DataFrame, n: int, known: PerWorker | None) -> DataFrame
                 good = contains(filter_, h)
                 start, own_lang = start[good], own_lang[good]
         # Languages and words become one number per phrase, step by step.
-        key = own_lang
+        key, size = own_lang, len(langs.dictionary)
         for i in range(n):
-            key = np.unique(key, return_inverse=True)[1] * len(words) + ids[start + i]
-        _, first, phrase = np.unique(key, return_index=True, return_inverse=True)
-        total = np.zeros(len(first), np.int64)
-        np.add.at(total, phrase, times.to_numpy()[row[start]])
-        begin = start[first]
-        texts = [b" ".join(p) for p in zip(*[[words[w] for w in ids[begin + i].tolist()] for i in range(n)])]
-        return pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(own_lang[first])).cast(pa.string()),
-                                           pa.array(texts, pa.binary()).cast(pa.string()), pa.array(total)], ["lang", "phrase", "f"])
+            if size * len(words) >= 1 << 62:
+                key, distinct = pd.factorize(key)
+                size = len(distinct)
+            key, size = key * len(words) + ids[start + i], size * len(words)
+        phrase, distinct = pd.factorize(key)
+        first = np.zeros(len(distinct), np.int64)
+        first[phrase[::-1]] = np.arange(len(phrase))[::-1]
+        total = np.bincount(phrase, times.to_numpy()[row[start]], len(distinct)).astype(np.int64)
+        parts = [pa.array(words, pa.binary()).cast(pa.string()).take(pa.array(ids[start[first] + i])) for i in range(n)]
+        return pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(own_lang[first])), pc.binary_join_element_wise(*parts, " "),
+                                           pa.array(total)], ["lang", "phrase", "f"])
 
     found = dictionary.select("lang", "chunk", "own", "times").mapInArrow(run, "lang string, phrase string, f bigint")
     return found.groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
@@ -246,9 +240,9 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     frequent = frequent.checkpoint()
 
     candidates = frequent.where("length > 1").withColumn("words", F.split("phrase", " "))
-    part = "array_join(slice(words, {}, {}), ' ')"
+    some = "array_join(slice(words, {}, {}), ' ')"
     cuts = candidates.selectExpr("*", "explode(sequence(1, length - 1)) AS k").selectExpr(
-        "lang", "phrase", "f AS a", "k", f"{part.format(1, 'k')} AS head", f"{part.format('k + 1', 'length - k')} AS tail")
+        "lang", "phrase", "f AS a", "k", f"{some.format(1, 'k')} AS head", f"{some.format('k + 1', 'length - k')} AS tail")
     heads = frequent.select("lang", F.col("phrase").alias("head"), F.col("f").alias("l"))
     tails = frequent.select("lang", F.col("phrase").alias("tail"), F.col("f").alias("r"))
     wide = "CAST({} AS DECIMAL(19,0))"
@@ -257,11 +251,14 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
               .groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut")))
     inside = candidates.where("length > 2").selectExpr(
         "lang", "f", "explode(flatten(transform(sequence(2, length - 1), m -> transform(sequence(1, length - m + 1), "
-                     f"i -> {part.format('i', 'm')})))) AS phrase").groupBy("lang", "phrase").agg(F.max("f").alias("longer"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+                     f"i -> {some.format('i', 'm')})))) AS phrase").groupBy("lang", "phrase").agg(F.max("f").alias("longer"))
+    order = [F.desc("score"), F.desc("a"), F.col("phrase")]
+    # The first of every part of a language are found before those of the whole.
+    part, whole = Window.partitionBy("lang", F.expr("pmod(xxhash64(phrase), 32)")).orderBy(*order), Window.partitionBy("lang").orderBy(*order)
     return (scored.join(inside, ["lang", "phrase"], "left").where("longer IS NULL OR 100 * longer < 50 * a")
             .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-            .withColumn("rank", F.row_number().over(order)).where(f"rank <= {first}")
+            .withColumn("rank", F.row_number().over(part)).where(f"rank <= {first}")
+            .withColumn("rank", F.row_number().over(whole)).where(f"rank <= {first}")
             .join(sizes, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
 
 
