@@ -32,9 +32,10 @@ from propline.sources.store import checkpoint_dir
 from propline.sources.tables import read_table
 
 LONGEST, LEAST, FIRST = 3, 10, 2000
-TRIGGER = 12          # one word in so many ends a chunk, on average
+TRIGGER = 24          # one word in so many ends a chunk, on average
 PART_BYTES = 1 << 22  # so much of a text is split into words at once
 WORDS_AT_ONCE = 1 << 21
+MARKS, MOST_COUNTED = "slice bigint, entries binary", 4095
 FILTER_BITS, FILTER_SLICE = 27, 20
 BORDER = b"."         # stands for punctuation between words
 # Capitals become small, punctuation and line breaks end a piece, tabs are spaces.
@@ -118,52 +119,74 @@ def places(h: np.ndarray) -> np.ndarray:
     return np.stack([h >> np.uint64(64 - FILTER_BITS), h & np.uint64((1 << FILTER_BITS) - 1)])
 
 
-def frequent_filter(phrases: DataFrame) -> np.ndarray:
-    """A bit table of the ``phrases`` (``lang``, ``phrase``), built slice by slice;
-    its size is fixed, 16 MB."""
-    def bits(batches):
-        for batch in batches:
-            langs, words = batch.column(0).cast(pa.binary()).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()
-            h = hashes(langs)
-            parts = [w.split(b" ") for w in words]
-            for i in range(max(map(len, parts), default=0)):
-                h = mixed(h, hashes([p[i] for p in parts]))
-            at = np.unique(places(h))
-            yield pa.RecordBatch.from_arrays([pa.array((at >> np.uint64(FILTER_SLICE)).astype(np.int64)),
-                                              pa.array((at & np.uint64((1 << FILTER_SLICE) - 1)).astype(np.int64))], ["slice", "bit"])
+def marks(at: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+    """Places in the filter and how often each was met, packed by slice."""
+    code, distinct = pd.factorize(at)
+    times = np.minimum(np.bincount(code, times, len(distinct)), MOST_COUNTED).astype(np.uint32)
+    order = np.argsort(distinct)
+    at, times = distinct[order], times[order]
+    entries = ((at & np.uint64((1 << FILTER_SLICE) - 1)).astype(np.uint32) | times << np.uint32(FILTER_SLICE)).astype("<u4")
+    slices = (at >> np.uint64(FILTER_SLICE)).astype(np.int64)
+    parts = np.unique(slices)
+    cuts = [*np.searchsorted(slices, parts).tolist(), len(slices)]
+    return pa.RecordBatch.from_arrays([pa.array(parts), pa.array([entries[i:j].tobytes() for i, j in zip(cuts, cuts[1:])], pa.binary())],
+                                      ["slice", "entries"])
 
-    def gathered(batches):
-        table, now = np.zeros(1 << FILTER_SLICE, bool), None
+
+def bit_table(marked: DataFrame, least: int) -> np.ndarray:
+    """Places met ``least`` times or more, as bits.  Slices are added up apart; the
+    size of the whole is fixed, 16 MB."""
+    least = min(least, MOST_COUNTED)
+
+    def added(batches):
+        now, total = None, None
         for batch in batches:
-            parts, bit = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            for part in np.unique(parts):
+            for part, entries in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if part != now:
                     if now is not None:
-                        yield packed(now, table)
-                    table, now = np.zeros(1 << FILTER_SLICE, bool), part
-                table[bit[parts == part]] = True
+                        yield packed(now, total)
+                    now, total = part, np.zeros(1 << FILTER_SLICE, np.int64)
+                entries = np.frombuffer(entries.as_py(), "<u4")
+                total[entries & np.uint32((1 << FILTER_SLICE) - 1)] += entries >> np.uint32(FILTER_SLICE)
         if now is not None:
-            yield packed(now, table)
+            yield packed(now, total)
 
-    def packed(part, table):
-        return pa.RecordBatch.from_pydict({"slice": pa.array([part], pa.int64()), "bits": pa.array([np.packbits(table).tobytes()], pa.binary())})
+    def packed(part, total):
+        return pa.RecordBatch.from_pydict({"slice": pa.array([part], pa.int64()), "bits": pa.array([np.packbits(total >= least).tobytes()], pa.binary())})
 
-    spread = phrases.select("lang", "phrase").mapInArrow(bits, "slice bigint, bit bigint").distinct()
-    slices = (spread.repartition("slice").sortWithinPartitions("slice").mapInArrow(gathered, "slice bigint, bits binary"))
+    slices = marked.repartition("slice").sortWithinPartitions("slice").mapInArrow(added, "slice bigint, bits binary")
     found = np.zeros((1 << (FILTER_BITS - FILTER_SLICE), 1 << (FILTER_SLICE - 3)), np.uint8)
     for row in slices.toLocalIterator():
         found[row["slice"]] = np.frombuffer(row.bits, np.uint8)
     return found.reshape(-1)
 
 
-def contains(table: np.ndarray, h: np.ndarray) -> np.ndarray:
-    first, second = (table[at >> np.uint64(3)] >> (np.uint64(7) - (at & np.uint64(7))).astype(np.uint8) & np.uint8(1) for at in places(h))
-    return (first & second).astype(bool)
+def frequent_filter(phrases: DataFrame) -> np.ndarray:
+    """A bit table of the ``phrases`` (``lang``, ``phrase``)."""
+    def run(batches):
+        for batch in batches:
+            langs, words = batch.column(0).cast(pa.binary()).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()
+            h, parts = hashes(langs), [w.split(b" ") for w in words]
+            for i in range(max(map(len, parts), default=0)):
+                h = mixed(h, hashes([p[i] for p in parts]))
+            at = places(h).reshape(-1)
+            yield marks(at, np.ones(len(at)))
+
+    return bit_table(phrases.select("lang", "phrase").mapInArrow(run, MARKS), 1)
+
+
+def contains(table: np.ndarray, h: np.ndarray, n_places: int = 2) -> np.ndarray:
+    found = np.ones(len(h), bool)
+    for at in places(h)[:n_places]:
+        found &= (table[at >> np.uint64(3)] >> (np.uint64(7) - (at & np.uint64(7))).astype(np.uint8) & np.uint8(1)).astype(bool)
+    return found
 
 
-def counted(dictionary: DataFrame, n: int, known: PerWorker | None) -> DataFrame:
+def counted(dictionary: DataFrame, n: int, known: PerWorker | None = None, likely: PerWorker | None = None,
+            mark: bool = False) -> DataFrame:
     """``lang``, ``phrase`` and ``f`` of the phrases of ``n`` words; those whose first
-    or last words aren't in the filter ``known`` are left out."""
+    or last words aren't in the filter ``known`` are left out, and those not in
+    ``likely``.  With ``mark``, they are counted by their place in a filter instead."""
     def run(batches):
         held, size = [], 0
         for batch in batches:
@@ -198,6 +221,14 @@ def counted(dictionary: DataFrame, n: int, known: PerWorker | None) -> DataFrame
                     h = mixed(h, word_hash[ids[start + skip + i]])
                 good = contains(filter_, h)
                 start, own_lang = start[good], own_lang[good]
+            if mark or likely:
+                h = lang_hash[own_lang]
+                for i in range(n):
+                    h = mixed(h, word_hash[ids[start + i]])
+                if mark:
+                    return marks(places(h)[0], times.to_numpy()[row[start]])
+                good = contains(likely.get(), h, 1)
+                start, own_lang = start[good], own_lang[good]
         # Languages and words become one number per phrase, step by step.
         key, size = own_lang, len(langs.dictionary)
         for i in range(n):
@@ -213,7 +244,10 @@ def counted(dictionary: DataFrame, n: int, known: PerWorker | None) -> DataFrame
         return pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(own_lang[first])), pc.binary_join_element_wise(*parts, " "),
                                            pa.array(total)], ["lang", "phrase", "f"])
 
-    found = dictionary.select("lang", "chunk", "own", "times").mapInArrow(run, "lang string, phrase string, f bigint")
+    parts = dictionary.select("lang", "chunk", "own", "times")
+    if mark:
+        return parts.mapInArrow(run, MARKS)
+    found = parts.mapInArrow(run, "lang string, phrase string, f bigint")
     return found.groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
 
 
@@ -228,12 +262,14 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     spark = docs.sparkSession
     checkpoint_dir(spark)
     dictionary = parse(docs, text_col, lang_col, longest - 1).checkpoint()
-    words = counted(dictionary, 1, None).checkpoint()
+    words = counted(dictionary, 1).checkpoint()
     sizes = words.groupBy("lang").agg(F.sum("f").alias("n"))
     levels = [words.where(f"f >= {least}").withColumn("length", F.lit(1))]
     for length in range(2, longest + 1):
         known = PerWorker(spark, frequent_filter(levels[-1]), lambda table: table)
-        levels.append(counted(dictionary, length, known).where(f"f >= {least}").withColumn("length", F.lit(length)).checkpoint())
+        # Most pairs of frequent words are rare; counts by hash keep them out of the shuffle.
+        likely = PerWorker(spark, bit_table(counted(dictionary, length, known, mark=True), least), lambda table: table)
+        levels.append(counted(dictionary, length, known, likely).where(f"f >= {least}").withColumn("length", F.lit(length)).checkpoint())
     frequent = levels[0]
     for level in levels[1:]:
         frequent = frequent.union(level)
