@@ -35,6 +35,22 @@ def max_consecutive_gap(df: DataFrame, key: str, ts: str, bucket: str = "HOUR")
             .agg(F.greatest(F.max("_gap"), F.max("_between")).cast("bigint").alias("max_gap_seconds")))
 
 
+def transitions(df: DataFrame, key: str, ts: str, tie: str, value: str, bucket: str = "HOUR") -> DataFrame:
+    """``key``, ``from_value``, ``to_value`` and ``micros`` (whole microseconds between them) of each row
+    and the next one of its key, ordered by ``ts``, then ``tie``.
+
+    Rows are paired inside each ``date_trunc(bucket)`` group; the last row of a
+    group is paired with the first one of the key's next group."""
+    at = F.struct(F.col(ts).alias("ts"), F.col(tie).alias("tie"), F.col(value).alias("value"))
+    b = df.select(key, at.alias("_at"), F.date_trunc(bucket, F.col(ts)).alias("_b"))
+    inner = b.select(key, "_at", F.lead("_at").over(Window.partitionBy(key, "_b").orderBy("_at")).alias("_next"))
+    ends = b.groupBy(key, "_b").agg(F.min("_at").alias("_lo"), F.max("_at").alias("_at"))
+    outer = ends.select(key, "_at", F.lead("_lo").over(Window.partitionBy(key).orderBy("_b")).alias("_next"))
+    return (inner.union(outer).where(F.col("_next").isNotNull())
+            .select(key, F.col("_at.value").alias("from_value"), F.col("_next.value").alias("to_value"),
+                    F.round(elapsed(F.col("_at.ts"), F.col("_next.ts")) * 1_000_000).cast("bigint").alias("micros")))
+
+
 def next_marker(df: DataFrame, key: str, order_col: str, is_marker: Column, bucket: Column,
                 out: str = "run_id") -> DataFrame:
     """Add ``out``: the smallest ``order_col`` value greater than or equal to

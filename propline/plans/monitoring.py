@@ -8,7 +8,7 @@ aggregated ``groupBy``s, then joins the catalogue.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propline.functions.dates import (format_packed_duration, format_packed_timestamp,
@@ -298,3 +298,24 @@ def runs_of_busy_jobs(spark: SparkSession, root: str) -> DataFrame:
     """Whole runs of a server on which one job makes most of the history."""
     return runs_with_steps(read_table(spark, root, "busy_job_history")).select(
         "instance_id", "job_id", "run_status", F.coalesce("steps", F.array()).alias("steps"))
+
+
+def concurrent_job_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Runs in progress per day, the most at one moment, and when that was first reached.
+
+    Runs are cut at midnight and added up by second before they are ordered, so a day
+    has at most 86,400 rows, however many runs it saw."""
+    runs = (outcome_rows(read_table(spark, root, "agent_history"))
+            .select(packed_timestamp(F.col("run_date"), F.col("run_time")).alias("start"),
+                    packed_duration_seconds(F.col("run_duration")).alias("seconds"))
+            .where("start IS NOT NULL AND seconds > 0")
+            .selectExpr("start", "start + make_dt_interval(0, 0, 0, seconds) AS end"))
+    days = runs.selectExpr("*", "explode(sequence(CAST(start AS DATE), CAST(end - INTERVAL 1 SECOND AS DATE), INTERVAL 1 DAY)) AS day")
+    changes = (days.selectExpr("day", "inline(array(struct(greatest(start, CAST(day AS TIMESTAMP_NTZ)) AS at, 1 AS began, 0 AS ended), "
+                               "struct(end AS at, 0 AS began, 1 AS ended)))")
+               .where("CAST(at AS DATE) = day")
+               .groupBy("day", "at").agg(F.sum("began").alias("began"), F.sum("ended").alias("ended")))
+    so_far = Window.partitionBy("day").orderBy("at")
+    return (changes.withColumn("n", F.sum(F.col("began") - F.col("ended")).over(so_far))
+            .groupBy("day").agg(F.sum("began").alias("runs"), F.max("n").alias("most_at_once"),
+                                F.min_by("at", F.struct(-F.col("n"), "at")).alias("first_at")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from propline.functions.dates import blank_not_set, elapsed, is_set, month_start, not_set_literal
 from propline.functions.text import fold_key, quote_text, scrub_text, truncate_text
 from propline.operators import rollups as R
-from propline.operators.sequences import max_consecutive_gap
+from propline.operators.sequences import max_consecutive_gap, transitions
 from propline.plans import params as P
 from propline.plans.workorders import is_type, ts_literal
 from propline.sources.tables import read_table
@@ -259,3 +259,53 @@ def work_order_backlog_by_month(spark: SparkSession, root: str, as_of: dt.dateti
     so_far = Window.partitionBy("CompanyId").orderBy("month")
     return (months.join(counts, ["CompanyId", "month"], "left").fillna(0, ["opened", "finished"])
             .withColumn("open_at_end", F.sum(F.col("opened") - F.col("finished")).over(so_far)))
+
+
+def event_transition_times(spark: SparkSession, root: str) -> DataFrame:
+    """How often one event follows another per company, and after how many hours.
+
+    Transitions are added up per order before its company is looked up."""
+    history = R.dedup_history(read_table(spark, root, "wo_history")
+                              .select("WorkOrderId", "WoHistoryId", "WoHistoryEvent", "WoHistoryDate"))
+    per_order = (transitions(history, "WorkOrderId", "WoHistoryDate", "WoHistoryId", "WoHistoryEvent")
+                 .groupBy("WorkOrderId", F.col("from_value").alias("from_event"), F.col("to_value").alias("to_event"))
+                 .agg(F.count("*").alias("n"), F.sum("micros").alias("micros")))
+    orders = read_table(spark, root, "work_orders").select("WorkOrderId", "CompanyId")
+    return (per_order.join(orders, "WorkOrderId").groupBy("CompanyId", "from_event", "to_event")
+            .agg(F.sum("n").alias("transitions"), (F.sum("micros") / (F.sum("n") * 3.6e9)).alias("mean_hours")))
+
+
+def due_dates(scheduled: str, period: str, kind: str, since: dt.datetime, until: dt.datetime) -> F.Column:
+    """Array of the times from ``since`` until before ``until`` at which an order comes
+    up again, every ``period`` days, weeks or months (``kind`` D, W or M) after
+    ``scheduled``.  Arguments are column names."""
+    months = "(12 * (year({0}) - year({1})) + month({0}) - month({1}))"
+    first, end = (f"TIMESTAMP_NTZ '{t:%Y-%m-%d %H:%M:%S}'" for t in (since, until))
+
+    def repeated(distance: str, step: str, interval: str) -> str:
+        # Times are counted off from the first that may fall in the period.
+        lo = f"greatest(1, CAST(ceil({distance.format(first, scheduled)} / ({step})) AS BIGINT))"
+        hi = f"CAST(floor({distance.format(end, scheduled)} / ({step})) AS BIGINT)"
+        return f"if({lo} <= {hi}, transform(sequence({lo}, {hi}), n -> {scheduled} + {interval.format(f'CAST(n * {step} AS INT)')}), array())"
+
+    days = "datediff({0}, {1})"
+    due = (f"CASE WHEN {period} >= 1 THEN CASE upper({kind}) WHEN 'D' THEN {repeated(days, f'CAST({period} AS BIGINT)', 'make_dt_interval({0})')} "
+           f"WHEN 'W' THEN {repeated(days, f'7L * {period}', 'make_dt_interval({0})')} "
+           f"WHEN 'M' THEN {repeated(months, f'CAST({period} AS BIGINT)', 'make_ym_interval(0, {0})')} END END")
+    return F.expr(f"filter({due}, t -> t >= {first} AND t < {end})")
+
+
+def pm_workload_forecast(spark: SparkSession, root: str, as_of: dt.datetime = P.AS_OF) -> DataFrame:
+    """PM orders that come due in the next twelve months, and their estimated minutes,
+    per company and month.  The latest order of each schedule is repeated."""
+    orders = read_table(spark, root, "work_orders").where(
+        is_type(F.col("WoType"), "PM") & F.col("ScheduleId").isNotNull() & F.col("Schedule").isNotNull()
+        & is_set(F.col("DateScheduled")))
+    latest = (orders.groupBy("CompanyId", "ScheduleId")
+              .agg(F.max(F.struct("DateScheduled", "WorkOrderId", "Schedule.Period", "Schedule.PeriodType",
+                                  R.estimated_minutes(F.col("Tasks")).alias("minutes"))).alias("o"))
+              .select("CompanyId", "o.*"))
+    due = latest.select("CompanyId", "minutes", F.explode(due_dates(
+        "DateScheduled", "Period", "PeriodType", as_of, as_of.replace(year=as_of.year + 1))).alias("due"))
+    return (due.groupBy("CompanyId", month_start(F.col("due")).alias("month"))
+            .agg(F.count("*").alias("due_orders"), F.sum("minutes").alias("estimated_minutes")))

@@ -116,3 +116,7 @@ JOBS.update({"open_work_order_aging": RP.open_work_order_aging,
 from propline.streaming import monitors as SMON
 
 JOBS.update({"stream_work_order_board": SMON.stream_work_order_board})
+
+JOBS.update({"concurrent_job_runs": M.concurrent_job_runs, "double_let_areas": C.double_let_areas,
+             "duplicate_contact_groups": C.duplicate_contact_groups,
+             "event_transition_times": RP.event_transition_times, "pm_workload_forecast": RP.pm_workload_forecast})
