@@ -80,3 +80,34 @@ def judge(captures: DataFrame, entries: DataFrame, url_col: str = "url", time_co
     return rows.join(decided, ["url", "day"], "left").select(
         "row.*", F.coalesce("hit.action", F.lit("none")).alias("decision"), F.col("hit.key").alias("listed_key"),
         F.col("hit.since").alias("listed_since"))
+
+
+def latest_listing(captures: DataFrame, entries: DataFrame) -> DataFrame:
+    """All columns of ``captures`` with ``entry``, the one that applied to the page that day, or NULL.
+
+    Both have a ``host``, a ``path`` without a slash at its end, and a ``day``; that of
+    ``entries`` is a struct column ``entry``.  An entry holds for its host with all
+    subdomains and for its path with all below it, until a later one for the
+    same host and path.  The longest host decides, then the longest path; of several
+    entries on one day, the greatest ``entry``.  Pages without host, path or day have none.
+
+    Each key is looked up once a day: its entries and the days on which it is asked for are
+    sorted together, and the last entry is carried on.  So no task holds more than
+    two rows a day of a key, however often a site was captured or listed."""
+    checkpoint_dir(captures.sparkSession)
+    place = ["host", "path", "day"]
+    labels, parts = F.split("host", r"\."), F.split("path", "/")
+    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    paths = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))
+    pages = captures.select(*place).dropna().distinct()
+    asked = (pages.withColumn("above", F.explode(hosts)).withColumn("start", F.explode(paths)).checkpoint())
+    key = ["above", "start", "day"]
+    listed = entries.select(F.col("host").alias("above"), F.col("path").alias("start"), "day", "entry").dropna(subset=key)
+    days = (listed.groupBy(*key).agg(F.max("entry").alias("entry"))
+            .unionByName(asked.select(*key).distinct(), allowMissingColumns=True))
+    until_now = Window.partitionBy("above", "start").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    state = (days.withColumn("entry", F.last("entry", ignorenulls=True).over(until_now))
+             .where("entry IS NOT NULL").dropDuplicates(key))
+    found = (asked.join(state, key).groupBy(*place)
+             .agg(F.max_by("entry", F.struct(F.length("above"), F.length("start"))).alias("entry")))
+    return captures.join(found, place, "left").select(*[captures[f"`{c}`"] for c in captures.columns], "entry")
