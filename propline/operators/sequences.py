@@ -58,13 +58,15 @@ def next_marker(df: DataFrame, key: str, order_col: str, is_marker: Column, buck
 
     Inside each (key, bucket) group a window finds the next marker; a row
     whose bucket has no later marker takes the first marker of the key's
-    next bucket that has one, found over the per-bucket summary."""
+    next bucket that has one, found over the per-bucket summary.  Both windows
+    run from the greatest value down and so keep a running minimum; a frame
+    reaching to the end would be added up anew for every row."""
     d = df.withColumn("_b", bucket).withColumn("_m", F.when(is_marker, F.col(order_col)))
-    inner = (Window.partitionBy(key, "_b").orderBy(order_col)
-             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    d = d.withColumn("_local", F.min("_m").over(inner))
+    inner = (Window.partitionBy(key, "_b").orderBy(F.desc(order_col))
+             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     firsts = d.groupBy(key, "_b").agg(F.min("_m").alias("_first"))
-    later = Window.partitionBy(key).orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
+    d = d.withColumn("_local", F.min("_m").over(inner))
+    later = Window.partitionBy(key).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
     after = firsts.withColumn("_after", F.min("_first").over(later)).select(key, "_b", "_after")
     return (d.join(after, [key, "_b"], "left")
             .withColumn(out, F.coalesce("_local", "_after"))

@@ -182,7 +182,7 @@ def runs_with_steps(hist: DataFrame) -> DataFrame:
                     .alias("steps")))
 
 
-def assign_to_next_outcome(hist: DataFrame, bucket_size: int = 1 << 20) -> DataFrame:
+def assign_to_next_outcome(hist: DataFrame, bucket_size: int = 1 << 16) -> DataFrame:
     """Add ``run_id``: the smallest outcome-row instance id of the same job
     that is not below the row's own (for an outcome row, itself).
 

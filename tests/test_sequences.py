@@ -1,6 +1,7 @@
 """Bucketed sequence operators against brute force on random small inputs."""
 
 import datetime as dt
+import threading
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -27,6 +28,18 @@ def test_next_marker(spark, rows, bucket_size):
     assert got == want
 
 
+def test_next_marker_of_one_large_group(spark):
+    """The work grows with the rows of a group, not with their square, which would take many minutes here."""
+    rows = spark.range(150_000).selectExpr("'a' AS k", "id", "id % 10 = 9 AS marker")
+    limit = threading.Timer(60, spark.sparkContext.cancelAllJobs)
+    limit.start()
+    try:
+        marked = next_marker(rows, "k", "id", F.col("marker"), F.lit(0))
+        assert marked.where("run_id = id - id % 10 + 9").count() == 150_000
+    finally:
+        limit.cancel()
+
+
 @SETTINGS
 @given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 4), st.booleans()), min_size=1,
                 max_size=40))
