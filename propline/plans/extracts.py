@@ -396,12 +396,16 @@ def company_order_snapshot(spark: SparkSession, root: str, out_dir: str | None =
 
 
 # Notes of a company's work orders, with the functions that ``register_functions`` offers.
+# One order may hold a large share of all events.  The join therefore keeps only orders in memory
+# and lets events pass; copies are removed after the notes are spread evenly by their id.
 ORDER_NOTES_QUERY = """
-SELECT DISTINCT h.WoHistoryId, h.WorkOrderId, o.DisplayId, h.WoHistoryEvent,
-       export_timestamp(h.WoHistoryDate) AS EventDate, export_timestamp(o.DateWorkCompleted) AS DateCompleted,
-       clean_text(h.WoHistoryDetail) AS Note
-FROM wo_history h JOIN work_orders o ON o.WorkOrderId = h.WorkOrderId
-WHERE o.CompanyId = :company_id AND rtrim(h.WoHistoryDetail) != ''
+SELECT DISTINCT * FROM (
+    SELECT /*+ SHUFFLE_HASH(o), REPARTITION(WoHistoryId) */
+           h.WoHistoryId, h.WorkOrderId, o.DisplayId, h.WoHistoryEvent,
+           export_timestamp(h.WoHistoryDate) AS EventDate, export_timestamp(o.DateWorkCompleted) AS DateCompleted,
+           clean_text(h.WoHistoryDetail) AS Note
+    FROM wo_history h JOIN work_orders o ON o.WorkOrderId = h.WorkOrderId
+    WHERE o.CompanyId = :company_id AND rtrim(h.WoHistoryDetail) != '')
 """
 
 

@@ -28,6 +28,14 @@ def test_tr_extract_scans_the_log_at_most_twice(spark, sf001):
     assert 1 <= len(scans) <= 2, scans
 
 
+def test_notes_of_a_busy_order_are_not_held_by_the_task_that_joins_them(spark, sf001):
+    plan = plan_of(X.work_order_notes_export(spark, sf001))
+    assert "SortMergeJoin" not in plan
+    copies, spread, join = (plan.index(x) for x in ("HashAggregate", "hashpartitioning(WoHistoryId", "ShuffledHashJoin"))
+    assert copies < spread < join
+    assert "HashAggregate" not in plan[spread:]
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_no_python_evaluation(spark, sf001, name):
     plan = plan_of(JOBS[name](spark, sf001))
