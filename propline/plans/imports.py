mixed_encoding_feeds: don't shuffle lines to load or label them

Symptom: with ten times the feed lines, mixed_encoding_feeds shuffled 34 times as much (0.75 MB, then 25.6 MB).
Evidence: Spark took the list of deliveries for as large as the files themselves, so beyond the broadcast limit it shuffled every line twice, for the ledger and for the encodings; finding the deliveries and the encodings also read all lines.
Fix: both lists are written first, so Spark knows their size and broadcasts short ones; deliveries come from the file listing, and encodings from a file's first line.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 655 -> 546 s, shuffle 0.27 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.21 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 2218 -> 1099 s, shuffle 1.64 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.24 GB, longest task 27 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 528 -> 442 s, shuffle 0.27 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.21 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -26,7 +26,7 @@ from propline.operators.cleaning import (CONTACTS, FEEDS, LEASES, UNITS, FeedSpe
 from propline.operators.quality import check_lengths
 from propline.sources import commits, store
 from propline.sources.audit import RunAudit, read_audit
-from propline.sources.feeds import data_lines, feed_deliveries_of, latest_deliveries, read_feed_files
+from propline.sources.feeds import data_lines, feed_deliveries_of, latest_deliveries, list_feed_files, read_feed_files
 from propline.sources.tables import read_table
 
 DELIVERY = ["file_path", "file_size", "modified_at"]
@@ -263,15 +263,16 @@ class Increment:
     when it began.  They are written at once and become visible with ``commit``;
     a run that stops before leaves no trace for readers.
 
-    A delivery counts as loaded even if it has no data lines."""
+    A delivery counts as loaded even if it has no data lines.  ``files`` may name the
+    deliveries of ``lines``, so that those needn't be read to find them."""
 
-    def __init__(self, spark: SparkSession, lines: DataFrame, target: str):
+    def __init__(self, spark: SparkSession, lines: DataFrame, target: str, files: DataFrame | None = None):
         self.spark, self.target = spark, target
         store.checkpoint_dir(spark)
         loaded = commits.committed(spark, commit_log(target))
         self.seen = len(loaded)
         known = read_batches(spark, ledger_dir(target), loaded, LEDGER_SCHEMA).select(*DELIVERY)
-        feeds = feed_deliveries_of(lines)
+        feeds = feed_deliveries_of(lines if files is None else files)
         deliveries = feeds.select(*DELIVERY).distinct().join(known, DELIVERY, "left_anti")
         self._write(deliveries, staged_rows(lines))
 
@@ -281,8 +282,10 @@ class Increment:
         self.deliveries = deliveries.select(*DELIVERY).checkpoint()
         self.count = self.deliveries.count()
         if self.count:
-            rows.join(self.deliveries, DELIVERY, "left_semi").write.parquet(f"{self.target}/staged/batch_id={self.batch}")
             self.deliveries.withColumn("loaded_at", now).write.parquet(f"{ledger_dir(self.target)}/batch_id={self.batch}")
+            # Spark knows the size of written files: it broadcasts a short ledger instead of shuffling all rows.
+            taken = read_batches(self.spark, ledger_dir(self.target), [self.batch], LEDGER_SCHEMA).select(*DELIVERY)
+            rows.join(taken, DELIVERY, "left_semi").write.parquet(f"{self.target}/staged/batch_id={self.batch}")
 
     def commit(self) -> tuple[int, int]:
         """Make the rows visible; returns how many deliveries this run loaded and
@@ -306,10 +309,10 @@ class Increment:
         return self.count, late
 
 
-def ingest_increment(spark: SparkSession, lines: DataFrame, target: str) -> int:
+def ingest_increment(spark: SparkSession, lines: DataFrame, target: str, files: DataFrame | None = None) -> int:
     """Append the rows of deliveries not loaded before; returns how many
     deliveries this run loaded.  Runs may overlap: each delivery loads once."""
-    return Increment(spark, lines, target).commit()[0]
+    return Increment(spark, lines, target, files).commit()[0]
 
 
 def incremental_feed_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -381,11 +384,12 @@ def import_csv_folder(spark: SparkSession, files: str, target: str | None = None
     audit.started(f"load {files} into {target}")
     try:
         try:
-            lines = read_feed_files(spark, files)
+            # Listed first: a file that arrives before the lines are read waits for the next load.
+            waiting, lines = list_feed_files(spark, files), read_feed_files(spark, files)
         except AnalysisException as exc:
             raise FeedNotFound(f"no file matches {files}") from exc
         before = read_staged(spark, target).count()
-        ingest_increment(spark, lines, target)
+        ingest_increment(spark, lines, target, waiting)
         staged = read_staged(spark, target)
         after = staged.count()
         if after == 0:
@@ -404,8 +408,9 @@ def import_mixed_folder(spark: SparkSession, files: str, target: str | None = No
     ``encoding`` found for each row's file."""
     target = target or store.table_dir(spark, "staged_csv_files")
     import_csv_folder(spark, files, target)
-    found = read_feed_files(spark, files).where("line_no = 1").select("file_path", "encoding")
-    return read_staged(spark, target).join(found, "file_path").withColumn("file_name", file_name(F.col("file_path"))) \
+    found = store.publish(read_feed_files(spark, files, most=1).select("file_path", "encoding"),
+                          store.new_run_dir(spark, "file_encodings"))
+    return read_staged(spark, target).join(spark.read.parquet(found), "file_path").withColumn("file_name", file_name(F.col("file_path"))) \
         .select("feed", "file_name", "encoding", "fields")
 
 

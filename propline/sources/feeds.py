@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propline.operators.cleaning import FeedSpec, feed_name, file_name, is_blank_line
-from propline.sources.encodings import file_lines
+from propline.sources.encodings import MARKS, file_lines
 
 
 def feed_deliveries_of(lines: DataFrame, spec: FeedSpec | None = None, csv_only: bool = False) -> DataFrame:
@@ -41,13 +41,21 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
     return lines.join(newest, ["file_path", "modified_at"], "left_semi")
 
 
-def read_feed_files(spark: SparkSession, glob: str) -> DataFrame:
-    """All lines of the text files matching ``glob``, numbered from 1 and with the
-    ``encoding`` found for their file.
+def list_feed_files(spark: SparkSession, glob: str) -> DataFrame:
+    """The text files matching ``glob`` that have a line.  Only the shortest files are
+    read for that: they may be empty or hold nothing but a byte order mark."""
+    files = spark.read.format("binaryFile").load(glob)
+    marks = ", ".join(f"X'{mark.hex()}'" for mark in (b"", *MARKS))
+    return _listed(files.where("length > 3")).union(_listed(files.where(f"length <= 3 AND content NOT IN ({marks})")))
+
+
+def read_feed_files(spark: SparkSession, glob: str, most: int | None = None) -> DataFrame:
+    """All lines of the text files matching ``glob``, or the first ``most`` of each,
+    numbered from 1 and with the ``encoding`` found for their file.
 
     Files are read in parallel.  No quote or separator handling is applied, so
     cleaning sees the raw line."""
-    return file_lines(_listed(spark.read, glob))
+    return file_lines(_listed(spark.read.format("binaryFile").load(glob)), most)
 
 
 def stream_feed_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -55,12 +63,13 @@ def stream_feed_files(spark: SparkSession, folder: str, max_files: int | None =
     whatever their time stamp."""
     reader = (spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", "36500d")
               .schema("path string, modificationTime timestamp, length bigint, content binary"))
-    return file_lines(_listed(reader.option("maxFilesPerTrigger", max_files) if max_files else reader, folder))
+    reader = reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+    return file_lines(_listed(reader.format("binaryFile").load(folder)))
 
 
-def _listed(reader, path: str) -> DataFrame:
+def _listed(files: DataFrame) -> DataFrame:
     """The files themselves; Spark doesn't read what isn't selected, their content."""
-    return reader.format("binaryFile").load(path).select(
+    return files.select(
         F.col("_metadata.file_path").alias("file_path"), F.col("length").alias("file_size"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"))
 
