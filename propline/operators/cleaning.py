@@ -64,7 +64,7 @@ FEEDS = (UNITS, CONTACTS, LEASES)
 
 def file_name(path: Column) -> Column:
     """Last segment of a path (either slash)."""
-    return F.regexp_extract(path, r"([^/\\]*)$", 1)
+    return F.substring_index(F.substring_index(path, "/", -1), "\\", -1)
 
 
 def feed_name(path: Column, feeds=FEEDS) -> Column:

@@ -9,6 +9,7 @@ from propline.functions.dates import (blank_not_set, format_packed_duration, for
 from propline.functions.labels import period_type_label
 from propline.functions.matching import error_codes, matches_wildcard, request_label
 from propline.functions.text import max_folded, quote_text, scrub_text, trim_trailing_whitespace, truncate_text
+from propline.operators.cleaning import clean_line, feed_name, file_name
 
 
 def one_col(spark, values, ddl):
@@ -47,6 +48,25 @@ def test_text_rendering(spark):
     assert got[4].trim == "ab"
 
 
+def test_trailing_white_space_is_unicode(spark):
+    """Every character that regular expressions take for white space in Unicode mode is trimmed, and no other."""
+    chars = spark.range(0x110000).where("id NOT BETWEEN 55296 AND 57343").selectExpr(
+        "concat(' a', decode(unhex(lpad(hex(id), 8, '0')), 'UTF-32')) AS v")
+    trimmed = chars.select("v", trim_trailing_whitespace(F.col("v")).alias("trim"))
+    assert trimmed.where(r"trim != regexp_replace(v, r'(?U)\s+\z', '')").isEmpty() and trimmed.where("trim = ' a'").count() == 26
+
+
+def test_file_names_and_line_cleaning(spark):
+    paths = {"/in/a/CommUnits_1.csv": "CommUnits_1.csv", "C:\\in\\CommUnits_1.csv": "CommUnits_1.csv", "a\\b/c": "c", "a/b\\c": "c",
+             "plain.csv": "plain.csv", "/in/": "", "/in/x\n": "x\n", "": "", None: None}
+    got = one_col(spark, list(paths), "string").select("v", file_name(F.col("v")).alias("name"))
+    assert {r.v: r.name for r in got.collect()} == paths
+    # Paths and lines are long and many: no step may search them with a regular expression.
+    cleaned = one_col(spark, ["O'Neil,\"1,2\" \xa0", " ' ", "", None], "string").select(clean_line(F.col("v")).alias("line"), feed_name(F.col("v")))
+    assert [r.line for r in cleaned.collect()] == ["O Neil,12", "", "", None]
+    assert "regexp" not in cleaned._jdf.queryExecution().toString()
+
+
 def test_not_set_dates(spark):
     values = [dt.datetime(1900, 1, 1), None, dt.datetime(2026, 3, 8, 2, 30, 0, 123456)]
     got = [r.s for r in one_col(spark, values, "timestamp_ntz").select(blank_not_set(F.col("v")).alias("s")).collect()]
