op13_personal_data: search only texts that can hold personal data

Symptom: op13_personal_data took 965 CPU seconds a GB, nearly all of it in the JVM.
Evidence: 336 of 487 CPU seconds on 0.51 GB went into the scan for fixed forms and identifiers. Each text was searched twice for each of five forms, once to take the matches and once to split the text at them, also when it had none.
Fix: a text is searched for a form only if it has a character that the form can't do without (an @, a + or a digit), and split only if there are matches. Results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 841 -> 446 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 45 -> 16 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 6345 -> 2491 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 105 -> 33 s, peak JVM execution memory of a task 139 -> 139 MB; with hot keys, at 0.6 GB of input CPU 425 -> 280 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -31,13 +31,15 @@ SUPPORT, CONFIDENCE = 3, 0.7
 DIGITS = "regexp_replace(m.text, '[^0-9]', '')"
 PART = "0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 LOCAL = "[A-Za-z0-9._%+-]"
-# Form and check of each kind.  Quantifiers are possessive and matches begin where a
-# run of characters does, so that long runs take linear time.
+HAS_DIGIT = "{} RLIKE '[0-9]'"
+# Form of each kind, what a text needs to have one, and its check.  Quantifiers are
+# possessive and matches begin where a run of characters does, so that long runs take
+# linear time.
 KINDS = {
-    "email": (rf"(?:\G|(?<!{LOCAL})){LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "true"),
-    "ip": (r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", rf"m.text RLIKE r'^{PART}(\.{PART}){{3}}$'"),
-    "card": (r"[0-9](?:[\x20-]?+[0-9])++", f"length({DIGITS}) BETWEEN 14 AND 19 AND luhn_check({DIGITS})"),
-    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", f"length({DIGITS}) BETWEEN 10 AND 15"),
+    "email": (rf"(?:\G|(?<!{LOCAL})){LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "contains({}, '@')", "true"),
+    "ip": (r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", HAS_DIGIT, rf"m.text RLIKE r'^{PART}(\.{PART}){{3}}$'"),
+    "card": (r"[0-9](?:[\x20-]?+[0-9])++", HAS_DIGIT, f"length({DIGITS}) BETWEEN 14 AND 19 AND luhn_check({DIGITS})"),
+    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", "contains({}, '+')", f"length({DIGITS}) BETWEEN 10 AND 15"),
 }
 # Codes of five characters or more with a digit among them.
 CODE = "[A-Za-z0-9@._%+/-]"
@@ -45,10 +47,13 @@ IDENTIFIER = rf"(?<!{CODE})(?=[A-Za-z@._%+/-]*+[0-9]){CODE}{{4,}}[A-Za-z0-9]"
 WORD = r"[\p{L}]+|[=:#]"
 
 
-def matches(text: str, form: str) -> str:
+def matches(text: str, form: str, needs: str = HAS_DIGIT) -> str:
     """SQL for all matches in a text: ``start``, ``end``, ``text`` and ``pattern``, the
     two words before it.
 
+    Most texts have none.  Only those that meet ``needs``, which every text with a match
+    does, are searched, and only those with matches are split at them.
+
     A text is what lies between matches and the matches in turn, so their lengths
     add up to positions; they are added in blocks, as a text may have many."""
     size = "(t, x) -> t + x.gap + x.size"
@@ -56,10 +61,11 @@ def matches(text: str, form: str) -> str:
               f"aggregate(slice(s, 1, 256 * b), 0L, {size}) AS base, slice(s, 256 * b + 1, 256) AS part)), p -> "
               f"transform(p.part, (y, i) -> p.base + y.gap + aggregate(slice(p.part, 1, i), 0L, {size})))[0]))")
     words = f"slice(regexp_extract_all(lower(right(v.gaps[i], 60)), r'{WORD}', 0), -2, 2)"
-    return (f"transform(array(struct(regexp_extract_all({text}, r'{form}', 0) AS found, split({text}, r'{form}', -1) AS gaps)), v -> "
+    return (f"flatten(transform(transform(filter(array(IF({needs.format(text)}, regexp_extract_all({text}, r'{form}', 0), array())), "
+            f"f -> size(f) > 0), f -> struct(f AS found, split({text}, r'{form}', -1) AS gaps)), v -> "
             "transform(array(transform(v.found, (m, i) -> struct(CAST(length(v.gaps[i]) AS BIGINT) AS gap, CAST(length(m) AS BIGINT) AS size))), "
             f"s -> transform(array({starts}), at -> transform(v.found, (m, i) -> struct(at[i] AS start, at[i] + s[i].size AS end, "
-            f"m AS text, array_join({words}, ' ') AS pattern)))[0])[0])[0]")
+            f"m AS text, array_join({words}, ' ') AS pattern)))[0])[0]))")
 
 
 def fixed_forms(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -67,8 +73,8 @@ def fixed_forms(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     identifiers as ``codes``; ``row`` numbers the rows."""
     text = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
     entities = ", ".join(
-        f"transform(filter({matches('text', form)}, m -> {check}), m -> struct(m.start AS start, {rank} AS rank, '{kind}' AS kind, "
-        "m.end AS end, m.text AS text, m.pattern AS pattern))" for rank, (kind, (form, check)) in enumerate(KINDS.items()))
+        f"transform(filter({matches('text', form, needs)}, m -> {check}), m -> struct(m.start AS start, {rank} AS rank, '{kind}' AS kind, "
+        "m.end AS end, m.text AS text, m.pattern AS pattern))" for rank, (kind, (form, needs, check)) in enumerate(KINDS.items()))
     found = text.selectExpr("id", f"array_sort(concat({entities})) AS base", f"{matches('text', IDENTIFIER)} AS codes")
     return found.selectExpr("monotonically_increasing_id() AS row", "id", "base",
                             "filter(codes, c -> c.pattern LIKE '% %' AND NOT exists(base, b -> b.start < c.end AND c.start < b.end)) AS codes"

@@ -47,6 +47,15 @@ def test_fixed_forms_equal_brute_force(spark):
     assert {r.id: len(r.base) for r in personal_data.find_personal_data(long).collect()} == {1: 0, 2: 0, 3: 20_000}
 
 
+def test_only_texts_that_may_match_are_searched(spark):
+    texts = spark.createDataFrame([("call 0800-111",), ("call me",), ("",), (None,)], "text string")
+    found = {needs: [r.m for r in texts.selectExpr(f"{personal_data.matches('text', personal_data.IDENTIFIER, needs)} AS m").collect()]
+             for needs in (personal_data.HAS_DIGIT, "contains({}, '@')")}
+    searched, skipped = found.values()
+    assert [[(m.start, m.end, m.text) for m in row] for row in searched] == [[(5, 13, "0800-111")], [], [], []]
+    assert skipped == [[], [], [], []]
+
+
 def test_patterns_find_unknown_identifiers(spark):
     rng = random.Random(7)
     number = lambda: f"+1 ({rng.randrange(100, 999)}) 555-{rng.randrange(1000, 9999)}"
