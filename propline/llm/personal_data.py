op13_personal_data: make word pairs outside nested functions

Symptom: counting how often the words before an entity stand in all texts took 146 CPU seconds on 0.51 GB, the larger part once the scan for entities was mended.
Evidence: joining neighbouring words within an array is interpreted word by word; timed alone on a fifth of the smaller input, the stage took 14.8 CPU seconds with it and 10.3 without.
Fix: neighbouring words become two columns first and are joined as columns, in compiled code. Pairs and counts are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 841 -> 446 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 45 -> 16 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 6345 -> 2491 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 105 -> 33 s, peak JVM execution memory of a task 139 -> 139 MB; with hot keys, at 0.6 GB of input CPU 425 -> 280 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -91,7 +91,8 @@ def reliable_patterns(found: DataFrame, texts: DataFrame) -> DataFrame | None:
     if known.isEmpty():
         return None
     words = texts.selectExpr(f"regexp_extract_all(lower(text), r'{WORD}', 0) AS w").where("size(w) > 1")
-    pairs = words.selectExpr("explode(zip_with(slice(w, 1, size(w) - 1), slice(w, 2, size(w) - 1), (a, b) -> concat(a, ' ', b))) AS pattern")
+    pairs = (words.selectExpr("inline(arrays_zip(slice(w, 1, size(w) - 1), slice(w, 2, size(w) - 1))) AS (a, b)")
+             .selectExpr("concat(a, ' ', b) AS pattern"))
     total = with_small(pairs, known, "pattern", "left_semi").groupBy("pattern").agg(F.count("*").alias("total")).checkpoint()
     edges = with_small(edges, total, "pattern", "inner").checkpoint()
 
